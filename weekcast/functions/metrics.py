@@ -29,7 +29,7 @@ def publish_round(col) -> Column:
 def whole_number(col) -> Column:
     """Text read as a whole number after trimming spaces; NULL when it is not one."""
     t = F.trim(_c(col))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), F.try_cast(t, "int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
 def key_base64(col) -> Column:
