@@ -380,3 +380,12 @@ BRAND_VPN_COUNT_SQL = _from_mart("""
 SELECT brand_code, brand_name, category, count(DISTINCT vpn) AS vpn_count FROM vpn_info GROUP BY 1, 2, 3""")
 AVG_WEEKLY_SALES_SQL = _from_mart("SELECT * FROM avg_weekly_sales")
 WEEK_COVERAGE_SQL = _from_mart("SELECT * FROM week_coverage")
+
+BRAND_REVIEW_LIST_SQL = _from_mart("""
+SELECT brand_code, brand_name, category, count(DISTINCT vpn) AS vpn_count FROM vpn_info_detail
+WHERE vpn IN (SELECT vpn FROM vpn_weekly_sales) GROUP BY 1, 2, 3""")
+
+STYLE_WEEKLY_SALES_WITH_LINES_SQL = _from_mart(f"""
+SELECT style, CAST(date_trunc('week', d) AS DATE) AS order_week, sum(dtl_qty) AS qty, sum(amt_hkd) AS amt,
+       count(*) AS n_lines
+FROM sales_lines WHERE d BETWEEN {_START_SQL} AND {_C_SQL} GROUP BY 1, 2""")

@@ -19,6 +19,7 @@ from weekcast.functions.metrics import publish_round
 from weekcast.operators import classify as cl
 from weekcast.operators import evaluate as ev
 from weekcast.operators import forecast as fc
+from weekcast.operators.publish import require_same_vpns
 from weekcast.operators import series as se
 from weekcast.params import DEFAULT_CUTOFF, HORIZON_WEEKS, Split
 from weekcast.plans.mart import MartPlan
@@ -331,10 +332,16 @@ def sales_period_tag(spark, data_dir, cutoff=DEFAULT_CUTOFF):
     return _plan(spark, data_dir, cutoff).sales_period_tag()
 
 
-def prediction_consistency_check(spark, data_dir, cutoff=DEFAULT_CUTOFF):
-    """vpns of the velocity prediction and of the weekly sales that are not in both sets."""
+def prediction_consistency_check(spark, data_dir, cutoff=DEFAULT_CUTOFF, raise_on_mismatch=True):
+    """vpns of the velocity prediction and of the weekly sales that are not in both sets.
+
+    Any row is an error: with ``raise_on_mismatch`` the check raises instead of returning it.
+    """
     plan = _plan(spark, data_dir, cutoff)
-    return prediction_consistency(plan.velocity_prediction(), plan.weekly)
+    mismatch = prediction_consistency(plan.velocity_prediction(), plan.weekly)
+    if raise_on_mismatch:
+        require_same_vpns(mismatch)
+    return mismatch
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -533,3 +540,29 @@ path(vpn, j, a, b, prev, total, ys) AS (
   SELECT vpn, j + 1, a, b, a + b * prev, total + a + b * prev, ys FROM path WHERE j < 12 AND b IS NOT NULL)
 SELECT vpn, CASE WHEN b IS NULL THEN 12 * list_avg(ys) ELSE total END AS predicted_qty
 FROM path WHERE j = 12 OR b IS NULL""")
+
+LEAD_TIME_ADJUST_SQL = _with(_PREDICT, _STATS_CTE, _VEL_CTE, f"""
+hist AS (
+  SELECT vpn, CASE WHEN n >= 24 THEN 'history>=6months' WHEN n >= 12 THEN '3months<=history<6months'
+                   ELSE 'history<3months' END AS history, {_T_SQL} AS train_end
+  FROM (SELECT vpn, greatest(0, CAST(floor(date_diff('day', first_week, least(last_week, {_T_SQL})) / 7) AS BIGINT) + 1) AS n
+        FROM bounds)),
+vp AS (
+  SELECT vpn, CASE WHEN sales_vel_pred IS NULL OR round_even(sales_vel_pred, 0) < 0 THEN 0.0
+                   ELSE round_even(sales_vel_pred, 0) END AS predicted_qty FROM velocity),
+disp AS (
+  SELECT vpn, lead_weeks,
+         CAST(CASE WHEN min_display = 'Online' THEN 0
+                   WHEN regexp_full_match(trim(min_display), '[+-]?[0-9]+') THEN TRY_CAST(trim(min_display) AS INTEGER) END
+              * CASE WHEN regexp_full_match(trim(stores), '[+-]?[0-9]+') THEN TRY_CAST(trim(stores) AS INTEGER) END
+              AS INTEGER) AS total_display_qty
+  FROM business_list WHERE min_display IS NOT NULL)
+SELECT vp.vpn, vp.predicted_qty, h.history, h.train_end, d.total_display_qty, d.lead_weeks,
+       CASE WHEN d.lead_weeks IS NOT NULL THEN vp.predicted_qty / 12 * d.lead_weeks ELSE vp.predicted_qty END
+         AS adjusted_predicted_qty
+FROM vp LEFT JOIN hist h ON vp.vpn = h.vpn LEFT JOIN disp d ON vp.vpn = d.vpn""")
+
+CROSTON_MODEL_TABLE_SQL = _with(_TRAIN, _CROSTON_CTE, f"""
+x AS (SELECT 1)
+SELECT vpn, 'croston' AS model, CAST(0.1 AS DOUBLE) AS alpha, q, p, CAST(n AS BIGINT) AS n, {_T_SQL} AS trained_to
+FROM croston WHERE i = n""")
