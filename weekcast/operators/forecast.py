@@ -122,8 +122,8 @@ def trend_state(ys: Column, alpha, beta, phi=1.0) -> Column:
     NULL when the series has fewer than two weeks. phi = 1 is Holt's linear trend.
     """
     a, b_, ph = _lit(alpha), _lit(beta), _lit(phi)
-    init = F.struct(F.element_at(ys, 1).alias("l"),
-                    (F.element_at(ys, 2) - F.element_at(ys, 1)).alias("b"), D0().alias("sse"))
+    init = F.struct(F.try_element_at(ys, F.lit(1)).alias("l"),
+                    (F.try_element_at(ys, F.lit(2)) - F.try_element_at(ys, F.lit(1))).alias("b"), D0().alias("sse"))
 
     def step(s, y):
         pb = ph * s["b"]
@@ -255,14 +255,14 @@ def ar1_fit(ys: Column) -> Column:
     sums = F.aggregate(
         F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
         F.struct(D0().alias("sx"), D0().alias("sy"), D0().alias("sxx"), D0().alias("sxy")),
-        lambda s, t: F.struct((s["sx"] + F.element_at(ys, t - 1)).alias("sx"),
-                              (s["sy"] + F.element_at(ys, t)).alias("sy"),
-                              (s["sxx"] + F.element_at(ys, t - 1) * F.element_at(ys, t - 1)).alias("sxx"),
-                              (s["sxy"] + F.element_at(ys, t - 1) * F.element_at(ys, t)).alias("sxy")))
+        lambda s, t: F.struct((s["sx"] + F.try_element_at(ys, t - 1)).alias("sx"),
+                              (s["sy"] + F.try_element_at(ys, t)).alias("sy"),
+                              (s["sxx"] + F.try_element_at(ys, t - 1) * F.try_element_at(ys, t - 1)).alias("sxx"),
+                              (s["sxy"] + F.try_element_at(ys, t - 1) * F.try_element_at(ys, t)).alias("sxy")))
     m = (n - 1).cast("double")
     den = m * sums["sxx"] - sums["sx"] * sums["sx"]
     slope = F.when((n >= 2) & (den != 0), (m * sums["sxy"] - sums["sx"] * sums["sy"]) / den)
-    intercept = (sums["sy"] - slope * sums["sx"]) / m
+    intercept = F.try_divide(sums["sy"] - slope * sums["sx"], m)
     return F.struct(intercept.alias("intercept"), slope.alias("slope"))
 
 
@@ -271,8 +271,8 @@ def ar1_forecast(ys: Column, h=12) -> Column:
     fit = ar1_fit(ys)
     a, b = fit["intercept"], fit["slope"]
     path = F.aggregate(F.sequence(F.lit(1), F.lit(h)),
-                       F.struct(F.element_at(ys, -1).alias("prev"), D0().alias("total")),
+                       F.struct(F.try_element_at(ys, F.lit(-1)).alias("prev"), D0().alias("total")),
                        lambda s, j: F.struct((a + b * s["prev"]).alias("prev"),
                                              (s["total"] + a + b * s["prev"]).alias("total")))
-    mean = F.aggregate(ys, D0(), lambda acc, y: acc + y) / F.size(ys)
+    mean = F.try_divide(F.aggregate(ys, D0(), lambda acc, y: acc + y), F.size(ys).cast("double"))
     return F.when(b.isNull(), F.lit(float(h)) * mean).otherwise(path["total"])
