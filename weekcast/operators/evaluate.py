@@ -10,6 +10,9 @@ from weekcast.functions.metrics import ape, publish_round
 # Model names in tie-break order: on equal error the earlier one wins.
 MODEL_ORDER = ("sales_vel", "ets", "croston")
 
+BEST_REPORT_COLUMNS = ["vpn", "gt", "sales_vel_pred", "vel_mape", "ets_predicted_qty", "ets_mape",
+                       "croston_predicted_qty", "croston_mape", "best_model"]
+
 
 def velocity(stats: DataFrame, h: int = 12) -> DataFrame:
     """Mean weekly demand of the dense series (zeros included) and h times it.
@@ -55,9 +58,8 @@ def best_model_report(vel_report: DataFrame, ets_report: DataFrame, croston_repo
     cro = croston_report.select("vpn", F.col("predicted").alias("croston_predicted_qty"),
                                 F.col("ape").alias("croston_mape"))
     wide = vel_report.join(ets, "vpn", "left").join(cro, "vpn", "left")
-    return wide.select("vpn", "gt", "sales_vel_pred", "vel_mape", "ets_predicted_qty", "ets_mape",
-                       "croston_predicted_qty", "croston_mape",
-                       best_model_column("vel_mape", "ets_mape", "croston_mape").alias("best_model"))
+    return wide.withColumn("best_model", best_model_column("vel_mape", "ets_mape", "croston_mape")).select(
+        *BEST_REPORT_COLUMNS)
 
 
 def route_predictions(best: DataFrame, model_forecasts: DataFrame, vel: DataFrame) -> DataFrame:

@@ -13,6 +13,12 @@ job, one shuffle on vpn to build the arrays. Models:
 * AR(1) with intercept by least squares.
 
 Every ``*_forecast`` returns the total over ``h`` weeks.
+
+Expression size matters: referring twice to a fold's result in a Column
+expression copies the whole fold into the plan. Final values are therefore
+derived inside ``aggregate``'s finish function or through ``_let`` (a
+one-element ``transform``), so each fold appears once in the plan and runs
+once per row.
 """
 
 from __future__ import annotations
@@ -21,7 +27,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def D0() -> Column:
     return F.lit(0.0)
 
@@ -51,10 +56,15 @@ def _lit(x) -> Column:
     return x if isinstance(x, Column) else F.lit(float(x))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a Column function) as a lambda variable."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 # ---------------------------------------------------------------- Croston
 
 def croston_state(ys: Column, alpha=0.1) -> Column:
-    """Final (q, p): smoothed demand size and smoothed interval; NULLs when no demand."""
+    """Final struct(q, p): smoothed demand size and smoothed interval; NULLs when no demand."""
     a = _lit(alpha)
     init = F.struct(DNULL().alias("q"), DNULL().alias("p"), F.lit(1.0).alias("gap"))
 
@@ -66,7 +76,7 @@ def croston_state(ys: Column, alpha=0.1) -> Column:
         quiet = F.struct(s["q"].alias("q"), s["p"].alias("p"), (s["gap"] + 1).alias("gap"))
         return F.when(y > 0, demand).otherwise(quiet)
 
-    return F.aggregate(ys, init, step)
+    return F.aggregate(ys, init, step, lambda s: F.struct(s["q"].alias("q"), s["p"].alias("p")))
 
 
 def croston_from_state(q: Column, p: Column, h) -> Column:
@@ -75,14 +85,13 @@ def croston_from_state(q: Column, p: Column, h) -> Column:
 
 
 def croston_forecast(ys: Column, h=12, alpha=0.1) -> Column:
-    s = croston_state(ys, alpha)
-    return croston_from_state(s["q"], s["p"], h)
+    return _let(croston_state(ys, alpha), lambda s: croston_from_state(s["q"], s["p"], h))
 
 
 # ---------------------------------------------------------------- TSB
 
 def tsb_state(ys: Column, alpha_d=0.2, alpha_p=0.2) -> Column:
-    """Final (z, p): demand size updated on demand weeks, probability updated every week."""
+    """Final struct(z, p): demand size updated on demand weeks, probability every week."""
     ad, ap = _lit(alpha_d), _lit(alpha_p)
     init = F.struct(DNULL().alias("z"), DNULL().alias("p"))
 
@@ -97,33 +106,33 @@ def tsb_state(ys: Column, alpha_d=0.2, alpha_p=0.2) -> Column:
 
 
 def tsb_forecast(ys: Column, h=12, alpha_d=0.2, alpha_p=0.2) -> Column:
-    s = tsb_state(ys, alpha_d, alpha_p)
-    return F.when(s["z"].isNull(), D0()).otherwise(_lit(h) * s["z"] * s["p"])
+    return _let(tsb_state(ys, alpha_d, alpha_p),
+                lambda s: F.when(s["z"].isNull(), D0()).otherwise(_lit(h) * s["z"] * s["p"]))
 
 
 # ---------------------------------------------------------------- exponential smoothing
 
 def ses_state(ys: Column, alpha) -> Column:
-    """Final (l, sse) of simple exponential smoothing started at the first value."""
+    """Final struct(l, b, sse) of simple exponential smoothing started at the first value (b = 0)."""
     a = _lit(alpha)
-    init = F.struct(DNULL().alias("l"), D0().alias("sse"))
+    init = F.struct(DNULL().alias("l"), D0().alias("b"), D0().alias("sse"))
 
     def step(s, y):
         e = y - s["l"]
-        return F.when(s["l"].isNull(), F.struct(y.alias("l"), D0().alias("sse"))).otherwise(
-            F.struct((s["l"] + a * e).alias("l"), (s["sse"] + e * e).alias("sse")))
+        return F.when(s["l"].isNull(), F.struct(y.alias("l"), D0().alias("b"), D0().alias("sse"))).otherwise(
+            F.struct((s["l"] + a * e).alias("l"), D0().alias("b"), (s["sse"] + e * e).alias("sse")))
 
     return F.aggregate(ys, init, step)
 
 
 def trend_state(ys: Column, alpha, beta, phi=1.0) -> Column:
-    """Final (l, b, sse) of (damped) trend smoothing: l = y1, b = y2 - y1, then weeks 3..n.
+    """Final struct(l, b, sse) of (damped) trend smoothing: l = y1, b = y2 - y1, then weeks 3..n.
 
     NULL when the series has fewer than two weeks. phi = 1 is Holt's linear trend.
     """
     a, b_, ph = _lit(alpha), _lit(beta), _lit(phi)
-    init = F.struct(F.try_element_at(ys, F.lit(1)).alias("l"),
-                    (F.try_element_at(ys, F.lit(2)) - F.try_element_at(ys, F.lit(1))).alias("b"), D0().alias("sse"))
+    first, second = F.try_element_at(ys, F.lit(1)), F.try_element_at(ys, F.lit(2))
+    init = F.struct(first.alias("l"), (second - first).alias("b"), D0().alias("sse"))
 
     def step(s, y):
         pb = ph * s["b"]
@@ -140,20 +149,28 @@ def damped_steps(phi: float, h: int) -> float:
     return sum(sum(phi ** i for i in range(1, j + 1)) for j in range(1, h + 1))
 
 
-def ses_forecast(ys: Column, h=12, alpha=0.1) -> Column:
-    return _lit(h) * ses_state(ys, alpha)["l"]
+def _damped_steps_col(phi: Column, h: int) -> Column:
+    """Column form of ``damped_steps``: sum over i = 1..h of (h - i + 1) phi^i."""
+    return F.aggregate(F.sequence(F.lit(1), F.lit(h)), D0(),
+                       lambda acc, i: acc + (F.lit(h) - i + 1).cast("double") * F.pow(phi, i))
 
 
-def trend_forecast_from_state(state: Column, h: int, phi: float = 1.0) -> Column:
-    return _lit(h) * state["l"] + state["b"] * F.lit(damped_steps(phi, h))
+def level_trend_total(state: Column, h: int, phi=1.0) -> Column:
+    """Forecast total over h weeks from a struct(l, b): h·l + b·steps(phi, h)."""
+    steps = F.lit(damped_steps(phi, h)) if not isinstance(phi, Column) else _damped_steps_col(phi, h)
+    return F.lit(float(h)) * state["l"] + state["b"] * steps
+
+
+def ses_forecast(ys: Column, h=12, alpha=0.1) -> Column:
+    return _let(ses_state(ys, alpha), lambda s: F.lit(float(h)) * s["l"])
 
 
 def holt_forecast(ys: Column, h=12, alpha=0.3, beta=0.1) -> Column:
-    return trend_forecast_from_state(trend_state(ys, alpha, beta, 1.0), h, 1.0)
+    return _let(trend_state(ys, alpha, beta, 1.0), lambda s: level_trend_total(s, h, 1.0))
 
 
 def damped_forecast(ys: Column, h=12, alpha=0.3, beta=0.1, phi=0.9) -> Column:
-    return trend_forecast_from_state(trend_state(ys, alpha, beta, phi), h, phi)
+    return _let(trend_state(ys, alpha, beta, phi), lambda s: level_trend_total(s, h, phi))
 
 
 def _aicc(n: Column, sse: Column, k) -> Column:
@@ -161,49 +178,51 @@ def _aicc(n: Column, sse: Column, k) -> Column:
     kk = _lit(k)
     value = (n * F.log(F.greatest(sse / n, F.lit(1e-12))) + 2 * kk
              + 2 * kk * (kk + 1) / (n - kk - 1))
-    return F.when((n - kk - 1) > 0, value).otherwise(INF())
+    return F.coalesce(F.when((n - kk - 1) > 0, value), INF())
+
+
+def _ets_grid() -> Column:
+    rows = ([("ses", a, None, None, ETS_K["ses"]) for a in SES_ALPHAS]
+            + [("holt", a, b, 1.0, ETS_K["holt"]) for a in TREND_ALPHAS for b in TREND_BETAS]
+            + [("damped", a, b, p, ETS_K["damped"]) for a in TREND_ALPHAS for b in TREND_BETAS for p in DAMPED_PHIS])
+    return F.array(*[F.struct(F.lit(m).alias("model"), F.lit(a).alias("alpha"),
+                              F.lit(b).cast("double").alias("beta"), F.lit(p).cast("double").alias("phi"),
+                              F.lit(float(k)).alias("k")) for m, a, b, p, k in rows])
 
 
 def ets_auto(ys: Column, h: int = 12) -> Column:
     """Automatic choice among SES, Holt and damped trend over a fixed grid by AICc.
 
     Returns struct(model, alpha, beta, phi, sse, aicc, predicted_qty). Series
-    shorter than six weeks use SES with alpha 0.1. Candidates are generated
-    inside the row (``transform`` over a literal grid), so no join with the grid.
+    shorter than six weeks use SES with alpha 0.1. The grid is a literal array,
+    fitted with ``transform`` inside the row (no join with the grid); the
+    best candidate is kept by a fold over the scored candidates.
     """
     n = F.size(ys).cast("double")
-    ses_grid = F.array(*[F.lit(a) for a in SES_ALPHAS])
-    trend_grid = F.array(*[F.struct(F.lit(a).alias("alpha"), F.lit(b).alias("beta"), F.lit(1.0).alias("phi"),
-                                    F.lit("holt").alias("model"))
-                           for a in TREND_ALPHAS for b in TREND_BETAS]
-                         + [F.struct(F.lit(a).alias("alpha"), F.lit(b).alias("beta"), F.lit(p).alias("phi"),
-                                     F.lit("damped").alias("model"))
-                            for a in TREND_ALPHAS for b in TREND_BETAS for p in DAMPED_PHIS])
-    h_col = F.lit(float(h))
-
-    def ses_candidate(a):
-        st = ses_state(ys, a)
-        return F.struct(F.lit("ses").alias("model"), a.alias("alpha"), DNULL().alias("beta"),
-                        DNULL().alias("phi"), st["sse"].alias("sse"),
-                        _aicc(n, st["sse"], ETS_K["ses"]).alias("aicc"),
-                        (h_col * st["l"]).alias("predicted_qty"))
-
-    def trend_candidate(g):
-        st = trend_state(ys, g["alpha"], g["beta"], g["phi"])
-        k = F.when(g["model"] == "holt", F.lit(float(ETS_K["holt"]))).otherwise(F.lit(float(ETS_K["damped"])))
-        aicc = _aicc(n, st["sse"], k)
-        steps = F.aggregate(F.sequence(F.lit(1), F.lit(h)), D0(),
-                            lambda acc, j: acc + F.aggregate(F.sequence(F.lit(1), j), D0(),
-                                                             lambda a2, i: a2 + F.pow(g["phi"], i)))
+
+    def fit(g):
+        st = F.when(g["model"] == "ses", ses_state(ys, g["alpha"])).otherwise(
+            trend_state(ys, g["alpha"], g["beta"], g["phi"]))
+        return F.struct(g.alias("g"), st.alias("st"))
+
+    def score(c):
+        g, st = c["g"], c["st"]
+        phi = F.coalesce(g["phi"], F.lit(1.0))
         return F.struct(g["model"].alias("model"), g["alpha"].alias("alpha"), g["beta"].alias("beta"),
                         g["phi"].alias("phi"), st["sse"].alias("sse"),
-                        F.coalesce(aicc, INF()).alias("aicc"),
-                        (h_col * st["l"] + st["b"] * steps).alias("predicted_qty"))
-
-    candidates = F.concat(F.transform(ses_grid, ses_candidate), F.transform(trend_grid, trend_candidate))
-    best = F.aggregate(candidates, F.element_at(candidates, 1),
-                       lambda b, c: F.when(c["aicc"] < b["aicc"], c).otherwise(b))
-    fallback = ses_candidate(F.lit(0.1))
+                        F.when(st.isNull(), INF()).otherwise(_aicc(n, st["sse"], g["k"])).alias("aicc"),
+                        (F.lit(float(h)) * st["l"] + st["b"] * _damped_steps_col(phi, h)).alias("predicted_qty"))
+
+    scored = F.transform(F.transform(_ets_grid(), fit), score)
+    empty = F.struct(F.lit(None).cast("string").alias("model"), DNULL().alias("alpha"), DNULL().alias("beta"),
+                     DNULL().alias("phi"), DNULL().alias("sse"), DNULL().alias("aicc"),
+                     DNULL().alias("predicted_qty"))
+    best = F.aggregate(scored, empty,
+                       lambda b, c: F.when(b["model"].isNull() | (c["aicc"] < b["aicc"]), c).otherwise(b))
+    fallback = _let(ses_state(ys, 0.1), lambda s: F.struct(
+        F.lit("ses").alias("model"), F.lit(0.1).alias("alpha"), DNULL().alias("beta"), DNULL().alias("phi"),
+        s["sse"].alias("sse"), _aicc(n, s["sse"], ETS_K["ses"]).alias("aicc"),
+        (F.lit(float(h)) * s["l"]).alias("predicted_qty")))
     return F.when(n < ETS_MIN_WEEKS, fallback).otherwise(best)
 
 
@@ -219,12 +238,14 @@ def _bucket_sums(ys: Column, level: Column) -> Column:
 
 
 def _adida_rate(ys: Column, level: Column) -> Column:
-    """Per-week rate: SES level of the bucket sums (alpha chosen by SSE) divided by the bucket size."""
-    buckets = _bucket_sums(ys, level)
-    fits = F.array(*[F.struct(ses_state(buckets, a)["sse"].alias("sse"), ses_state(buckets, a)["l"].alias("l"))
-                     for a in ADIDA_ALPHAS])
-    best = F.aggregate(fits, F.element_at(fits, 1), lambda b, c: F.when(c["sse"] < b["sse"], c).otherwise(b))
-    return best["l"] / level
+    """Per-week rate: SES level of the bucket sums (alpha chosen by lowest SSE) divided by the bucket size."""
+    def best_fit(buckets):
+        fits = F.transform(F.array(*[F.lit(a) for a in ADIDA_ALPHAS]), lambda a: ses_state(buckets, a))
+        empty = F.struct(DNULL().alias("l"), D0().alias("b"), DNULL().alias("sse"))
+        return F.aggregate(fits, empty,
+                           lambda b, c: F.when(b["sse"].isNull() | (c["sse"] < b["sse"]), c).otherwise(b),
+                           lambda b: b["l"] / level)
+    return _let(_bucket_sums(ys, level), best_fit)
 
 
 def aggregation_level(ys: Column) -> Column:
@@ -235,44 +256,57 @@ def aggregation_level(ys: Column) -> Column:
 
 
 def adida_forecast(ys: Column, h=12) -> Column:
-    level = aggregation_level(ys)
-    return F.when(level.isNull(), D0()).otherwise(F.lit(float(h)) * _adida_rate(ys, level))
+    return _let(aggregation_level(ys), lambda level: F.when(level.isNull(), D0()).otherwise(
+        F.lit(float(h)) * _adida_rate(ys, level)))
 
 
 def imapa_forecast(ys: Column, h=12) -> Column:
     """Mean of the ADIDA per-week rates over bucket sizes 1..level, times h."""
-    level = aggregation_level(ys)
-    rates = F.transform(F.sequence(F.lit(1), F.coalesce(level, F.lit(1))), lambda lv: _adida_rate(ys, lv))
-    mean_rate = F.aggregate(rates, D0(), lambda acc, r: acc + r) / F.size(rates)
-    return F.when(level.isNull(), D0()).otherwise(F.lit(float(h)) * mean_rate)
+    def over_levels(level):
+        rates = F.transform(F.sequence(F.lit(1), F.coalesce(level, F.lit(1))), lambda lv: _adida_rate(ys, lv))
+        mean_rate = F.aggregate(rates, F.struct(D0().alias("s"), D0().alias("c")),
+                                lambda acc, r: F.struct((acc["s"] + r).alias("s"), (acc["c"] + 1).alias("c")),
+                                lambda acc: acc["s"] / acc["c"])
+        return F.when(level.isNull(), D0()).otherwise(F.lit(float(h)) * mean_rate)
+    return _let(aggregation_level(ys), over_levels)
 
 
 # ---------------------------------------------------------------- AR(1)
 
 def ar1_fit(ys: Column) -> Column:
-    """Least squares of y_t on y_(t-1), t = 2..n: struct(intercept, slope); slope NULL when lag is constant."""
+    """Least squares of y_t on y_(t-1), t = 2..n: struct(intercept, slope, mean).
+
+    slope is NULL when the lagged values are constant; mean is the mean of all n values.
+    """
     n = F.size(ys)
-    sums = F.aggregate(
-        F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
-        F.struct(D0().alias("sx"), D0().alias("sy"), D0().alias("sxx"), D0().alias("sxy")),
-        lambda s, t: F.struct((s["sx"] + F.try_element_at(ys, t - 1)).alias("sx"),
-                              (s["sy"] + F.try_element_at(ys, t)).alias("sy"),
-                              (s["sxx"] + F.try_element_at(ys, t - 1) * F.try_element_at(ys, t - 1)).alias("sxx"),
-                              (s["sxy"] + F.try_element_at(ys, t - 1) * F.try_element_at(ys, t)).alias("sxy")))
-    m = (n - 1).cast("double")
-    den = m * sums["sxx"] - sums["sx"] * sums["sx"]
-    slope = F.when((n >= 2) & (den != 0), (m * sums["sxy"] - sums["sx"] * sums["sy"]) / den)
-    intercept = F.try_divide(sums["sy"] - slope * sums["sx"], m)
-    return F.struct(intercept.alias("intercept"), slope.alias("slope"))
 
+    def step(s, t):
+        x, y = F.try_element_at(ys, t - 1), F.try_element_at(ys, t)
+        return F.struct((s["sx"] + x).alias("sx"), (s["sy"] + y).alias("sy"),
+                        (s["sxx"] + x * x).alias("sxx"), (s["sxy"] + x * y).alias("sxy"))
 
-def ar1_forecast(ys: Column, h=12) -> Column:
+    def finish(s):
+        m = (n - 1).cast("double")
+        den = m * s["sxx"] - s["sx"] * s["sx"]
+        slope = F.when((n >= 2) & (den != 0), (m * s["sxy"] - s["sx"] * s["sy"]) / den)
+        intercept = F.try_divide(s["sy"] - slope * s["sx"], m)
+        mean = F.try_divide(F.try_element_at(ys, F.lit(1)) + s["sy"], n.cast("double"))
+        return F.struct(intercept.alias("intercept"), slope.alias("slope"), mean.alias("mean"))
+
+    zero = F.struct(D0().alias("sx"), D0().alias("sy"), D0().alias("sxx"), D0().alias("sxy"))
+    return F.aggregate(F.sequence(F.lit(2), F.greatest(n, F.lit(2))), zero, step, finish)
+
+
+def ar1_forecast_from_fit(fit: Column, ys: Column, h=12) -> Column:
     """Sum of h recursive AR(1) steps from the last value; h * mean when the slope is undefined."""
-    fit = ar1_fit(ys)
     a, b = fit["intercept"], fit["slope"]
     path = F.aggregate(F.sequence(F.lit(1), F.lit(h)),
                        F.struct(F.try_element_at(ys, F.lit(-1)).alias("prev"), D0().alias("total")),
                        lambda s, j: F.struct((a + b * s["prev"]).alias("prev"),
-                                             (s["total"] + a + b * s["prev"]).alias("total")))
-    mean = F.try_divide(F.aggregate(ys, D0(), lambda acc, y: acc + y), F.size(ys).cast("double"))
-    return F.when(b.isNull(), F.lit(float(h)) * mean).otherwise(path["total"])
+                                             (s["total"] + a + b * s["prev"]).alias("total")),
+                       lambda s: s["total"])
+    return F.when(b.isNull(), F.lit(float(h)) * fit["mean"]).otherwise(path)
+
+
+def ar1_forecast(ys: Column, h=12) -> Column:
+    return _let(ar1_fit(ys), lambda fit: ar1_forecast_from_fit(fit, ys, h))

@@ -66,21 +66,47 @@ def _dense_values(first: Column, n: Column, lookup: Column) -> Column:
     return F.when(n > 0, values).otherwise(empty_doubles())
 
 
-def training_arrays(weekly: DataFrame, end: dt.date) -> DataFrame:
-    """Dense series per vpn from its first sales week, cut to weeks <= end.
+def series_profile(weekly: DataFrame) -> DataFrame:
+    """One row per vpn: first and last sales week, number of weekly rows and the week -> qty map.
 
-    Columns: vpn, first_week, last_week, n_rows, n, ys (array<double> in week order).
-    One shuffle on vpn; the array is filled from a week -> qty map of the group.
+    This is the only shuffle of the forecasting plans (on vpn); every dense
+    series, window total and model is then a projection of this row. The map
+    has at most one entry per week of the sales history.
     """
-    g = weekly.groupBy("vpn").agg(
+    return weekly.groupBy("vpn").agg(
         F.min("order_week").alias("first_week"),
         F.max("order_week").alias("last_week"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.map_from_entries(F.collect_list(F.struct("order_week", F.col("qty").cast("double")))).alias("_m"))
-    n = weeks_between(F.col("first_week"), F.least(F.col("last_week"), lit_date(end))).cast("int")
-    return (g.withColumn("n", n)
-            .withColumn("ys", _dense_values(F.col("first_week"), F.col("n"), F.col("_m")))
-            .drop("_m"))
+        F.map_from_entries(F.collect_list(F.struct("order_week", F.col("qty").cast("double")))).alias("weeks"))
+
+
+def dense_length(end: dt.date) -> Column:
+    """Weeks of a profile row's dense series cut to weeks <= end (0 when it starts later)."""
+    return weeks_between(F.col("first_week"), F.least(F.col("last_week"), lit_date(end))).cast("int")
+
+
+def dense_upto(end: dt.date) -> Column:
+    """A profile row's dense series from its first week, cut to weeks <= end, in week order."""
+    return _dense_values(F.col("first_week"), dense_length(end), F.col("weeks"))
+
+
+def weeks_total(lo: dt.date | None, hi: dt.date) -> Column:
+    """Sum of a profile row's weekly qty over weeks in [lo, hi] (lo None: no lower bound); 0 if none."""
+    def inside(week):
+        cond = week <= lit_date(hi)
+        return cond if lo is None else cond & (week >= lit_date(lo))
+    return F.aggregate(F.map_entries(F.col("weeks")), F.lit(0.0),
+                       lambda acc, e: acc + F.when(inside(e["key"]), e["value"]).otherwise(F.lit(0.0)))
+
+
+def training_arrays(weekly: DataFrame, end: dt.date) -> DataFrame:
+    """Dense series per vpn from its first sales week, cut to weeks <= end.
+
+    Columns: vpn, first_week, last_week, n_rows, n, ys (array<double> in week order).
+    """
+    return (series_profile(weekly)
+            .select("vpn", "first_week", "last_week", "n_rows", dense_length(end).alias("n"),
+                    dense_upto(end).alias("ys")))
 
 
 def spine_dynamic(weekly: DataFrame, end: dt.date) -> DataFrame:

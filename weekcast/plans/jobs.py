@@ -132,17 +132,15 @@ def train(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = Non
     cutoff = as_date(cutoff)
     store = store or _store(spark, None, "train")
     plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
-    fits = store.write("train_fits", plan.train_arrays.select(
-        "vpn", fc.ets_auto(F.col("ys"), plan.h)["predicted_qty"].alias("ets"),
-        fc.croston_forecast(F.col("ys"), plan.h).alias("croston")))
-    vel = store.write("velocity_report", plan.velocity_report)
-    ets_r = plan.report(fits.select("vpn", F.col("ets").alias("predicted_qty")))
-    cro_r = plan.report(fits.select("vpn", F.col("croston").alias("predicted_qty")))
+    best = store.write("best_model_report", plan.best_model_report, keys=["vpn"])
+    vel = best.select("vpn", "gt", "sales_vel_pred", "vel_mape")
     reports = f"{store.root}/reports"
     write_report(vel, reports, "train", cutoff, "sales_vel")
-    write_report(ets_r, reports, "train", cutoff, "ets_models")
-    write_report(cro_r, reports, "train", cutoff, "croston_models")
-    best = store.write("best_model_report", ev.best_model_report(vel, ets_r, cro_r), keys=["vpn"])
+    for model in ("ets", "croston"):
+        fitted = best.where(F.col(f"{model}_predicted_qty").isNotNull()).select(
+            "vpn", F.col("gt").alias("actual"), F.col(f"{model}_predicted_qty").alias("predicted"),
+            F.col(f"{model}_mape").alias("ape"))
+        write_report(fitted, reports, "train", cutoff, f"{model}_models")
     write_report(best, reports, "train", cutoff, "best_model")
     return {"best_model_report": best, "velocity_report": vel, "sales": plan.weekly}
 
@@ -222,11 +220,10 @@ def croston_model_table(spark, data_dir, cutoff=DEFAULT_CUTOFF, alpha=0.1, out_d
     """
     store = _store(spark, out_dir, "models")
     plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
-    st = fc.croston_state(F.col("ys"), alpha)
-    table = plan.train_arrays.select(
-        "vpn", F.lit("croston").alias("model"), F.lit(float(alpha)).alias("alpha"),
-        st["q"].alias("q"), st["p"].alias("p"), F.col("n").cast("long").alias("n"),
-        F.lit(plan.split.train_end).alias("trained_to"))
+    table = (plan.train_arrays.select("vpn", "n", fc.croston_state(F.col("ys"), alpha).alias("st"))
+             .select("vpn", F.lit("croston").alias("model"), F.lit(float(alpha)).alias("alpha"),
+                     F.col("st.q").alias("q"), F.col("st.p").alias("p"), F.col("n").cast("long").alias("n"),
+                     F.lit(plan.split.train_end).alias("trained_to")))
     stored = store.write("croston_models", table, keys=["vpn"])
     store.write("croston_predictions", forecast_from_model_table(stored, horizon), keys=["vpn"])
     return stored

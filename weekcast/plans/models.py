@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import sales_period
-from weekcast.functions.metrics import publish_round
+from weekcast.functions.metrics import ape, publish_round
 from weekcast.operators import classify as cl
 from weekcast.operators import evaluate as ev
 from weekcast.operators import forecast as fc
@@ -26,7 +26,14 @@ from weekcast.plans.mart import MartPlan
 
 
 class SeriesPlan:
-    """Forecasting plan for one weekly sales table and cutoff."""
+    """Forecasting plan for one weekly sales table and cutoff.
+
+    Everything per vpn derives from ``profile`` (one shuffle on vpn): the
+    validity flag, dense training and refit series, hold-out totals, velocity
+    and every model are projections of that one row, so the combined report
+    and the routed prediction need no joins or unions between per-model
+    results.
+    """
 
     def __init__(self, weekly: DataFrame, cutoff=DEFAULT_CUTOFF, train_end=None, horizon: int = HORIZON_WEEKS):
         self.weekly = weekly.select("vpn", "order_week", F.col("qty").cast("double").alias("qty"))
@@ -37,6 +44,24 @@ class SeriesPlan:
     def from_tables(cls, spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, **kw) -> "SeriesPlan":
         return cls(MartPlan(spark, data_dir, cutoff).vpn_weekly_sales, cutoff, **kw)
 
+    # ------------------------------------------------------------ profile and columns of it
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return se.series_profile(self.weekly)
+
+    def valid_flag(self, min_rows: int = 3):
+        return ((F.col("first_week") <= F.lit(self.split.valid_first_week_limit))
+                & (F.col("n_rows") > min_rows))
+
+    def gt_col(self):
+        return se.weeks_total(self.split.test_start, self.split.test_end)
+
+    def velocity_col(self, end):
+        """h x mean weekly qty of the dense series cut to weeks <= end; NULL when it is empty."""
+        n = se.dense_length(end)
+        return F.lit(float(self.h)) * F.try_divide(se.weeks_total(None, end), F.nullif(n, F.lit(0)).cast("double"))
+
     # ------------------------------------------------------------ split and series
 
     def train_test_split(self) -> DataFrame:
@@ -47,11 +72,12 @@ class SeriesPlan:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return se.valid_series(self.weekly, self.split.valid_first_week_limit)
+        return self.profile.where(self.valid_flag()).select("vpn", "first_week", "n_rows")
 
     def arrays(self, end, valid_only: bool = True) -> DataFrame:
-        arr = se.training_arrays(self.weekly, end)
-        return arr.join(self.valid.select("vpn"), "vpn", "left_semi") if valid_only else arr
+        prof = self.profile.where(self.valid_flag()) if valid_only else self.profile
+        return prof.select("vpn", "first_week", "last_week", "n_rows", se.dense_length(end).alias("n"),
+                           se.dense_upto(end).alias("ys"))
 
     @cached_property
     def train_arrays(self) -> DataFrame:
@@ -88,10 +114,11 @@ class SeriesPlan:
 
     @cached_property
     def ground_truth(self) -> DataFrame:
-        return se.window_total(self.weekly, self.split.test_start, self.split.test_end)
+        return self.profile.select("vpn", self.gt_col().alias("gt"))
 
     def velocity(self, end) -> DataFrame:
-        return ev.velocity(se.series_stats(self.weekly, end), self.h)
+        return (self.profile.select("vpn", self.velocity_col(end).alias("sales_vel_pred"))
+                .select("vpn", (F.col("sales_vel_pred") / float(self.h)).alias("weekly_sales"), "sales_vel_pred"))
 
     @cached_property
     def velocity_train(self) -> DataFrame:
@@ -103,10 +130,12 @@ class SeriesPlan:
 
     @cached_property
     def velocity_report(self) -> DataFrame:
-        return ev.velocity_report(self.ground_truth, self.velocity_train)
+        return (self.profile.select("vpn", self.gt_col().alias("gt"),
+                                    self.velocity_col(self.split.train_end).alias("sales_vel_pred"))
+                .select("vpn", "gt", "sales_vel_pred", ape("sales_vel_pred", "gt").alias("vel_mape")))
 
     def velocity_prediction(self) -> DataFrame:
-        return self.velocity_predict.select("vpn", publish_round("sales_vel_pred").alias("predicted_qty"))
+        return self.profile.select("vpn", publish_round(self.velocity_col(self.split.cutoff)).alias("predicted_qty"))
 
     # ------------------------------------------------------------ forecasters on training arrays
 
@@ -123,16 +152,16 @@ class SeriesPlan:
 
     def ses(self, alpha=0.1, arrays=None) -> DataFrame:
         arr = arrays if arrays is not None else self.train_arrays
-        st = fc.ses_state(F.col("ys"), alpha)
-        return arr.select("vpn", (F.lit(float(self.h)) * st["l"]).alias("predicted_qty"),
-                          st["sse"].alias("sse"))
+        return (arr.select("vpn", fc.ses_state(F.col("ys"), alpha).alias("st"))
+                .select("vpn", (F.lit(float(self.h)) * F.col("st.l")).alias("predicted_qty"),
+                        F.col("st.sse").alias("sse")))
 
     def trend(self, alpha=0.3, beta=0.1, phi=1.0, arrays=None) -> DataFrame:
         arr = arrays if arrays is not None else self.train_arrays
-        st = fc.trend_state(F.col("ys"), alpha, beta, phi)
         return (arr.where(F.size("ys") >= 2)
-                .select("vpn", fc.trend_forecast_from_state(st, self.h, phi).alias("predicted_qty"),
-                        st["sse"].alias("sse")))
+                .select("vpn", fc.trend_state(F.col("ys"), alpha, beta, phi).alias("st"))
+                .select("vpn", fc.level_trend_total(F.col("st"), self.h, phi).alias("predicted_qty"),
+                        F.col("st.sse").alias("sse")))
 
     def ets_choice(self, arrays=None) -> DataFrame:
         arr = arrays if arrays is not None else self.train_arrays
@@ -155,40 +184,60 @@ class SeriesPlan:
     def ar1(self, min_weeks: int = 24) -> DataFrame:
         """AR(1) on training series longer than ``min_weeks`` weeks (all vpns, valid or not)."""
         arr = self.arrays(self.split.train_end, valid_only=False).where(F.col("n") > min_weeks)
-        fit = fc.ar1_fit(F.col("ys"))
-        return arr.select("vpn", fc.ar1_forecast(F.col("ys"), self.h).alias("predicted_qty"),
-                          fit["intercept"].alias("intercept"), fit["slope"].alias("slope"))
+        return (arr.select("vpn", "ys", fc.ar1_fit(F.col("ys")).alias("fit"))
+                .select("vpn", fc.ar1_forecast_from_fit(F.col("fit"), F.col("ys"), self.h).alias("predicted_qty"),
+                        F.col("fit.intercept").alias("intercept"), F.col("fit.slope").alias("slope")))
 
     # ------------------------------------------------------------ reports and choice
 
     def report(self, forecasts: DataFrame) -> DataFrame:
         return ev.model_report(forecasts, self.ground_truth)
 
+    def _scored(self) -> DataFrame:
+        """Per vpn: hold-out actuals, velocity, smoothing and Croston forecasts (valid vpns only) and errors."""
+        ys = F.col("ys")
+        fitted = self.profile.select(
+            "vpn", "first_week", "last_week", "weeks", self.valid_flag().alias("valid"), self.gt_col().alias("gt"),
+            self.velocity_col(self.split.train_end).alias("sales_vel_pred"),
+            se.dense_upto(self.split.train_end).alias("ys"))
+        fitted = fitted.select(
+            "*", F.when(F.col("valid"), fc.ets_auto(ys, self.h)["predicted_qty"]).alias("ets_predicted_qty"),
+            F.when(F.col("valid"), fc.croston_forecast(ys, self.h)).alias("croston_predicted_qty")).drop("ys")
+        scored = fitted.select(
+            "*", ape("sales_vel_pred", "gt").alias("vel_mape"), ape("ets_predicted_qty", "gt").alias("ets_mape"),
+            ape("croston_predicted_qty", "gt").alias("croston_mape"))
+        return scored.withColumn("best_model", ev.best_model_column("vel_mape", "ets_mape", "croston_mape"))
+
     @cached_property
     def best_model_report(self) -> DataFrame:
-        """Velocity, automatic smoothing and Croston scored on the hold-out, best per vpn.
-
-        Smoothing and Croston are fitted together in one pass over the training arrays.
-        """
-        both = self.train_arrays.select(
-            "vpn", fc.ets_auto(F.col("ys"), self.h)["predicted_qty"].alias("ets"),
-            fc.croston_forecast(F.col("ys"), self.h).alias("croston"))
-        ets_r = self.report(both.select("vpn", F.col("ets").alias("predicted_qty")))
-        cro_r = self.report(both.select("vpn", F.col("croston").alias("predicted_qty")))
-        return ev.best_model_report(self.velocity_report, ets_r, cro_r)
+        """Velocity, automatic smoothing and Croston scored on the hold-out, best per vpn (one pass)."""
+        return self._scored().select(*ev.BEST_REPORT_COLUMNS)
 
     def best_model(self) -> DataFrame:
         return self.best_model_report.select("vpn", "best_model")
 
     def routed_prediction(self, best: DataFrame | None = None) -> DataFrame:
-        """Refit the chosen model of each valid vpn to the cutoff and forecast; velocity elsewhere."""
-        best = best if best is not None else self.best_model()
-        refit = (self.full_arrays.join(best.where(F.col("best_model").isin("ets", "croston")), "vpn")
-                 .select("vpn", F.when(F.col("best_model") == "ets",
-                                       fc.ets_auto(F.col("ys"), self.h)["predicted_qty"])
-                         .otherwise(fc.croston_forecast(F.col("ys"), self.h)).alias("predicted_qty"),
-                         F.col("best_model").alias("model")))
-        return ev.route_predictions(best, refit, self.velocity_predict)
+        """Refit the chosen model of each valid vpn to the cutoff and forecast; velocity elsewhere.
+
+        Without ``best`` the choice is made in the same pass over the profile;
+        with it (vpn, best_model), the given choice is joined on vpn.
+        """
+        if best is None:
+            rows = self._scored().select("vpn", "first_week", "last_week", "weeks", "valid", "best_model")
+        else:
+            rows = (self.profile.select("vpn", "first_week", "last_week", "weeks", self.valid_flag().alias("valid"))
+                    .join(best.select("vpn", "best_model"), "vpn", "left"))
+        cutoff = self.split.cutoff
+        rows = rows.select("vpn", "valid", "best_model", se.dense_upto(cutoff).alias("ys"),
+                           self.velocity_col(cutoff).alias("sales_vel_pred"))
+        ys = F.col("ys")
+        use_ets = F.col("valid") & (F.col("best_model") == "ets")
+        use_croston = F.col("valid") & (F.col("best_model") == "croston")
+        predicted = (F.when(use_ets, fc.ets_auto(ys, self.h)["predicted_qty"])
+                     .when(use_croston, fc.croston_forecast(ys, self.h))
+                     .otherwise(F.col("sales_vel_pred")))
+        model = F.when(use_ets, "ets").when(use_croston, "croston").otherwise("sales_vel")
+        return rows.select("vpn", publish_round(predicted).alias("predicted_qty"), model.alias("model"))
 
     def sales_period_tag(self) -> DataFrame:
         return self.weekly.select("vpn", "order_week", "qty", sales_period("order_week").alias("sales_period"))
@@ -327,6 +376,11 @@ def routed_prediction(spark, data_dir, cutoff=DEFAULT_CUTOFF):
     return _plan(spark, data_dir, cutoff).routed_prediction()
 
 
+def vpn_weekly_sales_count(spark, data_dir, cutoff=DEFAULT_CUTOFF) -> int:
+    """Number of distinct vpns in the weekly sales of the mart."""
+    return _plan(spark, data_dir, cutoff).weekly.select("vpn").distinct().count()
+
+
 def sales_period_tag(spark, data_dir, cutoff=DEFAULT_CUTOFF):
     """Weekly vpn sales tagged 1 in sale months (June, December), else 0."""
     return _plan(spark, data_dir, cutoff).sales_period_tag()
