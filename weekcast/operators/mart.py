@@ -40,22 +40,37 @@ def one_name_per_key(lookup: DataFrame, keys: list[str], name_col: str = "name")
 
 # ---------------------------------------------------------------- styles
 
-def basic_styles(item_master: DataFrame, item_flag: DataFrame, merch_codes: DataFrame,
-                 group_name: str = LIFESTYLE_GROUP, attribute=BASIC_ATTRIBUTE) -> DataFrame:
-    """Basic items of in-scope departments, grouped to styles.
+def basic_items(item_master: DataFrame, item_flag: DataFrame, merch_codes: DataFrame,
+                group_name: str = LIFESTYLE_GROUP, attribute=BASIC_ATTRIBUTE) -> DataFrame:
+    """Items that carry the basic attribute and whose department is in the named group.
 
-    An item is basic when it carries the basic attribute; its department is in
-    scope when the department bucket floor(dept/100)*100 is the code of a GROUP
-    lookup with the given name. style = parent item, or the item itself.
-    item_desc comes from the lowest item code of the group.
+    The department is in scope when its bucket floor(dept/100)*100 is the code
+    of a GROUP lookup with the given name. Repeated flag or lookup rows do not
+    repeat items (semi joins).
     """
     uda_id, uda_value = attribute
     flagged = item_flag.where((F.col("uda_id") == uda_id) & (F.col("uda_value") == uda_value)).select("item")
     groups = codes(merch_codes, "GROUP").where(F.col("name") == group_name).select("code")
     bucket = (F.floor(F.col("dept") / 100) * 100).cast("int").cast("string")
-    items = (item_master
-             .join(flagged, "item", "left_semi")
-             .join(groups, bucket == groups["code"], "left_semi"))
+    return (item_master
+            .join(flagged, "item", "left_semi")
+            .join(groups, bucket == groups["code"], "left_semi"))
+
+
+def basic_style_keys(items: DataFrame) -> DataFrame:
+    """Distinct styles of basic items: all a membership test needs."""
+    return items.select(F.coalesce("item_parent", "item").alias("style")).distinct()
+
+
+def basic_styles(item_master: DataFrame, item_flag: DataFrame, merch_codes: DataFrame,
+                 group_name: str = LIFESTYLE_GROUP, attribute=BASIC_ATTRIBUTE) -> DataFrame:
+    """Basic items of in-scope departments, grouped to styles.
+
+    style = parent item, or the item itself. One row per (style, brand code,
+    brand name, dept, class); a brand code with two names gives a row per name.
+    item_desc comes from the lowest item code of the group.
+    """
+    items = basic_items(item_master, item_flag, merch_codes, group_name, attribute)
     brands = brand_names(merch_codes).withColumnRenamed("brand_name", "brand_label")
     joined = items.join(brands, items["brand_name"] == brands["brand_code"], "left")
     return (joined

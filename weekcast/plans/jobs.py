@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weekcast.operators import classify as cl
+from weekcast.operators import coverage as cov
 from weekcast.operators import evaluate as ev
 from weekcast.operators import forecast as fc
 from weekcast.operators import keys as ky
@@ -62,12 +64,18 @@ def build_mart(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, store:
     cutoff = as_date(cutoff)
     store = store or _store(spark, None, "mart")
     plan = MartPlan(spark, data_dir, cutoff, as_of)
-    out = {
-        "sales": store.write("sales", plan.vpn_weekly_sales, keys=["vpn", "order_week"]),
-        "week_coverage": store.write("week_coverage", plan.week_coverage, keys=["vpn"]),
-        "vpn_style_map": store.write("vpn_style_map", plan.vpn_style_map, keys=["vpn", "style"]),
-        "vpn_info": store.write("vpn_info", plan.vpn_info_detail),
-    }
+    basic_sales = plan.basic_style_weekly_sales.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = {"sales": store.write("sales", m.vpn_weekly_sales(basic_sales, plan.item_vpn_map),
+                                    keys=["vpn", "order_week"])}
+        out["vpn_style_map"] = store.write("vpn_style_map", m.vpn_style_map(basic_sales, plan.item_vpn_map),
+                                           keys=["vpn", "style"])
+    finally:
+        basic_sales.unpersist()
+    out["vpn_info"] = store.write("vpn_info", plan.vpn_info_detail)
+    coverage = cov.week_coverage(cov.avg_weekly_sales(out["sales"], plan.as_of), plan.vpn_po, plan.vpn_stock,
+                                 out["vpn_info"], plan.latest_po)
+    out["week_coverage"] = store.write("week_coverage", coverage, keys=["vpn"])
     review = brand_review_list(out["sales"], out["vpn_info"], cutoff)
     if review is not None:
         out["review_list"] = store.write("review_list", review)

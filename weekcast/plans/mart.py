@@ -34,6 +34,11 @@ class MartPlan:
         t = self.tables
         return m.basic_styles(t.item_master, t.item_flag, t.merch_codes)
 
+    @cached_property
+    def basic_style_keys(self) -> DataFrame:
+        t = self.tables
+        return m.basic_style_keys(m.basic_items(t.item_master, t.item_flag, t.merch_codes))
+
     @cached_property
     def item_vpn_map(self) -> DataFrame:
         return m.item_vpn_map(self.tables.item_supplier)
@@ -52,7 +57,7 @@ class MartPlan:
 
     @cached_property
     def basic_style_weekly_sales(self) -> DataFrame:
-        return m.basic_style_weekly_sales(self.style_weekly_sales, self.basic_styles, self.in_stock_latest)
+        return m.basic_style_weekly_sales(self.style_weekly_sales, self.basic_style_keys, self.in_stock_latest)
 
     @cached_property
     def basic_style_sales_fanout(self) -> DataFrame:
@@ -60,7 +65,7 @@ class MartPlan:
 
     @cached_property
     def basic_style_stock(self) -> DataFrame:
-        return m.basic_style_stock(self.in_stock_latest, self.basic_styles)
+        return m.basic_style_stock(self.in_stock_latest, self.basic_style_keys)
 
     @cached_property
     def vpn_weekly_sales(self) -> DataFrame:
@@ -90,7 +95,7 @@ class MartPlan:
 
     def style_po(self, per_item_row: bool = False) -> DataFrame:
         t = self.tables
-        return po.style_po(t.order_line, t.item_master, self.basic_styles, self.as_of, per_item_row)
+        return po.style_po(t.order_line, t.item_master, self.basic_style_keys, self.as_of, per_item_row)
 
     @cached_property
     def vpn_po(self) -> DataFrame:
