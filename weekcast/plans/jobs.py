@@ -268,11 +268,9 @@ def sales_upsert_merge(spark, data_dir, cutoff=DEFAULT_CUTOFF, split_time="2025-
     old = store.write("style_weekly_sales",
                       m.style_weekly_sales(sales.where(F.col("ingested_at") < split), cutoff, with_lines=True),
                       keys=keys)
-    lines = m.counted_sales_lines(sales, cutoff).withColumn("order_week", monday("order_day"))
-    touched = lines.where(F.col("ingested_at") >= split).select(*keys).distinct()
-    batch = (lines.join(touched, keys, "left_semi").groupBy(*keys)
-             .agg(F.sum("dtl_qty").alias("qty"), F.sum("amt_hkd").alias("amt"),
-                  F.count(F.lit(1)).alias("n_lines")))
+    touched = (m.counted_sales_lines(sales.where(F.col("ingested_at") >= split), cutoff)
+               .select("style", monday("order_day").alias("order_week")).distinct())
+    batch = m.style_weekly_sales(sales, cutoff, with_lines=True).join(touched, keys, "left_semi")
     current = old
     for _ in range(max(rounds, 1)):
         current = store.write("style_weekly_sales", ky.upsert(current, batch, keys), keys=keys)
