@@ -92,3 +92,39 @@ def test_publish_job_runs_and_covers_mart_vpns(spark, sf001, tmp_path):
     out = jobs.publish_job(spark, sf001, out_dir=str(tmp_path / "pub"))
     assert set(out.columns) >= {"vpn", "predicted_qty", "history", "adjusted_predicted_qty"}
     assert out.select("vpn").distinct().count() == models.vpn_weekly_sales_count(spark, sf001)
+
+
+def test_custom_model_plugin_matches_native_fold(plan):
+    from weekcast.operators.custom import forecast_with
+
+    def croston_loop(ys, h, a=0.1):
+        q = p = None
+        gap = 1.0
+        for y in ys:
+            if y > 0:
+                q = y if q is None else a * y + (1 - a) * q
+                p = gap if p is None else a * gap + (1 - a) * p
+                gap = 1.0
+            else:
+                gap += 1
+        return 0.0 if q is None else h * q / p
+
+    custom = forecast_with(plan.train_arrays, croston_loop, name="croston_py")
+    assert _same(custom.select("vpn", "predicted_qty"), plan.croston()) is None
+    assert {r["model"] for r in custom.collect()} == {"croston_py"}
+
+
+def test_key_check_refuses_write_of_table_with_repeated_keys(spark, sf001, tmp_path):
+    bad = jobs.key_check_job(spark, sf001, out_dir=str(tmp_path / "checked"))
+    assert bad.count() > 0
+    assert not (tmp_path / "checked" / "sales_detail").exists()
+    good = jobs.key_check_job(spark, sf001, table="partners", keys=("partner_id",), out_dir=str(tmp_path / "ok"))
+    assert good.count() == 0 and (tmp_path / "ok" / "partners").exists()
+
+
+def test_velocity_prediction_written_in_two_places(spark, sf001, tmp_path):
+    out = tmp_path / "pred"
+    table = jobs.velocity_prediction_job(spark, sf001, out_dir=str(out))
+    published = spark.read.schema(jobs.PREDICTION_SCHEMA).option("header", True).csv(
+        str(out / "published" / "bsr_prediction_2025-06-30"))
+    assert _same(published, table.select("vpn", "predicted_qty")) is None

@@ -275,3 +275,56 @@ def sales_upsert_merge(spark, data_dir, cutoff=DEFAULT_CUTOFF, split_time="2025-
     for _ in range(max(rounds, 1)):
         current = store.write("style_weekly_sales", ky.upsert(current, batch, keys), keys=keys)
     return current
+
+
+# ---------------------------------------------------------------- reports and checked writes
+
+MODEL_REPORT_SCHEMA = T.StructType([
+    T.StructField("vpn", T.StringType()), T.StructField("actual", T.DoubleType()),
+    T.StructField("predicted", T.DoubleType()), T.StructField("ape", T.DoubleType())])
+
+PREDICTION_SCHEMA = T.StructType([
+    T.StructField("vpn", T.StringType()), T.StructField("predicted_qty", T.DoubleType())])
+
+
+def velocity_report_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
+    """Velocity hold-out report written as CSV under train/<cutoff>/sales_vel and read back typed."""
+    return report_csv_roundtrip(spark, data_dir, cutoff, out_dir, "train")
+
+
+def croston_report_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
+    """Croston hold-out report written as CSV under train/<cutoff>/croston_models and read back typed."""
+    cutoff = as_date(cutoff)
+    root = out_dir or run_dir(spark, "reports")
+    plan = SeriesPlan.from_tables(spark, data_dir, cutoff)
+    write_report(plan.report(plan.croston()), root, "train", cutoff, "croston_models")
+    return read_report(spark, root, MODEL_REPORT_SCHEMA, "train", cutoff, "croston_models")
+
+
+def velocity_prediction_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
+    """Published velocity prediction, written as a table and as a header CSV named by the cutoff
+    in a second folder; returns the written table."""
+    cutoff = as_date(cutoff)
+    store = _store(spark, out_dir, "velocity-prediction")
+    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
+    table = store.write("prediction", plan.velocity_prediction(), keys=["vpn"])
+    write_csv_folder(table, f"{store.root}/published/bsr_prediction_{cutoff.isoformat()}")
+    return table
+
+
+def checked_write(spark, df: DataFrame, name: str, keys: list[str], out_dir=None) -> DataFrame:
+    """Key violations of ``df``; the table is written only when there are none.
+
+    Returns the violations (empty when the write went ahead).
+    """
+    bad = ky.key_violations(df, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    if bad.isEmpty():
+        _store(spark, out_dir, "checked").write(name, df)
+    else:
+        log.warning("write of %s refused: key %s has NULL or repeated values", name, keys)
+    return bad
+
+
+def key_check_job(spark, data_dir, table="sales_detail", keys=("dtl_id",), out_dir=None):
+    """Key violations of an input table; the table is copied to the store only when there are none."""
+    return checked_write(spark, Tables(spark, data_dir).get(table), table, list(keys), out_dir)
