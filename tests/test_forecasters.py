@@ -205,6 +205,23 @@ def test_ets_choice_picks_minimum_aicc_and_short_series_fallback(series_df):
     assert got["trend"]["predicted_qty"] > got["trend"]["sse"] * 0
 
 
+def test_ets_stored_state_reproduces_forecast(series_df):
+    """Forecasting from the chosen fit's level, trend and phi gives the fit's own forecast."""
+    rows = series_df.select("vpn", "ys", fc.ets_auto(F.col("ys")).alias("e")).select(
+        "vpn", "ys", "e.*", fc.ets_from_state(F.col("e.level"), F.col("e.trend"), F.col("e.phi"), 12).alias("again"))
+    for r in rows.collect():
+        if r["model"] is None:
+            continue
+        assert _close(r["again"], r["predicted_qty"]), r["vpn"]
+        ys = list(r["ys"])
+        if r["model"] == "ses":
+            assert r["trend"] == 0.0 and _close(r["level"], py_ses(ys, r["alpha"])[0]), r["vpn"]
+        else:
+            phi = r["phi"]
+            expected, _ = py_trend(ys, r["alpha"], r["beta"], phi)
+            assert _close(r["again"], expected), r["vpn"]
+
+
 def test_aggregation_level_rounds_half_to_even(series_df):
     got = _collect(series_df, fc.aggregation_level(F.col("ys")))
     assert got["example"] == 2          # 4 weeks / 2 demand weeks

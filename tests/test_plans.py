@@ -78,6 +78,27 @@ def test_model_table_forecast_equals_direct_forecast(spark, sf001, tmp_path):
     assert _same(from_table, models.croston_forecast(spark, sf001)) is None
 
 
+def test_ets_model_table_forecast_equals_direct_forecast(spark, sf001, plan, tmp_path):
+    table = jobs.ets_model_table(spark, sf001, out_dir=str(tmp_path / "ets-models"))
+    assert table.columns == ["vpn", "model", "alpha", "beta", "phi", "level", "trend", "aicc", "n", "trained_to"]
+    from_table = jobs.ets_forecast_from_model_table(table, 12)
+    direct = plan.ets_choice().select("vpn", "predicted_qty")
+    assert _same(from_table, direct) is None
+    chosen = plan.ets_choice().select("vpn", "model", "alpha", "beta", "phi")
+    assert _same(table.select(*chosen.columns), chosen) is None
+
+
+def test_ets_report_scores_chosen_forecast_against_holdout(spark, sf001, plan, tmp_path):
+    report = jobs.ets_report_job(spark, sf001, out_dir=str(tmp_path / "ets-report"))
+    assert report.columns == ["vpn", "actual", "predicted", "ape"]
+    expected = (plan.ets_choice().select("vpn", F.col("predicted_qty").alias("predicted"))
+                .join(plan.ground_truth.select("vpn", F.col("gt").alias("actual")), "vpn", "left")
+                .select("vpn", F.coalesce("actual", F.lit(0.0)).alias("actual"), "predicted"))
+    expected = expected.select(
+        "*", F.when(F.col("actual") != 0, F.abs(F.col("predicted") / F.col("actual") - 1) * 100).alias("ape"))
+    assert _same(report, expected) is None
+
+
 def test_upsert_merge_equals_full_rebuild_and_is_idempotent(spark, sf001, tmp_path):
     once = jobs.sales_upsert_merge(spark, sf001, out_dir=str(tmp_path / "u1"))
     twice = jobs.sales_upsert_merge(spark, sf001, out_dir=str(tmp_path / "u2"), rounds=2)

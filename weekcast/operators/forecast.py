@@ -193,8 +193,10 @@ def _ets_grid() -> Column:
 def ets_auto(ys: Column, h: int = 12) -> Column:
     """Automatic choice among SES, Holt and damped trend over a fixed grid by AICc.
 
-    Returns struct(model, alpha, beta, phi, sse, aicc, predicted_qty). Series
-    shorter than six weeks use SES with alpha 0.1. The grid is a literal array,
+    Returns struct(model, alpha, beta, phi, sse, aicc, predicted_qty, level,
+    trend), where level and trend are the chosen fit's final state (trend 0 for
+    SES), enough to forecast again without refitting (``ets_from_state``).
+    Series shorter than six weeks use SES with alpha 0.1. The grid is a literal array,
     fitted with ``transform`` inside the row (no join with the grid); the
     best candidate is kept by a fold over the scored candidates.
     """
@@ -211,21 +213,32 @@ def ets_auto(ys: Column, h: int = 12) -> Column:
         return F.struct(g["model"].alias("model"), g["alpha"].alias("alpha"), g["beta"].alias("beta"),
                         g["phi"].alias("phi"), st["sse"].alias("sse"),
                         F.when(st.isNull(), INF()).otherwise(_aicc(n, st["sse"], g["k"])).alias("aicc"),
-                        (F.lit(float(h)) * st["l"] + st["b"] * _damped_steps_col(phi, h)).alias("predicted_qty"))
+                        (F.lit(float(h)) * st["l"] + st["b"] * _damped_steps_col(phi, h)).alias("predicted_qty"),
+                        st["l"].alias("level"), st["b"].alias("trend"))
 
     scored = F.transform(F.transform(_ets_grid(), fit), score)
     empty = F.struct(F.lit(None).cast("string").alias("model"), DNULL().alias("alpha"), DNULL().alias("beta"),
                      DNULL().alias("phi"), DNULL().alias("sse"), DNULL().alias("aicc"),
-                     DNULL().alias("predicted_qty"))
+                     DNULL().alias("predicted_qty"), DNULL().alias("level"), DNULL().alias("trend"))
     best = F.aggregate(scored, empty,
                        lambda b, c: F.when(b["model"].isNull() | (c["aicc"] < b["aicc"]), c).otherwise(b))
     fallback = _let(ses_state(ys, 0.1), lambda s: F.struct(
         F.lit("ses").alias("model"), F.lit(0.1).alias("alpha"), DNULL().alias("beta"), DNULL().alias("phi"),
         s["sse"].alias("sse"), _aicc(n, s["sse"], ETS_K["ses"]).alias("aicc"),
-        (F.lit(float(h)) * s["l"]).alias("predicted_qty")))
+        (F.lit(float(h)) * s["l"]).alias("predicted_qty"), s["l"].alias("level"), D0().alias("trend")))
     return F.when(n < ETS_MIN_WEEKS, fallback).otherwise(best)
 
 
+def ets_from_state(level: Column, trend: Column, phi: Column, h: int) -> Column:
+    """h-week total from a stored smoothing state: h·level + trend·steps(phi, h).
+
+    phi is NULL for SES (its trend is 0) and 1 for Holt's linear trend. NULL
+    without a level (an empty series), as the direct forecast.
+    """
+    steps = _damped_steps_col(F.coalesce(phi, F.lit(1.0)), h)
+    return F.lit(float(h)) * level + F.coalesce(trend, D0()) * steps
+
+
 # ---------------------------------------------------------------- ADIDA / IMAPA
 
 def _bucket_sums(ys: Column, level: Column) -> Column:

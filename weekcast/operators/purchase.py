@@ -77,7 +77,9 @@ def style_po(order_line: DataFrame, item_master: DataFrame, basic: DataFrame, as
     the parent and again for each child).
     """
     keys = item_match_keys(item_master, per_row=per_item_row)
-    lines = received_lines(order_line, as_of)
+    # Sum per item first: the join then sees one row per item, however many
+    # lines a busy item has, and the per-task partial sums run before any shuffle.
+    lines = received_lines(order_line, as_of).groupBy("item").agg(F.sum("qty_received").alias("qty_received"))
     return (lines.join(keys, lines["item"] == keys["match_item"])
             .join(basic.select("style"), "style", "left_semi")
             .groupBy("style").agg(F.sum("qty_received").alias("po_qty")))

@@ -242,6 +242,29 @@ def forecast_from_model_table(models: DataFrame, horizon: int) -> DataFrame:
     return models.select("vpn", fc.croston_from_state(F.col("q"), F.col("p"), horizon).alias("predicted_qty"))
 
 
+def ets_model_table(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, horizon=12):
+    """Fit automatic smoothing per valid vpn, save the chosen models as one table, reload and forecast.
+
+    Each row keeps the chosen family and parameters with the fit's final level
+    and trend, so the forecast is computed from the reloaded table alone (no
+    refit) and written next to it; the reloaded model table is returned.
+    """
+    store = _store(spark, out_dir, "models")
+    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
+    table = (plan.train_arrays.select("vpn", "n", fc.ets_auto(F.col("ys"), plan.h).alias("e"))
+             .select("vpn", "e.model", "e.alpha", "e.beta", "e.phi", "e.level", "e.trend", "e.aicc",
+                     F.col("n").cast("long").alias("n"), F.lit(plan.split.train_end).alias("trained_to")))
+    stored = store.write("ets_models", table, keys=["vpn"])
+    store.write("ets_predictions", ets_forecast_from_model_table(stored, horizon), keys=["vpn"])
+    return stored
+
+
+def ets_forecast_from_model_table(models: DataFrame, horizon: int) -> DataFrame:
+    """h-week smoothing forecast from stored level, trend and damping, without refitting."""
+    return models.select("vpn", fc.ets_from_state(F.col("level"), F.col("trend"), F.col("phi"),
+                                                  horizon).alias("predicted_qty"))
+
+
 def report_csv_roundtrip(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, mode="train"):
     """Write the velocity report as header CSV under mode/cutoff/model and read it back typed."""
     cutoff = as_date(cutoff)
@@ -301,6 +324,15 @@ def croston_report_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
     return read_report(spark, root, MODEL_REPORT_SCHEMA, "train", cutoff, "croston_models")
 
 
+def ets_report_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
+    """Automatic smoothing hold-out report written as CSV under train/<cutoff>/ets_models and read back typed."""
+    cutoff = as_date(cutoff)
+    root = out_dir or run_dir(spark, "reports")
+    plan = SeriesPlan.from_tables(spark, data_dir, cutoff)
+    write_report(plan.report(plan.ets_choice().select("vpn", "predicted_qty")), root, "train", cutoff, "ets_models")
+    return read_report(spark, root, MODEL_REPORT_SCHEMA, "train", cutoff, "ets_models")
+
+
 def velocity_prediction_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
     """Published velocity prediction, written as a table and as a header CSV named by the cutoff
     in a second folder; returns the written table."""
