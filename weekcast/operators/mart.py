@@ -22,9 +22,12 @@ from weekcast.params import (BASIC_ATTRIBUTE, CORE_STORES, HISTORY_DAYS, HOME_RE
 # ---------------------------------------------------------------- lookups
 
 def codes(merch_codes: DataFrame, code_type: str) -> DataFrame:
-    """Rows of one code type, exact repeats removed."""
-    return (merch_codes.where(F.col("code_type") == code_type)
-            .drop("code_type").distinct())
+    """Rows of one code type.
+
+    Repeats are left to the caller, which groups, semi-joins or de-duplicates
+    after picking its columns, so the scan reads only those columns.
+    """
+    return merch_codes.where(F.col("code_type") == code_type).drop("code_type")
 
 
 def brand_names(merch_codes: DataFrame) -> DataFrame:
