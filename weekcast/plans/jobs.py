@@ -24,6 +24,7 @@ from weekcast.operators import forecast as fc
 from weekcast.operators import keys as ky
 from weekcast.operators import mart as m
 from weekcast.operators import publish as pb
+from weekcast.operators.arima import auto_ar_forecast
 from weekcast.functions.dates import monday
 from weekcast.functions.metrics import ape
 from weekcast.params import DEFAULT_CUTOFF, as_date
@@ -209,13 +210,24 @@ def intermittent_experiment(spark, data_dir, cutoff=DEFAULT_CUTOFF):
     return joined.select("vpn", "gt", *models, *[ape(c, "gt").alias(f"{c}_ape") for c in models])
 
 
-def arima_experiment(spark, data_dir, cutoff=DEFAULT_CUTOFF):
-    """AR(1) for vpns with more than 24 training weeks, compared with velocity on the hold-out."""
-    plan = SeriesPlan.from_tables(spark, data_dir, cutoff)
-    ar = plan.ar1().select("vpn", F.col("predicted_qty").alias("ar1_pred"))
-    joined = (ar.join(plan.velocity_report.select("vpn", "gt", "sales_vel_pred", "vel_mape"), "vpn", "left"))
-    return joined.select("vpn", "gt", "ar1_pred", ape("ar1_pred", "gt").alias("ar1_ape"),
-                         "sales_vel_pred", "vel_mape")
+def arima_experiment(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, min_weeks=24):
+    """Non-seasonal AR order search for vpns with more than ``min_weeks`` training weeks, against velocity.
+
+    Each long enough training series gets its differencing and AR order chosen
+    (``operators.arima``); the fitted models are saved as one table keyed by
+    vpn (order, coefficients, AICc, 12-week total). The report has a row per
+    mart vpn: hold-out actual, velocity forecast and error, and the AR forecast
+    and error where a model was fitted.
+    """
+    store = _store(spark, out_dir, "arima")
+    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
+    long_series = plan.arrays(plan.split.train_end, valid_only=False).where(F.col("n") > min_weeks)
+    fitted = store.write("arima_models", auto_ar_forecast(long_series, plan.h), keys=["vpn"])
+    report = (plan.velocity_report
+              .join(fitted.select("vpn", F.col("predicted_qty").alias("model_pred"), "p", "d"), "vpn", "left")
+              .select("vpn", "gt", "sales_vel_pred", "vel_mape", "model_pred",
+                      ape("model_pred", "gt").alias("model_mape"), "p", "d"))
+    return store.write("arima_report", report, keys=["vpn"])
 
 
 # ---------------------------------------------------------------- model table, reports, upsert
