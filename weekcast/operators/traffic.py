@@ -5,17 +5,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from weekcast.functions.calendar import month_one_hot
+from weekcast.functions.calendar import month_one_hot, sales_period
 from weekcast.functions.dates import lit_date, monday, parse_ymd, ymd_text
 
 
-def weekly_traffic(store_traffic: DataFrame) -> DataFrame:
-    """Door count per Monday week over all counters and stores, repeated readings included."""
+def traffic_by_week(store_traffic: DataFrame) -> DataFrame:
+    """Door count per Monday week over all counters and stores, repeated readings included (unordered)."""
     return (store_traffic.groupBy(monday("traffic_date").alias("week_start_date"))
-            .agg(F.sum("no_of_traffic").alias("no_of_traffic"))
-            .orderBy("week_start_date"))
+            .agg(F.sum("no_of_traffic").alias("no_of_traffic")))
+
+
+def weekly_traffic(store_traffic: DataFrame) -> DataFrame:
+    """Door count per Monday week, ordered by week (a report; joins use ``traffic_by_week``)."""
+    return traffic_by_week(store_traffic).orderBy("week_start_date")
 
 
 def daily_traffic(store_traffic: DataFrame) -> DataFrame:
@@ -47,12 +52,46 @@ def weekly_prices(product_feed: DataFrame, vpn_map: DataFrame, region: str,
     """Mean non-null feed price per vpn and Monday week for one region and date range.
 
     All series are priced in one grouped query instead of one query per style.
+    Daily feed rows are first reduced to a price sum and count per (style,
+    week), combined per task before any shuffle, so the join to the vpn map
+    sees one row per style-week however many snapshots a style has; the mean
+    per vpn-week is then the summed prices over the summed counts.
     """
     day = parse_ymd("load_date")
     feed = (product_feed
             .where((F.col("region") == region) & F.col("load_date").between(ymd_text(start), ymd_text(end))
                    & day.between(lit_date(start), lit_date(end)))
-            .select(F.col("lc_style_code").alias("item"), monday(day).alias("week"), "price"))
+            .groupBy(F.col("lc_style_code").alias("item"), monday(day).alias("week"))
+            .agg(F.sum("price").alias("_s"), F.count("price").alias("_c")))
     return (feed.join(vpn_map, "item")
-            .groupBy("vpn", "week").agg(F.avg("price").alias("price"))
-            .where(F.col("price").isNotNull()))
+            .groupBy("vpn", "week").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
+            .where(F.col("_c") > 0)
+            .select("vpn", "week", (F.col("_s") / F.col("_c")).alias("price")))
+
+
+def series_regressors(spine: DataFrame, prices: DataFrame, traffic: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Each (vpn, week, qty) row of a dense weekly series with that week's outside regressors.
+
+    * price: the vpn's mean feed price of the week; a week without one carries
+      the latest earlier price of the vpn (NULL before its first price);
+    * traffic: door count of the week over all stores (NULL without readings),
+      from ``traffic_by_week``;
+    * holiday: 1 when a public holiday falls in the week;
+    * sales_period and month_1..month_12 from the week's date.
+
+    Weekly traffic has one row per calendar week and the holiday weeks one per
+    listed holiday, so both are broadcast: their size is bounded by the
+    calendar, not by the sales. Prices join on (vpn, week); the carry-forward
+    window runs per vpn over that vpn's weeks only.
+    """
+    weekly_traffic_ = traffic.select(F.col("week_start_date").alias("week"),
+                                     F.col("no_of_traffic").cast("double").alias("traffic"))
+    hol = holidays.select(monday("holiday").alias("week")).distinct().withColumn("holiday", F.lit(1))
+    carried = Window.partitionBy("vpn").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (spine.join(prices.select("vpn", "week", F.col("price").alias("_p")), ["vpn", "week"], "left")
+            .join(F.broadcast(weekly_traffic_), "week", "left")
+            .join(F.broadcast(hol), "week", "left")
+            .select("vpn", "week", "qty", F.last("_p", ignorenulls=True).over(carried).alias("price"),
+                    "traffic", F.coalesce("holiday", F.lit(0)).alias("holiday"),
+                    sales_period("week").alias("sales_period")))
+    return month_one_hot(rows, "week")
