@@ -19,17 +19,18 @@ def latest_po(order_line: DataFrame, order_head: DataFrame, partners: DataFrame,
     map. Per vpn the line with the highest order number wins, ties broken by
     lowest item, location, unit cost and unit retail. The pick is a grouped
     ``min_by`` over a sort key, so it is combined per task before the shuffle
-    instead of sorting every line of a vpn.
+    instead of sorting every line of a vpn. Being a minimum, it is taken per
+    item first and then per vpn over those rows: the join to the vpn map sees
+    one row per item, however many lines a busy item has.
     """
     warehouses = (partners.where((F.col("partner_type") == "WH") & (F.col("vat_region") == vat_region))
                   .select(F.col("partner_id").alias("location")).distinct())
     suppliers = (partners.where(F.col("partner_type") == "SUPPLIER")
                  .select(F.col("partner_id").alias("supplier"), F.col("partner_name").alias("supplier_name")))
-    rows = (order_line
-            .join(order_head.select("order_no", "supplier", "currency_code", "exchange_rate"), "order_no")
-            .join(warehouses, "location", "left_semi")
-            .join(suppliers, "supplier")
-            .join(vpn_map, "item"))
+    lines = (order_line
+             .join(order_head.select("order_no", "supplier", "currency_code", "exchange_rate"), "order_no")
+             .join(warehouses, "location", "left_semi")
+             .join(suppliers, "supplier"))
     sort_key = F.struct((-F.col("order_no")).alias("k1"), F.col("item").alias("k2"),
                         F.col("location").alias("k3"), F.col("unit_cost").alias("k4"),
                         F.col("unit_retail").alias("k5"))
@@ -39,7 +40,11 @@ def latest_po(order_line: DataFrame, order_head: DataFrame, partners: DataFrame,
         F.col("unit_cost").alias("cost"),
         safe_ratio("unit_cost", "exchange_rate").alias("cost_hkd"),
         F.col("unit_retail").alias("retail_hkd"))
-    return (rows.groupBy("vpn").agg(F.min_by(picked, sort_key).alias("p"))
+    per_item = (lines.groupBy("item")
+                .agg(F.min_by(F.struct(sort_key.alias("k"), picked.alias("v")), sort_key).alias("best"))
+                .select("item", "best.k", "best.v"))
+    return (per_item.join(vpn_map, "item")
+            .groupBy("vpn").agg(F.min_by(F.col("v"), F.col("k")).alias("p"))
             .select("vpn", "p.supplier", "p.currency", "p.cost", "p.cost_hkd", "p.retail_hkd"))
 
 

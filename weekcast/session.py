@@ -24,17 +24,35 @@ RECOMMENDED_CONF = {
 }
 
 
+# Shuffle partitions planned on a cluster when neither the caller nor the
+# cluster sets a count. Adaptive execution coalesces small partitions after
+# each shuffle, but never splits one further (skewed joins aside), so the
+# planned count must suit the largest stage: sales lines of a full history.
+CLUSTER_SHUFFLE_PARTITIONS = 4000
+SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
+
+
 def build_session(master: str = "local[*]", app_name: str = "weekcast",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's recommended settings.
+
+    ``shuffle_partitions`` defaults to 8 in local mode. On a cluster the
+    cluster's own setting is kept; when it has none (Spark's default of 200),
+    ``CLUSTER_SHUFFLE_PARTITIONS`` is used.
+    """
+    local = master.startswith("local")
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None or local:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if not local and shuffle_partitions is None and \
+            spark.conf.get("spark.sql.shuffle.partitions") == SPARK_DEFAULT_SHUFFLE_PARTITIONS:
+        spark.conf.set("spark.sql.shuffle.partitions", str(CLUSTER_SHUFFLE_PARTITIONS))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
