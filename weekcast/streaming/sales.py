@@ -11,12 +11,21 @@ Each micro-batch emits the keys it updated (``update`` output mode) and the
 sink appends them to ``<sink>/updates/batch_id=<id>``. The current table is,
 per key, the row of the highest batch id. A replayed micro-batch after a
 restart writes the same totals again, so reading stays exactly-once.
+
+``compact_weekly_sales`` folds the updates into a snapshot folder
+``<sink>/snapshot-<id>`` covering batches up to ``id``, then records ``id`` in
+``<sink>/snapshot_marks`` once the snapshot is complete. Readers take the
+newest marked snapshot plus only the update partitions after it (partition
+pruning on ``batch_id``), so reading costs the number of keys, not the age of
+the stream. Update partitions a snapshot covers are no longer read; expiring
+them is left to the sink's retention policy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,9 +67,47 @@ def start_weekly_sales_stream(spark: SparkSession, source: str, sink: str, check
     return writer.start()
 
 
-def current_weekly_sales(spark: SparkSession, sink: str) -> DataFrame:
-    """The sales table as of the last completed micro-batch: per key, the latest totals."""
-    updates = spark.read.parquet(f"{sink}/updates")
+def _snapshot_upto(spark: SparkSession, sink: str) -> int | None:
+    """Last batch id covered by a completed snapshot, or None."""
+    try:
+        marks = spark.read.parquet(f"{sink}/snapshot_marks")
+    except AnalysisException:
+        return None
+    return marks.agg(F.max("upto")).first()[0]
+
+
+def _latest_per_key(rows: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("qty", "amt", "n_lines"), "batch_id")
-    return (updates.groupBy(*KEYS).agg(latest.alias("t"))
+    return (rows.groupBy(*KEYS).agg(latest.alias("t"))
             .select(*KEYS, "t.qty", "t.amt", "t.n_lines"))
+
+
+def _rows_after_snapshot(spark: SparkSession, sink: str, upto: int | None) -> DataFrame:
+    updates = spark.read.parquet(f"{sink}/updates")
+    if upto is None:
+        return updates
+    base = spark.read.parquet(f"{sink}/snapshot-{upto:020d}").withColumn("batch_id", F.lit(upto).cast("long"))
+    return updates.where(F.col("batch_id") > upto).unionByName(base)
+
+
+def current_weekly_sales(spark: SparkSession, sink: str) -> DataFrame:
+    """The sales table as of the last completed micro-batch: per key, the latest totals."""
+    return _latest_per_key(_rows_after_snapshot(spark, sink, _snapshot_upto(spark, sink)))
+
+
+def compact_weekly_sales(spark: SparkSession, sink: str) -> int | None:
+    """Fold every update so far into a new snapshot; returns the last batch id it covers.
+
+    Safe beside a running stream: only batches up to the greatest id present
+    when compaction starts are folded in, and the snapshot counts only once its
+    mark is written, after the snapshot itself.
+    """
+    upto = _snapshot_upto(spark, sink)
+    rows = _rows_after_snapshot(spark, sink, upto)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is None or last == upto:
+        return upto
+    folded = _latest_per_key(rows.where(F.col("batch_id") <= last))
+    folded.write.mode("errorifexists").parquet(f"{sink}/snapshot-{last:020d}")
+    spark.createDataFrame([(last,)], "upto long").write.mode("append").parquet(f"{sink}/snapshot_marks")
+    return last
