@@ -1,8 +1,10 @@
 """Versioned Parquet tables and report CSV folders under one output root.
 
-``TableStore`` writes each table as a new version folder (never over an
-existing one), after the key check when keys are declared, and reads back the
-written version, which also cuts the lineage of the plan that produced it.
+``TableStore`` writes each table as a new folder (never over an existing
+one) and reads the written rows back, which also cuts the lineage of the plan
+that produced them. With declared keys the check reads only the key columns
+back from the written files, so the rows are computed once and never cached;
+the write becomes the table's next version only when the keys are clean.
 ``write_report`` lays out header CSV reports by mode, cutoff and model, and
 replaces only that report's folder.
 """
@@ -11,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,33 +23,40 @@ MODES = ("train", "predict")
 
 
 class TableStore:
-    """Tables written by one run under ``root``: ``root/<name>/v<version>``."""
+    """Tables written by one run under ``root``.
+
+    Every write attempt goes to ``root/<name>/attempt-<n>``; an attempt whose
+    declared keys hold NULLs or repeats raises and is never registered, so no
+    version ever reads it. ``versions[name]`` is the number of registered
+    versions of ``name``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.versions: dict[str, int] = {}
+        self._attempts: dict[str, int] = {}
+        self._paths: dict[tuple[str, int], str] = {}
 
     def path(self, name: str, version: int | None = None) -> str:
         v = self.versions[name] if version is None else version
-        return f"{self.root}/{name}/v{v:04d}"
+        return self._paths[(name, v)]
 
     def write(self, name: str, df: DataFrame, keys: list[str] | None = None,
               partition_by: list[str] | None = None) -> DataFrame:
         """Write a new version of ``name``; refuse it when declared keys are NULL or repeated."""
-        staged = df.persist(StorageLevel.MEMORY_AND_DISK) if keys else df
-        try:
-            if keys:
-                require_valid_keys(staged, keys, name)
-            version = self.versions.get(name, 0) + 1
-            writer = staged.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name, version))
-            self.versions[name] = version
-        finally:
-            if keys:
-                staged.unpersist()
+        attempt = self._attempts.get(name, 0) + 1
+        self._attempts[name] = attempt
+        folder = f"{self.root}/{name}/attempt-{attempt:04d}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        if keys:
+            require_valid_keys(self.spark.read.parquet(folder), keys, name)
+        version = self.versions.get(name, 0) + 1
+        self._paths[(name, version)] = folder
+        self.versions[name] = version
         return self.read(name)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
