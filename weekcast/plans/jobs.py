@@ -61,18 +61,22 @@ def brand_review_list(mart_sales: DataFrame, info_detail: DataFrame, cutoff: dt.
 
 def build_mart(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, store: TableStore | None = None,
                as_of=None) -> dict[str, DataFrame]:
-    """Build and write the four mart tables (and the review list in June/December)."""
+    """Build and write the four mart tables (and the review list in June/December).
+
+    The style-week sales of basic in-stock styles (the one stage that reads
+    the raw till lines) are written first; the vpn sales and the vpn-style map
+    are both read from that table, so neither recomputes the scan and a lost
+    executor only repeats work after it.
+    """
     cutoff = as_date(cutoff)
     store = store or _store(spark, None, "mart")
     plan = MartPlan(spark, data_dir, cutoff, as_of)
-    basic_sales = plan.basic_style_weekly_sales.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = {"sales": store.write("sales", m.vpn_weekly_sales(basic_sales, plan.item_vpn_map),
-                                    keys=["vpn", "order_week"])}
-        out["vpn_style_map"] = store.write("vpn_style_map", m.vpn_style_map(basic_sales, plan.item_vpn_map),
-                                           keys=["vpn", "style"])
-    finally:
-        basic_sales.unpersist()
+    basic_sales = store.write("basic_style_sales", plan.basic_style_weekly_sales, keys=["style", "order_week"])
+    out = {"basic_style_sales": basic_sales,
+           "sales": store.write("sales", m.vpn_weekly_sales(basic_sales, plan.item_vpn_map),
+                                keys=["vpn", "order_week"])}
+    out["vpn_style_map"] = store.write("vpn_style_map", m.vpn_style_map(basic_sales, plan.item_vpn_map),
+                                       keys=["vpn", "style"])
     out["vpn_info"] = store.write("vpn_info", plan.vpn_info_detail)
     coverage = cov.week_coverage(cov.avg_weekly_sales(out["sales"], plan.as_of), plan.vpn_po, plan.vpn_stock,
                                  out["vpn_info"], plan.latest_po)
