@@ -179,3 +179,13 @@ def test_holiday_weeks(spark):
     weeks = spark.createDataFrame([(D(2024, 12, 23),), (D(2024, 12, 30),), (D(2025, 1, 6),)], "week_start_date date")
     got = {r["week_start_date"]: r["holiday"] for r in tr.holiday_weeks(weeks, holiday_table(spark)).collect()}
     assert got == {D(2024, 12, 23): 1, D(2024, 12, 30): 1, D(2025, 1, 6): 0}
+
+
+def test_add_weekly_totals_adds_and_keeps_null_amounts(spark):
+    from weekcast.operators.mart import add_weekly_totals
+    w = dt.date(2025, 6, 2)
+    schema = "style string, order_week date, qty double, amt double, n_lines long"
+    old = spark.createDataFrame([("A", w, 2.0, 20.0, 2), ("B", w, 1.0, None, 1), ("C", w, 5.0, 50.0, 3)], schema)
+    delta = spark.createDataFrame([("A", w, 1.0, None, 1), ("B", w, 3.0, None, 2), ("D", w, 4.0, 8.0, 1)], schema)
+    got = {r["style"]: (r["qty"], r["amt"], r["n_lines"]) for r in add_weekly_totals(old, delta).collect()}
+    assert got == {"A": (3.0, 20.0, 3), "B": (4.0, None, 3), "D": (4.0, 8.0, 1)}

@@ -154,6 +154,24 @@ def style_weekly_sales(sales_detail: DataFrame, cutoff: dt.date, with_lines: boo
             .agg(*aggs))
 
 
+def add_weekly_totals(old: DataFrame, delta: DataFrame, keys=("style", "order_week")) -> DataFrame:
+    """Per key of ``delta``: the old table's totals plus the delta's (qty, amt, n_lines).
+
+    Sums are additive over disjoint sets of lines, so the totals of a key over
+    all its lines are its old totals plus those of the new lines; a side without
+    the key or with a NULL amount adds nothing (NULL only when both are NULL).
+    """
+    keys = list(keys)
+    measures = ["qty", "amt", "n_lines"]
+    prior = old.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in measures])
+
+    def plus(c):
+        a, b = F.col(c), F.col(f"_old_{c}")
+        return F.when(b.isNull(), a).when(a.isNull(), b).otherwise(a + b).alias(c)
+
+    return delta.join(prior, keys, "left").select(*keys, *[plus(c) for c in measures])
+
+
 def basic_style_weekly_sales(style_sales: DataFrame, basic: DataFrame, in_stock: DataFrame) -> DataFrame:
     """Style-week rows whose style is basic and in stock now, each row once."""
     return (style_sales

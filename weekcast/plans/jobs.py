@@ -25,7 +25,6 @@ from weekcast.operators import keys as ky
 from weekcast.operators import mart as m
 from weekcast.operators import publish as pb
 from weekcast.operators.arima import auto_ar_forecast
-from weekcast.functions.dates import monday
 from weekcast.functions.metrics import ape
 from weekcast.params import DEFAULT_CUTOFF, as_date
 from weekcast.plans.mart import MartPlan
@@ -296,8 +295,10 @@ def sales_upsert_merge(spark, data_dir, cutoff=DEFAULT_CUTOFF, split_time="2025-
 
     The old table holds totals of lines ingested before the split; the batch
     holds, for each (style, week) touched by a later line, the totals over all
-    of its lines. The merged version equals a full rebuild; repeating the
-    upsert (``rounds`` > 1) leaves it unchanged.
+    of its lines: the old totals plus those of the later lines, so only the
+    later lines are read again, never the whole history. The merged version
+    equals a full rebuild; repeating the upsert (``rounds`` > 1) leaves it
+    unchanged.
     """
     cutoff = as_date(cutoff)
     store = _store(spark, out_dir, "upsert")
@@ -307,9 +308,8 @@ def sales_upsert_merge(spark, data_dir, cutoff=DEFAULT_CUTOFF, split_time="2025-
     old = store.write("style_weekly_sales",
                       m.style_weekly_sales(sales.where(F.col("ingested_at") < split), cutoff, with_lines=True),
                       keys=keys)
-    touched = (m.counted_sales_lines(sales.where(F.col("ingested_at") >= split), cutoff)
-               .select("style", monday("order_day").alias("order_week")).distinct())
-    batch = m.style_weekly_sales(sales, cutoff, with_lines=True).join(touched, keys, "left_semi")
+    delta = m.style_weekly_sales(sales.where(F.col("ingested_at") >= split), cutoff, with_lines=True)
+    batch = m.add_weekly_totals(old, delta, keys)
     current = old
     for _ in range(max(rounds, 1)):
         current = store.write("style_weekly_sales", ky.upsert(current, batch, keys), keys=keys)
