@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import month_one_hot, sales_period
 from weekcast.functions.dates import lit_date, monday, parse_ymd, ymd_text
+from weekcast.operators.series import dense_length, series_profile
 
 
 def traffic_by_week(store_traffic: DataFrame) -> DataFrame:
@@ -69,8 +69,12 @@ def weekly_prices(product_feed: DataFrame, vpn_map: DataFrame, region: str,
             .select("vpn", "week", (F.col("_s") / F.col("_c")).alias("price")))
 
 
-def series_regressors(spine: DataFrame, prices: DataFrame, traffic: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Each (vpn, week, qty) row of a dense weekly series with that week's outside regressors.
+def series_regressors(weekly: DataFrame, end: dt.date, prices: DataFrame, traffic: DataFrame,
+                      holidays: DataFrame) -> DataFrame:
+    """Each (vpn, week, qty) row of the dense weekly series, cut at ``end``, with the week's regressors.
+
+    The series are those of ``spine_dynamic``: each vpn from its first to its
+    last sales week, missing weeks 0. Regressors:
 
     * price: the vpn's mean feed price of the week; a week without one carries
       the latest earlier price of the vpn (NULL before its first price);
@@ -79,19 +83,35 @@ def series_regressors(spine: DataFrame, prices: DataFrame, traffic: DataFrame, h
     * holiday: 1 when a public holiday falls in the week;
     * sales_period and month_1..month_12 from the week's date.
 
+    Prices are gathered per vpn into a week -> price map (one row per vpn,
+    at most one entry per priced week) and joined to the per-vpn series
+    profile on vpn: both sides are grouped by vpn, so the join moves neither
+    again, and the carried price is a lookup inside the row, not a window.
     Weekly traffic has one row per calendar week and the holiday weeks one per
     listed holiday, so both are broadcast: their size is bounded by the
-    calendar, not by the sales. Prices join on (vpn, week); the carry-forward
-    window runs per vpn over that vpn's weeks only.
+    calendar, not by the sales.
     """
+    profile = series_profile(weekly)
+    price_maps = prices.groupBy("vpn").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "price"))).alias("_prices"))
+    n = dense_length(end)
+
+    def week_row(i):
+        week = F.date_add(F.col("first_week"), i * 7)
+        priced = F.filter(F.map_keys(F.col("_prices")), lambda k: k <= week)
+        return F.struct(week.alias("week"),
+                        F.coalesce(F.element_at(F.col("weeks"), week), F.lit(0.0)).alias("qty"),
+                        F.element_at(F.col("_prices"), F.array_max(priced)).alias("price"))
+
+    dense = (profile.join(price_maps, "vpn", "left")
+             .where(n > 0)
+             .select("vpn", F.explode(F.transform(F.sequence(F.lit(0), n - 1), week_row)).alias("r"))
+             .select("vpn", "r.week", "r.qty", "r.price"))
     weekly_traffic_ = traffic.select(F.col("week_start_date").alias("week"),
                                      F.col("no_of_traffic").cast("double").alias("traffic"))
     hol = holidays.select(monday("holiday").alias("week")).distinct().withColumn("holiday", F.lit(1))
-    carried = Window.partitionBy("vpn").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (spine.join(prices.select("vpn", "week", F.col("price").alias("_p")), ["vpn", "week"], "left")
-            .join(F.broadcast(weekly_traffic_), "week", "left")
+    rows = (dense.join(F.broadcast(weekly_traffic_), "week", "left")
             .join(F.broadcast(hol), "week", "left")
-            .select("vpn", "week", "qty", F.last("_p", ignorenulls=True).over(carried).alias("price"),
-                    "traffic", F.coalesce("holiday", F.lit(0)).alias("holiday"),
+            .select("vpn", "week", "qty", "price", "traffic", F.coalesce("holiday", F.lit(0)).alias("holiday"),
                     sales_period("week").alias("sales_period")))
     return month_one_hot(rows, "week")
