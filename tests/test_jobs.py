@@ -84,7 +84,7 @@ def test_predict_job_routes_rounds_and_writes_twice(spark, sf001, plan, tmp_path
     table = jobs.predict_job(spark, sf001, out_dir=str(root))
     assert _same(table, plan.routed_prediction(plan.best_model())) is None
     copy = (spark.read.schema(PREDICTION_SCHEMA).option("header", True)
-            .csv(f"{root}/published/bsr_prediction_{DEFAULT_CUTOFF.isoformat()}"))
+            .csv(f"{root}/published/prediction_{DEFAULT_CUTOFF.isoformat()}"))
     assert _same(copy, table.select("vpn", "predicted_qty")) is None
     assert table.where((F.col("predicted_qty") < 0) | (F.col("predicted_qty") != F.round("predicted_qty"))).count() == 0
     chosen = {r["vpn"]: r["best_model"] for r in plan.best_model().collect()}

@@ -147,5 +147,5 @@ def test_velocity_prediction_written_in_two_places(spark, sf001, tmp_path):
     out = tmp_path / "pred"
     table = jobs.velocity_prediction_job(spark, sf001, out_dir=str(out))
     published = spark.read.schema(jobs.PREDICTION_SCHEMA).option("header", True).csv(
-        str(out / "published" / "bsr_prediction_2025-06-30"))
+        str(out / "published" / "prediction_2025-06-30"))
     assert _same(published, table.select("vpn", "predicted_qty")) is None

@@ -38,6 +38,9 @@ log = logging.getLogger(__name__)
 # Months whose cutoff triggers the half-yearly brand review list.
 REVIEW_MONTHS = (6, 12)
 
+# Folder name prefix of the published prediction CSV, followed by the cutoff date.
+PUBLISHED_PREFIX = "prediction_"
+
 VELOCITY_REPORT_SCHEMA = T.StructType([
     T.StructField("vpn", T.StringType()), T.StructField("gt", T.DoubleType()),
     T.StructField("sales_vel_pred", T.DoubleType()), T.StructField("vel_mape", T.DoubleType())])
@@ -176,7 +179,7 @@ def predict(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = N
     plan = SeriesPlan(sales, cutoff)
     routed = store.write("prediction", plan.routed_prediction(best.select("vpn", "best_model")), keys=["vpn"])
     write_csv_folder(routed.select("vpn", "predicted_qty"),
-                     f"{store.root}/published/bsr_prediction_{cutoff.isoformat()}")
+                     f"{store.root}/published/{PUBLISHED_PREFIX}{cutoff.isoformat()}")
     return routed
 
 
@@ -356,7 +359,7 @@ def velocity_prediction_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None
     store = _store(spark, out_dir, "velocity-prediction")
     plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
     table = store.write("prediction", plan.velocity_prediction(), keys=["vpn"])
-    write_csv_folder(table, f"{store.root}/published/bsr_prediction_{cutoff.isoformat()}")
+    write_csv_folder(table, f"{store.root}/published/{PUBLISHED_PREFIX}{cutoff.isoformat()}")
     return table
 
 
