@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +28,24 @@ from weekcast.sources.tables import SCHEMAS
 
 def _write_batch(sink: str, region: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.agg(F.max("load_date")).first()[0]
-        if latest is None:
-            return
-        attempt = uuid.uuid4().hex
-        tag = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
-        rows = (batch.where((F.col("load_date") == latest) & (F.col("region") == region)
-                            & (F.col("stock_level") >= 1))
-                .select("load_date", F.col("lc_style_code").alias("style"), "stock_level"))
-        rows.withColumns(tag).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{sink}/rows")
-        (batch.sparkSession.createDataFrame([(latest,)], "load_date string").withColumns(tag)
-         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{sink}/dates"))
+        # The batch is read twice (its latest date, then its rows): keep the
+        # three needed columns of it for the length of this write only.
+        kept = batch.select("load_date", "region", "lc_style_code", "stock_level").persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            latest = kept.agg(F.max("load_date")).first()[0]
+            if latest is None:
+                return
+            attempt = uuid.uuid4().hex
+            tag = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
+            rows = (kept.where((F.col("load_date") == latest) & (F.col("region") == region)
+                               & (F.col("stock_level") >= 1))
+                    .select("load_date", F.col("lc_style_code").alias("style"), "stock_level"))
+            rows.withColumns(tag).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{sink}/rows")
+            (batch.sparkSession.createDataFrame([(latest,)], "load_date string").withColumns(tag)
+             .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{sink}/dates"))
+        finally:
+            kept.unpersist()
     return write
 
 
