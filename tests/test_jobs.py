@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import diff_rows, spark_rows
 from weekcast.functions.calendar import HK_GENERAL_HOLIDAYS
 from weekcast.operators import forecast as fc
-from weekcast.params import DEFAULT_CUTOFF
+from weekcast.params import DEFAULT_CUTOFF, shift_months
 from weekcast.plans import jobs, mart, outside
 from weekcast.plans.jobs import MODEL_REPORT_SCHEMA, PREDICTION_SCHEMA
 from weekcast.plans.models import SeriesPlan
@@ -99,3 +100,21 @@ def test_croston_state_table_forecast_uses_no_refit(plan):
     from_states = states.select("vpn", fc.croston_from_state(F.col("st.q"), F.col("st.p"), 12).alias("predicted_qty"))
     assert _same(from_states, plan.croston()) is None
 
+
+
+def test_backtest_summary_equals_brute_force_over_cutoffs(spark, sf001, plan, tmp_path):
+    got = {(r["cutoff"], r["model"]): r for r in
+           jobs.backtest_summary(spark, sf001, origins=3, out_dir=str(tmp_path / "bt")).collect()}
+    cutoffs = [shift_months(DEFAULT_CUTOFF, -k) for k in range(3)]
+    assert {c for c, _ in got} == set(cutoffs) and len(got) == 9
+    for c in cutoffs:
+        rows = SeriesPlan(plan.weekly, c).best_model_report.collect()
+        for model, col in (("sales_vel", "vel_mape"), ("ets", "ets_mape"), ("croston", "croston_mape")):
+            apes = sorted(r[col] for r in rows if r[col] is not None)
+            g = got[(c, model)]
+            assert g["vpns"] == len(apes) and g["chosen"] == sum(r["best_model"] == model for r in rows)
+            if apes:
+                assert g["mean_ape"] == pytest.approx(sum(apes) / len(apes))
+                assert g["median_ape"] == pytest.approx(apes[math.ceil(len(apes) / 2) - 1])
+            else:
+                assert g["mean_ape"] is None and g["median_ape"] is None

@@ -73,3 +73,27 @@ def route_predictions(best: DataFrame, model_forecasts: DataFrame, vel: DataFram
             .select("vpn", F.lit("sales_vel").alias("model"), F.col("sales_vel_pred").alias("predicted_qty")))
     routed = chosen.select("vpn", "model", "predicted_qty").unionByName(rest)
     return routed.select("vpn", publish_round("predicted_qty").alias("predicted_qty"), "model")
+
+
+# Models of the best-model report and their error columns, in report order.
+REPORT_MODELS = (("sales_vel", "vel_mape"), ("ets", "ets_mape"), ("croston", "croston_mape"))
+
+
+def backtest_summary(reports: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per (cutoff, model) over best-model reports of several cutoffs: vpns scored, error summary, wins.
+
+    ``reports`` holds best-model report rows with a ``cutoff`` column. Each
+    row is split into one row per model; vpns = rows with a defined error,
+    mean_ape and median_ape over those (the median from a bounded sketch,
+    ``percentile_approx``, exact while a group has fewer values than
+    ``accuracy``), chosen = vpns whose chosen model it is. Every group is
+    combined per task before the shuffle, so group size does not matter.
+    """
+    per_model = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(c).alias("ape"))
+                                    for m, c in REPORT_MODELS]))
+    long = (reports.select("cutoff", "best_model", per_model.alias("s"))
+            .select("cutoff", "s.model", "s.ape", (F.col("s.model") == F.col("best_model")).alias("won")))
+    return (long.groupBy("cutoff", "model")
+            .agg(F.count("ape").alias("vpns"), F.avg("ape").alias("mean_ape"),
+                 F.percentile_approx("ape", 0.5, accuracy).alias("median_ape"),
+                 F.count_if("won").alias("chosen")))

@@ -10,6 +10,7 @@ a job plans from the stored table instead of from the raw tables.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 
 from pyspark import StorageLevel
@@ -26,7 +27,7 @@ from weekcast.operators import mart as m
 from weekcast.operators import publish as pb
 from weekcast.operators.arima import auto_ar_forecast
 from weekcast.functions.metrics import ape
-from weekcast.params import DEFAULT_CUTOFF, as_date
+from weekcast.params import DEFAULT_CUTOFF, as_date, shift_months
 from weekcast.plans.mart import MartPlan
 from weekcast.plans.models import SeriesPlan, prediction_consistency
 from weekcast.session import run_dir
@@ -204,6 +205,29 @@ def publish_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
 
 # ---------------------------------------------------------------- experiments
 
+def backtest_summary(spark, data_dir, cutoff=DEFAULT_CUTOFF, origins: int = 4, out_dir=None):
+    """Train-mode scoring repeated at rolling cutoffs, summarised per cutoff and model.
+
+    The cutoffs are the given one and 1 .. origins-1 calendar months before it
+    (same day of the month, clamped to the month's length). At each, the series are split, velocity, automatic
+    smoothing and Croston are scored on that cutoff's hold-out and the best is
+    chosen, exactly as the train job does; the per-vpn reports of all cutoffs
+    are written as one table keyed by (cutoff, vpn), and the summary (vpns
+    scored, mean and median error, times chosen) is written and returned. It
+    shows whether a model's lead holds across origins. All cutoffs read the
+    same written mart table; their per-vpn profiles are the same plan, so
+    Spark reuses one shuffle for them.
+    """
+    cutoff = as_date(cutoff)
+    store = _store(spark, out_dir, "backtest")
+    weekly = _mart_sales(spark, data_dir, cutoff, store)
+    reports = [SeriesPlan(weekly, shift_months(cutoff, -k)).best_model_report
+               .withColumn("cutoff", F.lit(shift_months(cutoff, -k))) for k in range(origins)]
+    per_vpn = functools.reduce(DataFrame.unionByName, reports)
+    table = store.write("backtest_reports", per_vpn, keys=["cutoff", "vpn"])
+    return store.write("backtest_summary", ev.backtest_summary(table), keys=["cutoff", "model"])
+
+
 def intermittent_experiment(spark, data_dir, cutoff=DEFAULT_CUTOFF):
     """ADIDA, Croston, IMAPA and TSB on every valid vpn, each scored against the hold-out actuals."""
     plan = SeriesPlan.from_tables(spark, data_dir, cutoff)
