@@ -118,3 +118,13 @@ def test_backtest_summary_equals_brute_force_over_cutoffs(spark, sf001, plan, tm
                 assert g["median_ape"] == pytest.approx(apes[math.ceil(len(apes) / 2) - 1])
             else:
                 assert g["mean_ape"] is None and g["median_ape"] is None
+
+
+def test_command_line_runs_a_job_into_the_given_folder(spark, sf001, tmp_path):
+    from weekcast.__main__ import parse_args, run
+    out = str(tmp_path / "cli")
+    table = run(spark, ["history_flag", "--data", sf001, "--cutoff", "2025-06-30", "--out", out])
+    assert table.inputFiles() and all(out in f for f in table.inputFiles())
+    assert _same(table, jobs.history_flag_job(spark, sf001, out_dir=str(tmp_path / "direct"))) is None
+    with pytest.raises(SystemExit):
+        parse_args(["no_such_job", "--data", sf001])
