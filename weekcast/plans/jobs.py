@@ -13,7 +13,6 @@ import datetime as dt
 import functools
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -390,11 +389,14 @@ def velocity_prediction_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None
 def checked_write(spark, df: DataFrame, name: str, keys: list[str], out_dir=None) -> DataFrame:
     """Key violations of ``df``; the table is written only when there are none.
 
-    Returns the violations (empty when the write went ahead).
+    The violations are themselves written (``<name>_key_violations``) and read
+    back, so the check runs once, nothing stays cached, and the result is
+    returned (empty when the write went ahead).
     """
-    bad = ky.key_violations(df, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    store = _store(spark, out_dir, "checked")
+    bad = store.write(f"{name}_key_violations", ky.key_violations(df, keys))
     if bad.isEmpty():
-        _store(spark, out_dir, "checked").write(name, df)
+        store.write(name, df)
     else:
         log.warning("write of %s refused: key %s has NULL or repeated values", name, keys)
     return bad
