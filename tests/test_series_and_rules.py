@@ -189,3 +189,33 @@ def test_add_weekly_totals_adds_and_keeps_null_amounts(spark):
     delta = spark.createDataFrame([("A", w, 1.0, None, 1), ("B", w, 3.0, None, 2), ("D", w, 4.0, 8.0, 1)], schema)
     got = {r["style"]: (r["qty"], r["amt"], r["n_lines"]) for r in add_weekly_totals(old, delta).collect()}
     assert got == {"A": (3.0, 20.0, 3), "B": (4.0, None, 3), "D": (4.0, 8.0, 1)}
+
+
+def test_cv2_over_demand_weeks_only(spark):
+    rows = series_rows("v", [2, 0, 4])         # dense weeks 2, 0, 4: n = 3, k = 2, sum 6, sum of squares 20
+    end = monday(10)
+    every = cl.adi_cv(weekly(spark, rows), end).first()
+    demand = cl.adi_cv(weekly(spark, rows), end, nonzero_only=True).first()
+    assert every["cv2"] == pytest.approx((3 * 20 - 36) / 36)
+    assert demand["cv2"] == pytest.approx((2 * 20 - 36) / 36)
+    assert every["adi"] == demand["adi"] == pytest.approx(1.5)
+
+
+def test_lead_time_can_be_left_unapplied(spark):
+    display = spark.createDataFrame([("v1", 4, 6.0)], "vpn string, total_display_qty int, lead_weeks double")
+    preds = spark.createDataFrame([("v1", 24.0)], "vpn string, predicted_qty double")
+    hist = spark.createDataFrame([], "vpn string, history string, train_end date")
+    on = pb.lead_time_adjust(preds, hist, display).first()["adjusted_predicted_qty"]
+    off = pb.lead_time_adjust(preds, hist, display, apply_lead_time=False).first()["adjusted_predicted_qty"]
+    assert (on, off) == (12.0, 24.0)
+
+
+def test_model_steps_shorten_model_forecasts_only(spark):
+    from weekcast.plans.models import SeriesPlan
+    rows = series_rows("a", [3, 0, 2, 5, 0, 0, 4, 1, 0, 2, 3, 0, 1, 4, 2, 0, 3, 1, 0, 2] * 2)
+    cutoff = monday(40) + dt.timedelta(days=90)
+    full = SeriesPlan(weekly(spark, rows), cutoff).best_model_report.first()
+    short = SeriesPlan(weekly(spark, rows), cutoff, model_steps=11).best_model_report.first()
+    assert short["sales_vel_pred"] == pytest.approx(full["sales_vel_pred"])
+    assert short["croston_predicted_qty"] == pytest.approx(full["croston_predicted_qty"] * 11 / 12)
+    assert short["ets_predicted_qty"] != pytest.approx(full["ets_predicted_qty"])

@@ -26,18 +26,21 @@ HISTORY_MEDIUM = "3months<=history<6months"
 HISTORY_SHORT = "history<3months"
 
 
-def adi_cv(weekly: DataFrame, end: dt.date) -> DataFrame:
+def adi_cv(weekly: DataFrame, end: dt.date, nonzero_only: bool = False) -> DataFrame:
     """n, k, ADI and CV² per vpn of its dense series cut to weeks <= end.
 
     adi = n / k, -1 when no week has demand. cv2 = (population std / mean)²
     over all n weeks, zeros included, computed as (n·Σy² − (Σy)²) / (Σy)² so
     that whole quantities give an exact numerator; NULL when n = 0 or mean <= 0.
+    With ``nonzero_only`` the CV² is taken over the k demand weeks only (the
+    textbook definition): zeros add nothing to the sums, so k replaces n.
     """
     s = series_stats(weekly, end)
     n, k, total, sumsq = (F.col(c) for c in ("n", "k", "total", "sumsq"))
+    weeks = k if nonzero_only else n
     adi = F.when(k > 0, n / k).otherwise(F.lit(-1.0))
-    cv2 = F.when((n > 0) & (total > 0),
-                 F.greatest(n * sumsq - total * total, F.lit(0.0)) / (total * total))
+    cv2 = F.when((weeks > 0) & (total > 0),
+                 F.greatest(weeks * sumsq - total * total, F.lit(0.0)) / (total * total))
     return s.select("vpn", n.cast("long").alias("n"), k.cast("long").alias("k"),
                     adi.cast("double").alias("adi"), cv2.cast("double").alias("cv2"))
 
@@ -58,9 +61,9 @@ def history_class(n):
             .otherwise(HISTORY_SHORT))
 
 
-def trend_classification(weekly: DataFrame, train_end: dt.date) -> DataFrame:
-    """vpn, trend_class, history, train_end for every vpn of ``weekly``."""
-    return (adi_cv(weekly, train_end)
+def trend_classification(weekly: DataFrame, train_end: dt.date, nonzero_only: bool = False) -> DataFrame:
+    """vpn, trend_class, history, train_end for every vpn of ``weekly`` (CV² as in ``adi_cv``)."""
+    return (adi_cv(weekly, train_end, nonzero_only)
             .select("vpn", trend_class("adi", "cv2").alias("trend_class"),
                     history_class("n").alias("history"),
                     F.lit(train_end).cast("date").alias("train_end")))

@@ -35,10 +35,15 @@ class SeriesPlan:
     results.
     """
 
-    def __init__(self, weekly: DataFrame, cutoff=DEFAULT_CUTOFF, train_end=None, horizon: int = HORIZON_WEEKS):
+    def __init__(self, weekly: DataFrame, cutoff=DEFAULT_CUTOFF, train_end=None, horizon: int = HORIZON_WEEKS,
+                 model_steps: int | None = None):
+        """``model_steps`` (default: the horizon) is the number of weekly steps the smoothing
+        and Croston forecasts sum; velocity always covers the horizon. Passing
+        horizon - 1 reproduces a forecast over ``range(1, horizon)``."""
         self.weekly = weekly.select("vpn", "order_week", F.col("qty").cast("double").alias("qty"))
         self.split = Split.from_cutoff(cutoff, train_end)
         self.h = horizon
+        self.model_h = horizon if model_steps is None else model_steps
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, **kw) -> "SeriesPlan":
@@ -144,7 +149,7 @@ class SeriesPlan:
 
     def croston(self, arrays=None) -> DataFrame:
         return self._forecast(arrays if arrays is not None else self.train_arrays,
-                              fc.croston_forecast(F.col("ys"), self.h))
+                              fc.croston_forecast(F.col("ys"), self.model_h))
 
     def tsb(self, arrays=None) -> DataFrame:
         return self._forecast(arrays if arrays is not None else self.train_arrays,
@@ -165,7 +170,7 @@ class SeriesPlan:
 
     def ets_choice(self, arrays=None) -> DataFrame:
         arr = arrays if arrays is not None else self.train_arrays
-        return (arr.select("vpn", fc.ets_auto(F.col("ys"), self.h).alias("e"))
+        return (arr.select("vpn", fc.ets_auto(F.col("ys"), self.model_h).alias("e"))
                 .select("vpn", F.col("e.predicted_qty").alias("predicted_qty"),
                         F.col("e.model").alias("model"), F.col("e.alpha").alias("alpha"),
                         F.col("e.beta").alias("beta"), F.col("e.phi").alias("phi"),
@@ -201,8 +206,8 @@ class SeriesPlan:
             self.velocity_col(self.split.train_end).alias("sales_vel_pred"),
             se.dense_upto(self.split.train_end).alias("ys"))
         fitted = fitted.select(
-            "*", F.when(F.col("valid"), fc.ets_auto(ys, self.h)["predicted_qty"]).alias("ets_predicted_qty"),
-            F.when(F.col("valid"), fc.croston_forecast(ys, self.h)).alias("croston_predicted_qty")).drop("ys")
+            "*", F.when(F.col("valid"), fc.ets_auto(ys, self.model_h)["predicted_qty"]).alias("ets_predicted_qty"),
+            F.when(F.col("valid"), fc.croston_forecast(ys, self.model_h)).alias("croston_predicted_qty")).drop("ys")
         scored = fitted.select(
             "*", ape("sales_vel_pred", "gt").alias("vel_mape"), ape("ets_predicted_qty", "gt").alias("ets_mape"),
             ape("croston_predicted_qty", "gt").alias("croston_mape"))
@@ -233,8 +238,8 @@ class SeriesPlan:
         ys = F.col("ys")
         use_ets = F.col("valid") & (F.col("best_model") == "ets")
         use_croston = F.col("valid") & (F.col("best_model") == "croston")
-        predicted = (F.when(use_ets, fc.ets_auto(ys, self.h)["predicted_qty"])
-                     .when(use_croston, fc.croston_forecast(ys, self.h))
+        predicted = (F.when(use_ets, fc.ets_auto(ys, self.model_h)["predicted_qty"])
+                     .when(use_croston, fc.croston_forecast(ys, self.model_h))
                      .otherwise(F.col("sales_vel_pred")))
         model = F.when(use_ets, "ets").when(use_croston, "croston").otherwise("sales_vel")
         return rows.select("vpn", publish_round(predicted).alias("predicted_qty"), model.alias("model"))
