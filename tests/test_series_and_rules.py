@@ -219,3 +219,20 @@ def test_model_steps_shorten_model_forecasts_only(spark):
     assert short["sales_vel_pred"] == pytest.approx(full["sales_vel_pred"])
     assert short["croston_predicted_qty"] == pytest.approx(full["croston_predicted_qty"] * 11 / 12)
     assert short["ets_predicted_qty"] != pytest.approx(full["ets_predicted_qty"])
+
+
+def test_padded_series_and_test_gap(spark):
+    from weekcast.plans.models import SeriesPlan
+    rows = series_rows("v", [2] * 10)             # weeks 0..9 sell 2, nothing afterwards
+    profile = se.series_profile(weekly(spark, rows))
+    end = monday(19)
+    got = profile.select(se.dense_length(end).alias("own"), se.dense_length(end, pad_to_end=True).alias("pad")).first()
+    assert (got["own"], got["pad"]) == (10, 20)
+    cutoff = D(2024, 8, 31)                       # train end 2024-05-31, after the last sale
+    plain = SeriesPlan(weekly(spark, rows), cutoff).velocity_report.first()["sales_vel_pred"]
+    padded = SeriesPlan(weekly(spark, rows), cutoff, pad_to_end=True).velocity_report.first()["sales_vel_pred"]
+    weeks_to_train_end = (D(2024, 5, 27) - monday(0)).days // 7 + 1
+    assert plain == pytest.approx(24.0) and padded == pytest.approx(12 * 20 / weeks_to_train_end)
+    split = Split.from_cutoff(D(2025, 6, 30), gap_days=1)
+    assert split.test_start == split.train_end + dt.timedelta(days=1)
+    assert Split.from_cutoff(D(2025, 6, 30)).test_start == split.train_end

@@ -80,14 +80,20 @@ def series_profile(weekly: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("order_week", F.col("qty").cast("double")))).alias("weeks"))
 
 
-def dense_length(end: dt.date) -> Column:
-    """Weeks of a profile row's dense series cut to weeks <= end (0 when it starts later)."""
-    return weeks_between(F.col("first_week"), F.least(F.col("last_week"), lit_date(end))).cast("int")
+def dense_length(end: dt.date, pad_to_end: bool = False) -> Column:
+    """Weeks of a profile row's dense series cut to weeks <= end (0 when it starts later).
+
+    The series ends at the vpn's last sales week; with ``pad_to_end`` it runs
+    on to the last Monday on or before ``end``, the weeks after the last sale
+    counting as 0.
+    """
+    last = lit_date(end) if pad_to_end else F.least(F.col("last_week"), lit_date(end))
+    return weeks_between(F.col("first_week"), last).cast("int")
 
 
-def dense_upto(end: dt.date) -> Column:
+def dense_upto(end: dt.date, pad_to_end: bool = False) -> Column:
     """A profile row's dense series from its first week, cut to weeks <= end, in week order."""
-    return _dense_values(F.col("first_week"), dense_length(end), F.col("weeks"))
+    return _dense_values(F.col("first_week"), dense_length(end, pad_to_end), F.col("weeks"))
 
 
 def weeks_total(lo: dt.date | None, hi: dt.date) -> Column:

@@ -74,13 +74,14 @@ class Split:
     valid_first_week_limit: dt.date
 
     @classmethod
-    def from_cutoff(cls, cutoff=DEFAULT_CUTOFF, train_end=None) -> "Split":
+    def from_cutoff(cls, cutoff=DEFAULT_CUTOFF, train_end=None, gap_days: int = 0) -> "Split":
+        """Windows of ``cutoff``; ``gap_days`` > 0 starts the test window that many days after train_end."""
         c = as_date(cutoff)
         t = as_date(train_end) if train_end is not None else shift_months(c, -HOLDOUT_MONTHS)
         return cls(
             cutoff=c,
             train_end=t,
-            test_start=t,
+            test_start=t + dt.timedelta(days=gap_days),
             test_end=c,
             predict_end=shift_months(c, HOLDOUT_MONTHS),
             valid_first_week_limit=shift_months(t, -HOLDOUT_MONTHS),

@@ -36,12 +36,16 @@ class SeriesPlan:
     """
 
     def __init__(self, weekly: DataFrame, cutoff=DEFAULT_CUTOFF, train_end=None, horizon: int = HORIZON_WEEKS,
-                 model_steps: int | None = None):
+                 model_steps: int | None = None, gap_days: int = 0, pad_to_end: bool = False):
         """``model_steps`` (default: the horizon) is the number of weekly steps the smoothing
         and Croston forecasts sum; velocity always covers the horizon. Passing
-        horizon - 1 reproduces a forecast over ``range(1, horizon)``."""
+        horizon - 1 reproduces a forecast over ``range(1, horizon)``. ``gap_days``
+        starts the test window after train_end (``Split.from_cutoff``).
+        ``pad_to_end`` runs every dense series on to its cut date with zeros
+        after the last sale, instead of ending at the last sale."""
         self.weekly = weekly.select("vpn", "order_week", F.col("qty").cast("double").alias("qty"))
-        self.split = Split.from_cutoff(cutoff, train_end)
+        self.split = Split.from_cutoff(cutoff, train_end, gap_days)
+        self.pad = pad_to_end
         self.h = horizon
         self.model_h = horizon if model_steps is None else model_steps
 
@@ -64,7 +68,7 @@ class SeriesPlan:
 
     def velocity_col(self, end):
         """h x mean weekly qty of the dense series cut to weeks <= end; NULL when it is empty."""
-        n = se.dense_length(end)
+        n = se.dense_length(end, self.pad)
         return F.lit(float(self.h)) * F.try_divide(se.weeks_total(None, end), F.nullif(n, F.lit(0)).cast("double"))
 
     # ------------------------------------------------------------ split and series
@@ -81,8 +85,8 @@ class SeriesPlan:
 
     def arrays(self, end, valid_only: bool = True) -> DataFrame:
         prof = self.profile.where(self.valid_flag()) if valid_only else self.profile
-        return prof.select("vpn", "first_week", "last_week", "n_rows", se.dense_length(end).alias("n"),
-                           se.dense_upto(end).alias("ys"))
+        return prof.select("vpn", "first_week", "last_week", "n_rows", se.dense_length(end, self.pad).alias("n"),
+                           se.dense_upto(end, self.pad).alias("ys"))
 
     @cached_property
     def train_arrays(self) -> DataFrame:
@@ -204,7 +208,7 @@ class SeriesPlan:
         fitted = self.profile.select(
             "vpn", "first_week", "last_week", "weeks", self.valid_flag().alias("valid"), self.gt_col().alias("gt"),
             self.velocity_col(self.split.train_end).alias("sales_vel_pred"),
-            se.dense_upto(self.split.train_end).alias("ys"))
+            se.dense_upto(self.split.train_end, self.pad).alias("ys"))
         fitted = fitted.select(
             "*", F.when(F.col("valid"), fc.ets_auto(ys, self.model_h)["predicted_qty"]).alias("ets_predicted_qty"),
             F.when(F.col("valid"), fc.croston_forecast(ys, self.model_h)).alias("croston_predicted_qty")).drop("ys")
@@ -233,7 +237,7 @@ class SeriesPlan:
             rows = (self.profile.select("vpn", "first_week", "last_week", "weeks", self.valid_flag().alias("valid"))
                     .join(best.select("vpn", "best_model"), "vpn", "left"))
         cutoff = self.split.cutoff
-        rows = rows.select("vpn", "valid", "best_model", se.dense_upto(cutoff).alias("ys"),
+        rows = rows.select("vpn", "valid", "best_model", se.dense_upto(cutoff, self.pad).alias("ys"),
                            self.velocity_col(cutoff).alias("sales_vel_pred"))
         ys = F.col("ys")
         use_ets = F.col("valid") & (F.col("best_model") == "ets")
