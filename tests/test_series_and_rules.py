@@ -236,3 +236,24 @@ def test_padded_series_and_test_gap(spark):
     split = Split.from_cutoff(D(2025, 6, 30), gap_days=1)
     assert split.test_start == split.train_end + dt.timedelta(days=1)
     assert Split.from_cutoff(D(2025, 6, 30)).test_start == split.train_end
+
+
+def test_coverage_per_brand_repeats_multi_brand_vpns(spark):
+    from weekcast.operators import coverage as cov
+    sales = spark.createDataFrame([("v1", 4.0), ("v2", 2.0)], "vpn string, weekly_sales double")
+    po = spark.createDataFrame([("v1", 10.0)], "vpn string, po_qty double")
+    stock = spark.createDataFrame([("v1", 8.0), ("v2", 1.0)], "vpn string, stock_level double")
+    info_cols = [c for c in cov.COVERAGE_COLUMNS if c not in
+                 ("vpn", "supplier", "currency", "cost", "cost_hkd", "retail_hkd", "weekly_sales", "po_qty",
+                  "stock_level", "weeks_coverage")]
+    schema = ", ".join(["vpn string", "brand_code string", "brand_name string"] + [f"`{c}` string" for c in info_cols])
+    info = spark.createDataFrame([("v1", "B2", "b2") + ("x",) * len(info_cols),
+                                  ("v1", "B1", "b1") + ("y",) * len(info_cols),
+                                  ("v2", "B3", "b3") + ("z",) * len(info_cols)], schema)
+    latest = spark.createDataFrame([], "vpn string, supplier string, currency string, cost double, "
+                                       "cost_hkd double, retail_hkd double")
+    one = cov.week_coverage(sales, po, stock, info, latest).collect()
+    every = cov.week_coverage(sales, po, stock, info, latest, per_brand=True).collect()
+    assert sorted((r["vpn"], r["style"]) for r in one) == [("v1", "y"), ("v2", "z")]
+    assert sorted((r["vpn"], r["style"]) for r in every) == [("v1", "x"), ("v1", "y"), ("v2", "z")]
+    assert {r["vpn"]: r["weeks_coverage"] for r in one} == {"v1": 2.0, "v2": 0.5}

@@ -36,9 +36,14 @@ def one_info_row_per_vpn(info_detail: DataFrame) -> DataFrame:
 
 
 def week_coverage(weekly: DataFrame, po: DataFrame, stock: DataFrame, info_detail: DataFrame,
-                  latest: DataFrame) -> DataFrame:
-    """One row per vpn of ``weekly`` with purchase, stock, attributes and latest order costs."""
-    info = one_info_row_per_vpn(info_detail).drop("brand_code", "brand_name")
+                  latest: DataFrame, per_brand: bool = False) -> DataFrame:
+    """One row per vpn of ``weekly`` with purchase, stock, attributes and latest order costs.
+
+    Attributes come from the vpn's lowest brand code; with ``per_brand`` a vpn
+    sold under several brands gets one row per brand row of ``info_detail``,
+    as a plain join to the attribute table gives.
+    """
+    info = (info_detail if per_brand else one_info_row_per_vpn(info_detail)).drop("brand_code", "brand_name")
     joined = (weekly.join(po, "vpn", "left").join(stock, "vpn", "left")
               .join(info, "vpn", "left").join(latest, "vpn", "left")
               .withColumn("weeks_coverage", safe_ratio("stock_level", "weekly_sales")))
