@@ -128,3 +128,12 @@ def test_command_line_runs_a_job_into_the_given_folder(spark, sf001, tmp_path):
     assert _same(table, jobs.history_flag_job(spark, sf001, out_dir=str(tmp_path / "direct"))) is None
     with pytest.raises(SystemExit):
         parse_args(["no_such_job", "--data", sf001])
+
+
+def test_mart_build_tables_equal_the_lazy_mart_queries(spark, sf001, tmp_path):
+    from weekcast.sources.store import TableStore
+    out = jobs.build_mart(spark, sf001, DEFAULT_CUTOFF, TableStore(spark, str(tmp_path / "mart")))
+    assert _same(out["week_coverage"], mart.week_coverage(spark, sf001)) is None
+    assert _same(out["sales"], mart.vpn_weekly_sales(spark, sf001)) is None
+    assert _same(out["vpn_style_map"], mart.vpn_style_map(spark, sf001)) is None
+    assert _same(out["in_stock_latest"], mart.in_stock_latest(spark, sf001)) is None
