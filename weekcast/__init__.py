@@ -13,6 +13,7 @@ Layout:
     operators/  DataFrame -> DataFrame building blocks (mart, series, models)
     plans/      runnable queries and jobs taking (spark, data_dir)
     streaming/  Structured Streaming versions of the incremental inputs
+    __main__    command line: ``python -m weekcast JOB --data DIR``
 """
 
 __version__ = "0.1.0"
