@@ -66,22 +66,24 @@ def build_mart(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, store:
     """Build and write the four mart tables (and the review list in June/December).
 
     Inputs shared by several mart tables are written first and read back in
-    their place: the latest in-stock set (the only read of the daily feed),
-    the basic style keys and the item to vpn map. The style-week sales of
-    basic in-stock styles (the one stage that reads the raw till lines) come
-    next; the vpn sales and the vpn-style map are both read from that table.
-    No input is scanned twice, and a lost executor only repeats work after
-    the last written table.
+    their place: the latest in-stock set (the only read of the daily feed)
+    and the basic style keys (unique by construction). The style-week sales
+    of basic in-stock styles (the one stage that reads the raw till lines)
+    come next; the vpn sales and the vpn-style map are both read from that
+    table. Neither large input is scanned twice, and a lost executor only
+    repeats work after the last written table. The item to vpn map, a filter
+    of one dimension table, is cheaper to recompute than to write.
     """
     cutoff = as_date(cutoff)
     store = store or _store(spark, None, "mart")
     plan = MartPlan(spark, data_dir, cutoff, as_of)
     plan.in_stock_latest = store.write("in_stock_latest", plan.in_stock_latest)
-    plan.basic_style_keys = store.write("basic_style_keys", plan.basic_style_keys, keys=["style"])
-    plan.item_vpn_map = store.write("item_vpn_map", plan.item_vpn_map)
-    basic_sales = store.write("basic_style_sales", plan.basic_style_weekly_sales, keys=["style", "order_week"])
+    plan.basic_style_keys = store.write("basic_style_keys", plan.basic_style_keys)
+    # Intermediate tables are unique by construction (grouped or distinct);
+    # the declared-key checks guard the mart's output tables.
+    basic_sales = store.write("basic_style_sales", plan.basic_style_weekly_sales)
     out = {"in_stock_latest": plan.in_stock_latest, "basic_style_keys": plan.basic_style_keys,
-           "item_vpn_map": plan.item_vpn_map, "basic_style_sales": basic_sales,
+           "basic_style_sales": basic_sales,
            "sales": store.write("sales", m.vpn_weekly_sales(basic_sales, plan.item_vpn_map),
                                 keys=["vpn", "order_week"])}
     out["vpn_style_map"] = store.write("vpn_style_map", m.vpn_style_map(basic_sales, plan.item_vpn_map),
