@@ -589,6 +589,86 @@ SELECT vpn, 12 * l + b * {steps!r} AS predicted_qty, sse FROM tr WHERE i = n""")
 HOLT_FORECAST_SQL = _trend_sql(1.0)
 DAMPED_FORECAST_SQL = _trend_sql(0.9)
 
+
+def _ets_choice_cte() -> str:
+    """CTE ``ets_choice``: every grid candidate folded per series, scored by AICc, first minimum kept."""
+    grid = ([("ses", a, None, None, fc.ETS_K["ses"]) for a in fc.SES_ALPHAS]
+            + [("holt", a, b, 1.0, fc.ETS_K["holt"]) for a in fc.TREND_ALPHAS for b in fc.TREND_BETAS]
+            + [("damped", a, b, p, fc.ETS_K["damped"])
+               for a in fc.TREND_ALPHAS for b in fc.TREND_BETAS for p in fc.DAMPED_PHIS])
+
+    def lit(x):
+        return "CAST(NULL AS DOUBLE)" if x is None else f"CAST({x!r} AS DOUBLE)"
+
+    rows = ",\n    ".join(
+        f"({i}, '{m}', {lit(a)}, {lit(b)}, {lit(p)}, {k}.0, {fc.damped_steps(1.0 if p is None else p, 12)!r})"
+        for i, (m, a, b, p, k) in enumerate(grid))
+    return f"""
+grid(ord, model, alpha, beta, phi, k, steps) AS (VALUES
+    {rows}),
+cand AS (SELECT a.vpn, a.ys, CAST(len(a.ys) AS DOUBLE) AS n, g.* FROM arr a, grid g),
+fold(vpn, ord, i, ys, alpha, beta_f, phi_f, l, b, sse) AS (
+  SELECT vpn, ord, CASE WHEN model = 'ses' THEN 1 ELSE 2 END, ys, alpha, coalesce(beta, 0.0),
+         CASE WHEN model = 'ses' THEN 0.0 ELSE phi END,
+         ys[1], CASE WHEN model = 'ses' THEN 0.0 ELSE ys[2] - ys[1] END, CAST(0 AS DOUBLE)
+  FROM cand WHERE model = 'ses' OR len(ys) >= 2
+  UNION ALL
+  SELECT vpn, ord, i + 1, ys, alpha, beta_f, phi_f,
+         l + phi_f * b + alpha * (ys[i + 1] - (l + phi_f * b)),
+         phi_f * b + alpha * beta_f * (ys[i + 1] - (l + phi_f * b)),
+         sse + (ys[i + 1] - (l + phi_f * b)) * (ys[i + 1] - (l + phi_f * b))
+  FROM fold WHERE i < len(ys)),
+scored AS (
+  SELECT c.vpn, c.ord, c.model, c.alpha, c.beta, c.phi, f.sse, c.n,
+         CASE WHEN c.n - c.k - 1 > 0
+              THEN c.n * ln(greatest(f.sse / c.n, 1e-12)) + 2 * c.k + 2 * c.k * (c.k + 1) / (c.n - c.k - 1)
+              ELSE CAST('Infinity' AS DOUBLE) END AS aicc,
+         12 * f.l + f.b * c.steps AS predicted_qty
+  FROM cand c JOIN fold f ON f.vpn = c.vpn AND f.ord = c.ord AND f.i = len(c.ys)),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vpn ORDER BY aicc, ord) AS rn FROM scored) WHERE rn = 1),
+ets_choice AS (
+  SELECT b.vpn, b.predicted_qty, b.model, b.alpha, b.beta, b.phi, b.sse, b.aicc FROM best b WHERE b.n >= {fc.ETS_MIN_WEEKS}
+  UNION ALL
+  SELECT s.vpn, s.predicted_qty, 'ses', 0.1, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), s.sse, s.aicc
+  FROM scored s WHERE s.ord = 0 AND s.n < {fc.ETS_MIN_WEEKS})"""
+
+
+ETS_CHOICE_SQL = _with(_TRAIN, _ets_choice_cte(), "x AS (SELECT 1) SELECT * FROM ets_choice")
+
+ETS_REPORT_SQL = _with(_TRAIN, _ets_choice_cte(), _GT_CTE, """
+x AS (SELECT 1)
+SELECT e.vpn, g.gt AS actual, e.predicted_qty AS predicted,
+       abs(e.predicted_qty / nullif(g.gt, 0) - 1) * 100 AS ape
+FROM ets_choice e JOIN ground_truth g ON e.vpn = g.vpn""")
+
+# Hold-out actuals, the three forecasts and their errors per mart vpn, and the
+# chosen model: velocity when its error is undefined, else the lowest defined
+# error, ties to the earlier of velocity, smoothing, Croston.
+_BEST_REPORT_CTE = """
+vrep AS (
+  SELECT g.vpn, g.gt, v.sales_vel_pred, abs(v.sales_vel_pred / nullif(g.gt, 0) - 1) * 100 AS vel_mape
+  FROM ground_truth g LEFT JOIN velocity v ON g.vpn = v.vpn),
+wide AS (
+  SELECT r.vpn, r.gt, r.sales_vel_pred, r.vel_mape,
+         e.predicted_qty AS ets_predicted_qty, abs(e.predicted_qty / nullif(r.gt, 0) - 1) * 100 AS ets_mape,
+         c.predicted_qty AS croston_predicted_qty, abs(c.predicted_qty / nullif(r.gt, 0) - 1) * 100 AS croston_mape
+  FROM vrep r LEFT JOIN ets_choice e ON e.vpn = r.vpn LEFT JOIN croston_forecast c ON c.vpn = r.vpn),
+best_model_report AS (
+  SELECT *, CASE
+      WHEN vel_mape IS NULL THEN 'sales_vel'
+      WHEN (ets_mape IS NULL OR vel_mape <= ets_mape) AND (croston_mape IS NULL OR vel_mape <= croston_mape)
+        THEN 'sales_vel'
+      WHEN croston_mape IS NULL OR ets_mape <= croston_mape THEN 'ets'
+      ELSE 'croston' END AS best_model
+  FROM wide)"""
+
+BEST_MODEL_REPORT_SQL = _with(_TRAIN, _STATS_CTE, _VEL_CTE, _GT_CTE, _ets_choice_cte(), _CROSTON_CTE,
+                              _BEST_REPORT_CTE, "x AS (SELECT 1) SELECT * FROM best_model_report")
+
+BEST_MODEL_SQL = _with(_TRAIN, _STATS_CTE, _VEL_CTE, _GT_CTE, _ets_choice_cte(), _CROSTON_CTE,
+                       _BEST_REPORT_CTE, "x AS (SELECT 1) SELECT vpn, best_model FROM best_model_report")
+
 AR1_FORECAST_SQL = _with(_TRAIN, """
 arr_all AS (SELECT vpn, list(qty ORDER BY week) AS ys FROM dense GROUP BY 1 HAVING count(*) > 24),
 pairs AS (SELECT vpn, ys, unnest(range(2, len(ys) + 1)) AS t FROM arr_all),
