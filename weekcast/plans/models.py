@@ -669,6 +669,29 @@ BEST_MODEL_REPORT_SQL = _with(_TRAIN, _STATS_CTE, _VEL_CTE, _GT_CTE, _ets_choice
 BEST_MODEL_SQL = _with(_TRAIN, _STATS_CTE, _VEL_CTE, _GT_CTE, _ets_choice_cte(), _CROSTON_CTE,
                        _BEST_REPORT_CTE, "x AS (SELECT 1) SELECT vpn, best_model FROM best_model_report")
 
+# Each vpn's chosen model refitted on its series up to the cutoff (valid vpns),
+# velocity over the same series for the rest; rounded half to even, never
+# negative. The choice comes from the train-mode report; the refits use the
+# predict-mode series, so each side is its own subquery.
+ROUTED_PREDICTION_SQL = f"""
+WITH chosen AS ({BEST_MODEL_SQL}),
+refit_ets AS ({_with(_PREDICT, _ets_choice_cte(), "x AS (SELECT 1) SELECT vpn, predicted_qty FROM ets_choice")}),
+refit_croston AS ({_with(_PREDICT, _CROSTON_CTE, "x AS (SELECT 1) SELECT * FROM croston_forecast")}),
+refit_velocity AS ({_with(_PREDICT, _STATS_CTE, _VEL_CTE, "x AS (SELECT 1) SELECT vpn, sales_vel_pred FROM velocity")}),
+routed AS (
+  SELECT c.vpn,
+         CASE WHEN c.best_model = 'ets' AND e.vpn IS NOT NULL THEN e.predicted_qty
+              WHEN c.best_model = 'croston' AND r.vpn IS NOT NULL THEN r.predicted_qty
+              ELSE v.sales_vel_pred END AS raw,
+         CASE WHEN c.best_model = 'ets' AND e.vpn IS NOT NULL THEN 'ets'
+              WHEN c.best_model = 'croston' AND r.vpn IS NOT NULL THEN 'croston'
+              ELSE 'sales_vel' END AS model
+  FROM chosen c LEFT JOIN refit_ets e ON e.vpn = c.vpn LEFT JOIN refit_croston r ON r.vpn = c.vpn
+  LEFT JOIN refit_velocity v ON v.vpn = c.vpn)
+SELECT vpn, CASE WHEN raw IS NULL OR isnan(raw) OR round_even(raw, 0) < 0 THEN 0.0 ELSE round_even(raw, 0) END
+              AS predicted_qty, model
+FROM routed"""
+
 AR1_FORECAST_SQL = _with(_TRAIN, """
 arr_all AS (SELECT vpn, list(qty ORDER BY week) AS ys FROM dense GROUP BY 1 HAVING count(*) > 24),
 pairs AS (SELECT vpn, ys, unnest(range(2, len(ys) + 1)) AS t FROM arr_all),
