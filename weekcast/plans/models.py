@@ -623,15 +623,18 @@ scored AS (
          CASE WHEN c.n - c.k - 1 > 0
               THEN c.n * ln(greatest(f.sse / c.n, 1e-12)) + 2 * c.k + 2 * c.k * (c.k + 1) / (c.n - c.k - 1)
               ELSE CAST('Infinity' AS DOUBLE) END AS aicc,
-         12 * f.l + f.b * c.steps AS predicted_qty
+         12 * f.l + f.b * c.steps AS predicted_qty, f.l AS level, f.b AS trend
   FROM cand c JOIN fold f ON f.vpn = c.vpn AND f.ord = c.ord AND f.i = len(c.ys)),
 best AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vpn ORDER BY aicc, ord) AS rn FROM scored) WHERE rn = 1),
-ets_choice AS (
-  SELECT b.vpn, b.predicted_qty, b.model, b.alpha, b.beta, b.phi, b.sse, b.aicc FROM best b WHERE b.n >= {fc.ETS_MIN_WEEKS}
+ets_fit AS (
+  SELECT b.vpn, b.predicted_qty, b.model, b.alpha, b.beta, b.phi, b.sse, b.aicc, b.level, b.trend, b.n
+  FROM best b WHERE b.n >= {fc.ETS_MIN_WEEKS}
   UNION ALL
-  SELECT s.vpn, s.predicted_qty, 'ses', 0.1, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), s.sse, s.aicc
-  FROM scored s WHERE s.ord = 0 AND s.n < {fc.ETS_MIN_WEEKS})"""
+  SELECT s.vpn, s.predicted_qty, 'ses', 0.1, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), s.sse, s.aicc, s.level,
+         s.trend, s.n
+  FROM scored s WHERE s.ord = 0 AND s.n < {fc.ETS_MIN_WEEKS}),
+ets_choice AS (SELECT vpn, predicted_qty, model, alpha, beta, phi, sse, aicc FROM ets_fit)"""
 
 
 ETS_CHOICE_SQL = _with(_TRAIN, _ets_choice_cte(), "x AS (SELECT 1) SELECT * FROM ets_choice")
@@ -728,6 +731,11 @@ SELECT vp.vpn, vp.predicted_qty, h.history, h.train_end, d.total_display_qty, d.
          AS adjusted_predicted_qty
 FROM vp LEFT JOIN hist h ON vp.vpn = h.vpn LEFT JOIN disp d ON vp.vpn = d.vpn""")
 
+ETS_MODEL_TABLE_SQL = _with(_TRAIN, _ets_choice_cte(), f"""
+x AS (SELECT 1)
+SELECT vpn, model, alpha, beta, phi, level, trend, aicc, CAST(n AS BIGINT) AS n, {_T_SQL} AS trained_to
+FROM ets_fit""")
+
 CROSTON_MODEL_TABLE_SQL = _with(_TRAIN, _CROSTON_CTE, f"""
 x AS (SELECT 1)
 SELECT vpn, 'croston' AS model, CAST(0.1 AS DOUBLE) AS alpha, q, p, CAST(n AS BIGINT) AS n, {_T_SQL} AS trained_to
