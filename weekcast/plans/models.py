@@ -552,7 +552,7 @@ SELECT c.vpn, g.gt AS actual, c.predicted_qty AS predicted,
        abs(c.predicted_qty / nullif(g.gt, 0) - 1) * 100 AS ape
 FROM croston_forecast c JOIN ground_truth g ON c.vpn = g.vpn""")
 
-TSB_FORECAST_SQL = _with(_TRAIN, """
+_TSB_CTE = """
 tsb(vpn, i, n, ys, z, p) AS (
   SELECT vpn, 0, len(ys), ys, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) FROM arr
   UNION ALL
@@ -560,8 +560,11 @@ tsb(vpn, i, n, ys, z, p) AS (
          CASE WHEN ys[i + 1] > 0 THEN CASE WHEN z IS NULL THEN ys[i + 1] ELSE 0.2 * ys[i + 1] + 0.8 * z END ELSE z END,
          CASE WHEN p IS NULL THEN CASE WHEN ys[i + 1] > 0 THEN 1.0 ELSE 0.0 END
               ELSE 0.2 * CASE WHEN ys[i + 1] > 0 THEN 1.0 ELSE 0.0 END + 0.8 * p END
-  FROM tsb WHERE i < n)
-SELECT vpn, CASE WHEN z IS NULL THEN 0.0 ELSE 12 * z * p END AS predicted_qty FROM tsb WHERE i = n""")
+  FROM tsb WHERE i < n),
+tsb_forecast AS (
+  SELECT vpn, CASE WHEN z IS NULL THEN 0.0 ELSE 12 * z * p END AS predicted_qty FROM tsb WHERE i = n)"""
+
+TSB_FORECAST_SQL = _with(_TRAIN, _TSB_CTE, "x AS (SELECT 1) SELECT * FROM tsb_forecast")
 
 SES_FORECAST_SQL = _with(_TRAIN, """
 ses(vpn, i, n, ys, l, sse) AS (
@@ -639,6 +642,57 @@ ets_choice AS (SELECT vpn, predicted_qty, model, alpha, beta, phi, sse, aicc FRO
 
 ETS_CHOICE_SQL = _with(_TRAIN, _ets_choice_cte(), "x AS (SELECT 1) SELECT * FROM ets_choice")
 
+# Aggregation level per series, bucket sums for every size 1..level, SES over
+# each bucket series for each alpha (lowest SSE kept, ties to the first alpha),
+# and the per-week rate of each size.
+_AGGREGATION_CTE = f"""
+lvl AS (
+  SELECT vpn, ys, len(ys) AS n, len(list_filter(ys, lambda y: y > 0)) AS k,
+         CASE WHEN len(list_filter(ys, lambda y: y > 0)) > 0
+              THEN greatest(CAST(round_even(len(ys) / len(list_filter(ys, lambda y: y > 0)), 0) AS INTEGER), 1) END
+           AS level
+  FROM arr),
+sizes AS (SELECT vpn, ys, n, level, unnest(range(1, level + 1)) AS sz FROM lvl WHERE level IS NOT NULL),
+bucket_rows AS (
+  SELECT vpn, sz, level, j,
+         list_sum(list_slice(ys, n % sz + j * sz + 1, n % sz + (j + 1) * sz)) AS s
+  FROM (SELECT *, unnest(range(0, n // sz)) AS j FROM sizes)),
+buckets AS (SELECT vpn, sz, any_value(level) AS level, list(s ORDER BY j) AS bs FROM bucket_rows GROUP BY 1, 2),
+alphas(a, a_ord) AS (VALUES {", ".join(f"(CAST({a!r} AS DOUBLE), {i})" for i, a in enumerate(fc.ADIDA_ALPHAS))}),
+bses(vpn, sz, a, a_ord, i, bs, l, sse) AS (
+  SELECT b.vpn, b.sz, al.a, al.a_ord, 1, b.bs, b.bs[1], CAST(0 AS DOUBLE) FROM buckets b, alphas al
+  UNION ALL
+  SELECT vpn, sz, a, a_ord, i + 1, bs, l + a * (bs[i + 1] - l), sse + (bs[i + 1] - l) * (bs[i + 1] - l)
+  FROM bses WHERE i < len(bs)),
+rates AS (
+  SELECT vpn, sz, level, l / sz AS rate FROM (
+    SELECT s.vpn, s.sz, b.level, s.l,
+           row_number() OVER (PARTITION BY s.vpn, s.sz ORDER BY s.sse, s.a_ord) AS rn
+    FROM bses s JOIN buckets b ON b.vpn = s.vpn AND b.sz = s.sz WHERE s.i = len(s.bs)) WHERE rn = 1),
+adida_forecast AS (
+  SELECT l.vpn, coalesce(12 * r.rate, 0.0) AS predicted_qty, l.level
+  FROM lvl l LEFT JOIN rates r ON r.vpn = l.vpn AND r.sz = l.level),
+imapa_forecast AS (
+  SELECT l.vpn, coalesce(12 * m.rate, 0.0) AS predicted_qty, l.level
+  FROM lvl l LEFT JOIN (SELECT vpn, avg(rate) AS rate FROM rates GROUP BY 1) m ON m.vpn = l.vpn)"""
+
+ADIDA_FORECAST_SQL = _with(_TRAIN, _AGGREGATION_CTE, "x AS (SELECT 1) SELECT * FROM adida_forecast")
+IMAPA_FORECAST_SQL = _with(_TRAIN, _AGGREGATION_CTE, "x AS (SELECT 1) SELECT * FROM imapa_forecast")
+
+# ADIDA, Croston, IMAPA and TSB per valid vpn with the hold-out actuals and
+# each model's own percentage error.
+INTERMITTENT_EXPERIMENT_SQL = _with(_TRAIN, _AGGREGATION_CTE, _CROSTON_CTE, _TSB_CTE, _GT_CTE, """
+x AS (SELECT 1)
+SELECT a.vpn, g.gt, ad.predicted_qty AS adida, cr.predicted_qty AS croston, im.predicted_qty AS imapa,
+       ts.predicted_qty AS tsb,
+       abs(ad.predicted_qty / nullif(g.gt, 0) - 1) * 100 AS adida_ape,
+       abs(cr.predicted_qty / nullif(g.gt, 0) - 1) * 100 AS croston_ape,
+       abs(im.predicted_qty / nullif(g.gt, 0) - 1) * 100 AS imapa_ape,
+       abs(ts.predicted_qty / nullif(g.gt, 0) - 1) * 100 AS tsb_ape
+FROM arr a LEFT JOIN ground_truth g ON g.vpn = a.vpn
+LEFT JOIN adida_forecast ad ON ad.vpn = a.vpn LEFT JOIN croston_forecast cr ON cr.vpn = a.vpn
+LEFT JOIN imapa_forecast im ON im.vpn = a.vpn LEFT JOIN tsb_forecast ts ON ts.vpn = a.vpn""")
+
 ETS_REPORT_SQL = _with(_TRAIN, _ets_choice_cte(), _GT_CTE, """
 x AS (SELECT 1)
 SELECT e.vpn, g.gt AS actual, e.predicted_qty AS predicted,
