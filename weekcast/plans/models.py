@@ -21,7 +21,7 @@ from weekcast.operators import evaluate as ev
 from weekcast.operators import forecast as fc
 from weekcast.operators.publish import require_same_vpns
 from weekcast.operators import series as se
-from weekcast.params import DEFAULT_CUTOFF, HORIZON_WEEKS, Split
+from weekcast.params import DEFAULT_CUTOFF, HORIZON_WEEKS, Split, shift_months
 from weekcast.plans.mart import MartPlan
 
 
@@ -418,7 +418,7 @@ _C_SQL2 = f"DATE '{_S.cutoff.isoformat()}'"
 _LIMIT_SQL = f"DATE '{_S.valid_first_week_limit.isoformat()}'"
 
 
-def _series_ctes(end_sql: str) -> str:
+def _series_ctes(end_sql: str, limit_sql: str = _LIMIT_SQL) -> str:
     return f"""
 bounds AS (SELECT vpn, min(order_week) AS first_week, max(order_week) AS last_week, count(*) AS n_rows
            FROM vpn_weekly_sales GROUP BY 1),
@@ -430,7 +430,7 @@ spine AS (
 dense AS (
   SELECT s.vpn, s.week, coalesce(w.qty, 0) AS qty FROM spine s
   LEFT JOIN vpn_weekly_sales w ON s.vpn = w.vpn AND s.week = w.order_week),
-valid AS (SELECT vpn, first_week, n_rows FROM bounds WHERE first_week <= {_LIMIT_SQL} AND n_rows > 3),
+valid AS (SELECT vpn, first_week, n_rows FROM bounds WHERE first_week <= {limit_sql} AND n_rows > 3),
 arr AS (SELECT d.vpn, list(d.qty ORDER BY d.week) AS ys FROM dense d
         WHERE d.vpn IN (SELECT vpn FROM valid) GROUP BY 1)"""
 
@@ -454,11 +454,15 @@ adi_cv AS (
          CASE WHEN n = 0 OR mean <= 0 THEN NULL ELSE power(sd / mean, 2) END AS cv2
   FROM stats)"""
 
-_GT_CTE = f"""
+def _gt_cte(start_sql: str, end_sql: str) -> str:
+    return f"""
 ground_truth AS (
-  SELECT vpn, CAST(coalesce(sum(qty) FILTER (WHERE order_week BETWEEN {_T_SQL} AND {_C_SQL2}), 0) AS DOUBLE) AS gt
+  SELECT vpn, CAST(coalesce(sum(qty) FILTER (WHERE order_week BETWEEN {start_sql} AND {end_sql}), 0) AS DOUBLE) AS gt
   FROM vpn_weekly_sales GROUP BY 1)"""
 
+
+_GT_CTE = _gt_cte(_T_SQL, _C_SQL2)
+
 _VEL_CTE = """
 velocity AS (
   SELECT vpn, CASE WHEN n > 0 THEN total / n END AS weekly_sales,
@@ -726,6 +730,29 @@ BEST_MODEL_REPORT_SQL = _with(_TRAIN, _STATS_CTE, _VEL_CTE, _GT_CTE, _ets_choice
 BEST_MODEL_SQL = _with(_TRAIN, _STATS_CTE, _VEL_CTE, _GT_CTE, _ets_choice_cte(), _CROSTON_CTE,
                        _BEST_REPORT_CTE, "x AS (SELECT 1) SELECT vpn, best_model FROM best_model_report")
 
+def _best_report_at(cutoff) -> str:
+    """Best-model report of one cutoff's split over the default-cutoff mart, with a cutoff column."""
+    split = Split.from_cutoff(cutoff)
+    t, c = f"DATE '{split.train_end.isoformat()}'", f"DATE '{split.cutoff.isoformat()}'"
+    limit = f"DATE '{split.valid_first_week_limit.isoformat()}'"
+    return _with(_series_ctes(t, limit), _STATS_CTE, _VEL_CTE, _gt_cte(t, c), _ets_choice_cte(), _CROSTON_CTE,
+                 _BEST_REPORT_CTE, f"x AS (SELECT 1) SELECT *, {c} AS cutoff FROM best_model_report")
+
+
+# The train scoring at the cutoff and 1..3 months before it, summarised per
+# cutoff and model (median as the lower middle value, like a quantile sketch
+# exact at this size).
+BACKTEST_SUMMARY_SQL = f"""
+WITH reports AS ({" UNION ALL ".join(f"SELECT * FROM ({_best_report_at(shift_months(DEFAULT_CUTOFF, -k))})"
+                                     for k in range(4))}),
+long AS (
+  SELECT cutoff, best_model, 'sales_vel' AS model, vel_mape AS ape FROM reports
+  UNION ALL SELECT cutoff, best_model, 'ets', ets_mape FROM reports
+  UNION ALL SELECT cutoff, best_model, 'croston', croston_mape FROM reports)
+SELECT cutoff, model, count(ape) AS vpns, avg(ape) AS mean_ape, quantile_disc(ape, 0.5) AS median_ape,
+       count_if(model = best_model) AS chosen
+FROM long GROUP BY 1, 2"""
+
 # Each vpn's chosen model refitted on its series up to the cutoff (valid vpns),
 # velocity over the same series for the rest; rounded half to even, never
 # negative. The choice comes from the train-mode report; the refits use the
