@@ -62,13 +62,30 @@ def start_latest_stock_stream(spark: SparkSession, source: str, sink: str, check
 
 
 def current_latest_stock(spark: SparkSession, sink: str) -> DataFrame:
-    """Rows of the greatest load date seen, from one complete attempt per micro-batch."""
-    dates = spark.read.parquet(f"{sink}/dates")
+    """Rows of the greatest load date seen, from one complete attempt per micro-batch.
+
+    The small ``dates`` log names the micro-batches that carry the greatest
+    date; only their ``rows`` partitions are read (partition pruning on
+    ``batch_id``), so reading does not grow with the age of the stream.
+    """
+    empty = spark.createDataFrame([], "style string, stock_level bigint")
+    try:
+        dates = spark.read.parquet(f"{sink}/dates")
+    except AnalysisException:
+        return empty
     chosen = dates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    latest = dates.join(chosen, ["batch_id", "attempt"]).select(F.max("load_date")).scalar()
+    marks = dates.join(chosen, ["batch_id", "attempt"])
+    latest = marks.agg(F.max("load_date")).first()[0]
+    # Only the micro-batches of one date share the greatest date: their ids prune the read.
+    keep = [(r["batch_id"], r["attempt"]) for r in
+            marks.where(F.col("load_date") == latest).select("batch_id", "attempt").collect()]
+    if latest is None or not keep:
+        return empty
     try:
         rows = spark.read.parquet(f"{sink}/rows")
     except AnalysisException:
-        return spark.createDataFrame([], "style string, stock_level bigint")
-    rows = rows.join(chosen, ["batch_id", "attempt"], "left_semi")
+        return empty
+    attempts = spark.createDataFrame(keep, "batch_id long, attempt string")
+    rows = (rows.where(F.col("batch_id").isin([b for b, _ in keep]))
+            .join(attempts, ["batch_id", "attempt"], "left_semi"))
     return rows.where(F.col("load_date") == latest).select("style", "stock_level")
