@@ -9,10 +9,15 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from compare import diff_rows, spark_rows
 from weekcast.operators import classify as cl
 from weekcast.operators import purchase as po
 from weekcast.operators import series as se
+from weekcast.operators.mart import style_weekly_sales
+from weekcast.params import DEFAULT_CUTOFF
+from weekcast.plans import jobs
 from weekcast.plans.models import SeriesPlan
+from weekcast.sources.tables import read_table
 
 QUICK = settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 SLOW = settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
@@ -105,3 +110,14 @@ def test_item_or_parent_match_equals_the_or_join(spark, items, lines, basic, per
             if style in basic:
                 want[style] += qty
     assert got == pytest.approx(dict(want))
+
+
+@SLOW
+@given(hours=st.integers(0, 28 * 30 * 24))
+def test_upsert_equals_a_full_rebuild_for_any_split_time(spark, sf001, tmp_path_factory, hours):
+    split = dt.datetime(2023, 5, 1) + dt.timedelta(hours=hours)      # from before the first line to after the last
+    merged = jobs.sales_upsert_merge(spark, sf001, split_time=split.strftime("%Y-%m-%dT%H:%M:%SZ"),
+                                     out_dir=str(tmp_path_factory.mktemp("upsert")))
+    rebuild = style_weekly_sales(read_table(spark, sf001, "sales_detail"), DEFAULT_CUTOFF, with_lines=True)
+    cols = merged.columns
+    assert diff_rows(spark_rows(merged, cols), spark_rows(rebuild.select(*cols), cols)) is None
