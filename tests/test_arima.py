@@ -124,3 +124,23 @@ def test_arima_experiment_covers_every_vpn_and_fits_long_series(spark, sf001, tm
     assert fitted == long_series
     bad = report.where(F.col("model_pred").isNotNull() & ~(F.col("p").between(0, 3) & F.col("d").between(0, 2)))
     assert bad.count() == 0
+
+
+def test_stored_models_forecast_without_the_series(spark):
+    rows = [("ar", [float(v) for v in ar_series(0.7, 80, 9)]),
+            ("walk", [float(v) for v in np.cumsum(ar_series(0.6, 90, 10, 0.0)) + 50]),
+            ("line", [float(v) for v in 2.0 + 3.0 * np.arange(30)]),
+            ("flat", [5.0] * 26),
+            ("empty", [])]
+    df = spark.createDataFrame(rows, "vpn string, ys array<double>")
+    fitted = arima.auto_ar_forecast(df, 12)
+    stored = fitted.select("vpn", "p", "d", "coefs", "tail")
+    again = {r["vpn"]: r["predicted_qty"] for r in arima.forecast_from_models(stored, 12).collect()}
+    lengths = {vpn: len(ys) for vpn, ys in rows}
+    for r in fitted.collect():
+        assert len(r["tail"]) == (r["p"] + r["d"] if lengths[r["vpn"]] else 0)
+        if r["predicted_qty"] is None:
+            assert again[r["vpn"]] is None
+        else:
+            assert again[r["vpn"]] == pytest.approx(r["predicted_qty"]), r["vpn"]
+    assert {r["p"] for r in fitted.collect()} - {0}

@@ -29,7 +29,9 @@ KPSS_CRITICAL_5PCT = 0.463
 MAX_D = 2
 MAX_P = 3
 
-OUTPUT_SCHEMA = "vpn string, p int, d int, coefs array<double>, aicc double, predicted_qty double"
+OUTPUT_SCHEMA = ("vpn string, p int, d int, coefs array<double>, tail array<double>, aicc double, "
+                 "predicted_qty double")
+FORECAST_SCHEMA = "vpn string, predicted_qty double"
 
 
 def kpss_statistic(y: np.ndarray) -> float | None:
@@ -130,16 +132,41 @@ def auto_ar(y: np.ndarray, h: int = 12) -> tuple[int, int, np.ndarray, float, fl
 
 
 def auto_ar_forecast(arrays: DataFrame, h: int = 12) -> DataFrame:
-    """Chosen AR order, differencing, coefficients, AICc and h-week total per row of (vpn, ys)."""
+    """Chosen AR order, differencing, coefficients, AICc and h-week total per row of (vpn, ys).
+
+    ``tail`` keeps the last p + d weekly values, all a stored model needs to
+    forecast again (``forecast_from_models``).
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            fits = [auto_ar(ys, h) for ys in pdf["ys"]]
+            series = [np.asarray(ys, dtype=float) for ys in pdf["ys"]]
+            fits = [auto_ar(ys, h) for ys in series]
             yield pd.DataFrame({
                 "vpn": pdf["vpn"],
                 "p": [f[0] for f in fits], "d": [f[1] for f in fits],
                 "coefs": [[float(c) for c in f[2]] for f in fits],
+                "tail": [[float(v) for v in ys[len(ys) - f[0] - f[1]:]] if len(ys) else [] for ys, f in zip(series, fits)],
                 "aicc": [f[3] if np.isfinite(f[3]) else None for f in fits],
                 "predicted_qty": [f[4] if np.isfinite(f[4]) else None for f in fits]})
 
     return arrays.select("vpn", "ys").mapInPandas(run, OUTPUT_SCHEMA)
+
+
+def forecast_from_models(models: DataFrame, h: int = 12) -> DataFrame:
+    """h-week total per stored AR model (vpn, p, d, coefs, tail), without refitting."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            totals = []
+            for p, d, coefs, tail in zip(pdf["p"], pdf["d"], pdf["coefs"], pdf["tail"]):
+                tail = np.asarray(tail, dtype=float)
+                if len(tail) == 0 and p + d > 0 or len(coefs) == 0 and d < 2:
+                    totals.append(None)
+                    continue
+                levels = forecast_levels(tail, int(d), int(p), np.asarray(coefs, dtype=float), d < 2, h) \
+                    if len(tail) else np.full(h, float(coefs[0]))
+                totals.append(float(levels.sum()))
+            yield pd.DataFrame({"vpn": pdf["vpn"], "predicted_qty": totals})
+
+    return models.select("vpn", "p", "d", "coefs", "tail").mapInPandas(run, FORECAST_SCHEMA)

@@ -253,7 +253,9 @@ def arima_experiment(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, min_w
 
     Each long enough training series gets its differencing and AR order chosen
     (``operators.arima``); the fitted models are saved as one table keyed by
-    vpn (order, coefficients, AICc, 12-week total). The report has a row per
+    vpn (order, coefficients, the last p + d weekly values, AICc, 12-week
+    total), enough to forecast again without the series
+    (``arima.forecast_from_models``). The report has a row per
     mart vpn: hold-out actual, velocity forecast and error, and the AR forecast
     and error where a model was fitted.
     """
