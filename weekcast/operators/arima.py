@@ -160,13 +160,15 @@ def forecast_from_models(models: DataFrame, h: int = 12) -> DataFrame:
         for pdf in batches:
             totals = []
             for p, d, coefs, tail in zip(pdf["p"], pdf["d"], pdf["coefs"], pdf["tail"]):
-                tail = np.asarray(tail, dtype=float)
-                if len(tail) == 0 and p + d > 0 or len(coefs) == 0 and d < 2:
-                    totals.append(None)
-                    continue
-                levels = forecast_levels(tail, int(d), int(p), np.asarray(coefs, dtype=float), d < 2, h) \
-                    if len(tail) else np.full(h, float(coefs[0]))
-                totals.append(float(levels.sum()))
+                p, d = int(p), int(d)
+                tail, coefs = np.asarray(tail, dtype=float), np.asarray(coefs, dtype=float)
+                intercept = d < 2
+                if (intercept and len(coefs) == 0) or len(tail) < p + d:
+                    totals.append(None)            # a model of an empty series
+                elif p + d == 0:
+                    totals.append(float(h * coefs[0]))   # the mean model needs no past values
+                else:
+                    totals.append(float(forecast_levels(tail, d, p, coefs, intercept, h).sum()))
             yield pd.DataFrame({"vpn": pdf["vpn"], "predicted_qty": totals})
 
     return models.select("vpn", "p", "d", "coefs", "tail").mapInPandas(run, FORECAST_SCHEMA)
