@@ -13,10 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import plain_text, stored
-
-HOT_SHARE = 1000  # texts with at least 1/1000 of all rows, so at most 1000 of them, are joined by broadcast
-
+from weekcast.llm.common import join_groups, plain_text, stored
 
 class DigestIndex:
     """Digest of every text seen so far, with the document that stands for it, in the folder ``path``.
@@ -57,10 +54,7 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
                     "digest-groups")
     index.add(groups)
     known = groups.select("digest", "group_size").join(index.table(), "digest")
-    least = max(rows.count() / HOT_SHARE, 2)
-    hot, cold = F.broadcast(known.filter(F.col("group_size") >= least)), known.filter(F.col("group_size") < least)
-    hot_keys = F.broadcast(groups.filter(F.col("group_size") >= least).select("digest"))
-    joined = rows.join(hot, "digest").unionByName(rows.join(hot_keys, "digest", "left_anti").join(cold, "digest"))
+    joined = join_groups(rows, known, "digest", "group_size")
     return joined.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                          "digest")
 

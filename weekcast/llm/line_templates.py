@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import plain_text, stored
+from weekcast.llm.common import plain_text, stored, whole_groups
 
 FIELD = "<*>"
 LEADING_WORDS = 3
@@ -49,16 +49,8 @@ def leaf_templates(lines: list[str]) -> list[str]:
 def _templates(lines: DataFrame, *parts: str) -> DataFrame:
     """Add the ``template`` of every row (``leaf``, ``line``), leaf by leaf within ``parts``."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None  # the last leaf of a batch may go on in the next
-        for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            key = batch[list(parts)]
-            open_leaf = (key == key.iloc[-1]).all(axis=1)
-            rest, done = batch[open_leaf], batch[~open_leaf]
-            if len(done):
-                yield pd.concat([g.assign(template=leaf_templates(list(g["line"]))) for _, g in done.groupby(list(parts), sort=False)])
-        if rest is not None and len(rest):
-            yield rest.assign(template=leaf_templates(list(rest["line"])))
+        for done in whole_groups(batches, list(parts)):
+            yield pd.concat([g.assign(template=leaf_templates(list(g["line"]))) for _, g in done.groupby(list(parts), sort=False)])
     ordered = lines.repartition(*parts).sortWithinPartitions(*parts, "line")
     return ordered.mapInPandas(parse, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema) + ", template string")
 

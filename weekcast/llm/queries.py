@@ -9,18 +9,24 @@ from weekcast.llm import chat
 from weekcast.llm.common import read
 from weekcast.llm.decontaminate import benchmark_hits
 from weekcast.llm.exact import DigestIndex, exact_duplicates
+from weekcast.llm.jaccard import near_duplicates
 from weekcast.llm.line_templates import drop_recurring_lines
 from weekcast.llm.packing import pack_documents
 from weekcast.llm.secrets import scan_secrets
 from weekcast.llm.shards import shard_documents
 from weekcast.llm.token_files import read_tokens, write_tokens
-from weekcast.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
+from weekcast.llm.toxicity import THRESHOLD, learn_lexicon, toxicity
 from weekcast.session import run_dir
 
 SHARDS = 40
 SEQUENCE_TOKENS = 1024
 
 
+def held_out() -> Column:
+    """True for the third of all documents whose labels serve to measure, never to learn."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stands for each text, of all documents, against a new index."""
     index = DigestIndex(spark, run_dir(spark, "digest-index"))
@@ -67,11 +73,10 @@ def formatted_digests(turns: DataFrame) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a lexicon learned from two thirds of the labels; the other third is held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = read(spark, data_dir, "documents")
-    lexicon = learn_lexicon(docs, read(spark, data_dir, "labels").filter(~held_out))
-    return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score",
-                                                (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    lexicon = learn_lexicon(docs, read(spark, data_dir, "labels").filter(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity("text", lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +94,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without recurring boilerplate lines."""
     return drop_recurring_lines(read(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 0.9 or more on three-word n-grams."""
+    found = near_duplicates(read(spark, data_dir, "documents"), words=3, percent=90)
+    return found.select("doc_id", F.col("n_shingles").cast("long"), "component_id")

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.llm.common import stored
@@ -140,14 +140,9 @@ def _line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(line[0], 0.0)), float(line[1])
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole text.
-
-    NULL and empty texts get the score of a text without lexicon words. Rows
-    are scored one by one, so repeated rows repeat. Other columns are ignored.
-    """
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [float(lexicon.score(t)) for t in batch["text"]]})
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, score double")
+def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
+    """The score of a whole text, from 0 to 1. NULL and empty texts score as texts without lexicon words do."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([float(lexicon.score(t)) for t in texts], dtype=float)
+    return score(text)
