@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_WORDS = 500_000  # per worker; about 100 MB. Beyond it the memory starts anew.
+KEPT_WORDS = 700_000  # per worker; about 140 MB. Beyond it the memory starts anew.
 
 _encoders: dict[str, "Encoder"] = {}
 _WORD_START = re.compile(r" (?=\S)")
@@ -32,20 +32,25 @@ class Encoder:
         vocabulary = self.library.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens with a leading space
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.marks = {mark: self._ids([mark]).tobytes() for mark in ".,;:!?"}
         self.words: dict[str, bytes | None] = {}  # a word to its ids after a space; None where white space follows it
 
     def _ids(self, texts: list[str]) -> np.ndarray:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return np.concatenate([np.zeros(0, "<u4"), *(np.array(f.ids, "<u4") for f in found)])
+        return np.concatenate([np.zeros(0, "<u4"), *(np.array(f.ids, "<u4") for f in found)]).astype("<u4")
 
     def _looked_up(self, met: set[str]) -> dict[str, bytes | None]:
         """The entries of ``words`` for the words met, new ones added: a small table is quicker to search."""
         unmet = [w for w in met if w not in self.words]
-        new = [w for w in unmet if w and not w[0].isspace()]
+        # A mark after letters is a token of its own, so the letters alone may be known already.
+        marked = [w for w in unmet if w[-1:] in self.marks and w[:-1].isalpha()]
+        new = {w for w in unmet if w and not w[0].isspace()}.difference(marked)
+        new = [*new.union(w[:-1] for w in marked if w[:-1] not in self.words)]
         ids = self._ids(["".join(" " + w for w in new[lo:lo + 50]) for lo in range(0, len(new), 50)])
         at = [4 * int(i) for i in np.flatnonzero(self.spaced[ids])] + [4 * len(ids)]
-        packed = ids.astype("<u4").tobytes()
+        packed = ids.tobytes()
         self.words.update((w, packed[lo:hi]) for w, lo, hi in zip(new, at[:-1], at[1:], strict=True))
+        self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
         self.words.update((w, None) for w in unmet if w not in self.words)
         return {w: self.words[w] for w in met}
 
@@ -66,7 +71,7 @@ class Encoder:
                 out.append(np.array(first.ids, "<u4").tobytes() + rest + end)
             except TypeError:  # spaces in a row: cut only where a word follows
                 first, *rest = _WORD_START.split(text)
-                out.append(self._ids([first, *(" " + w for w in rest)]).astype("<u4").tobytes() + end)
+                out.append(self._ids([first, *(" " + w for w in rest)]).tobytes() + end)
         return out
 
 
