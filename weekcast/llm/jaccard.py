@@ -25,7 +25,7 @@ from weekcast.llm.components import components
 from weekcast.llm.shingles import shingle_sets
 from weekcast.llm.tokens import slices
 
-COUNTERS = 2**20  # n-grams are counted by hash in so many counters, whatever their number
+COUNTERS = 2**22  # n-grams are counted by hash in so many counters, whatever their number
 CHUNKS = 64
 SKETCH = 256      # parts of the hash range in which the rest of two sets is compared
 
@@ -38,24 +38,24 @@ def _sets(batch: pd.DataFrame, words: int) -> Iterator[tuple[object, np.ndarray]
 
 
 def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(44)).astype(np.int64)
+    return (grams >> np.uint64(42)).astype(np.int64)
 
 
 def gram_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """In how many documents the n-grams of each counter occur, over all documents: 2**20 numbers."""
+    """In how many documents the n-grams of each counter occur, over all documents: 2**22 numbers."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             for _, grams in _sets(batch, words):
                 np.add.at(total, _counter(grams), 1)
         yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [c.tobytes() for c in np.split(total, CHUNKS)]})
 
     def add(chunk: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in chunk["counts"])
+        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in chunk["counts"]).clip(max=2**31 - 1).astype(np.int32)
         return pd.DataFrame({"chunk": chunk["chunk"].iloc[:1], "counts": [total.tobytes()]})
     schema = "chunk int, counts binary"
     sums = docs.select("doc_id", "text").mapInPandas(count, schema).groupBy("chunk").applyInPandas(add, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(sums)]) if sums else np.zeros(COUNTERS, np.int64)
+    return np.concatenate([np.frombuffer(r["counts"], np.int32) for r in sorted(sums)]) if sums else np.zeros(COUNTERS, np.int32)
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -70,10 +70,10 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 # Sets too small to differ in one n-gram only match as a whole, by digest.
                 length = n - -(-percent * n // 100) + 1 if 100 * n >= percent * (n + 1) else 0
                 rare = grams[np.lexsort((grams, counts[_counter(grams)]))[:length]]
-                rows.append((doc, n, blake2b(grams.tobytes(), digest_size=16).digest(), rare.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "prefix"])
+                rows.append((doc, n, blake2b(grams.tobytes(), digest_size=16).digest(), rare.view(np.int64), _sketch(grams)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "prefix", "sketch"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return stored(docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, n int, digest binary, prefix array<long>"), "prefixes")
+    return stored(docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, n int, digest binary, prefix array<long>, sketch binary"), "prefixes")
 
 
 def _overlap(n: Column, m: Column, percent: int) -> Column:
@@ -88,10 +88,29 @@ def _sketch(grams: np.ndarray) -> bytes:
     return out.tobytes()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (``a``, ``b``) whose sets are similar enough, each compared once."""
+def _close(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (``a``, ``b``) whose sketches differ in no more parts than similar sets may."""
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc").alias(name), F.col("grams").alias(f"set_{name}"))
+        return groups.select(F.col("doc").alias(name), F.struct("n", "sketch").alias(f"of_{name}"))
+
+    @F.pandas_udf("int")
+    def parts(x: pd.Series, y: pd.Series) -> pd.Series:
+        both = (np.frombuffer(b"".join(z), np.uint8).reshape(-1, SKETCH) for z in (x, y))
+        return pd.Series(np.not_equal(*both).sum(1, dtype=np.int32))
+    n, m = F.col("of_a.n"), F.col("of_b.n")
+    full = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+    return full.filter(parts("of_a.sketch", "of_b.sketch") <= n + m - 2 * _overlap(n, m, percent)).select("a", "b")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the distinct pairs (``a``, ``b``) whose sets are similar enough, each compared once."""
+    kind = pairs.schema["a"].dataType.simpleString()
+    pairs = stored(pairs, "pairs")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([(doc, grams.tobytes()) for doc, grams in _sets(batch, words)], columns=["doc", "grams"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,8 +120,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 same.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[np.array(same, bool), ["a", "b"]]
-    kind = pairs.schema["a"].dataType.simpleString()
-    full = pairs.distinct().join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
+    sets = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInPandas(fill, f"doc {kind}, grams binary"), "sets")
+    full = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
     return stored(full.mapInPandas(compare, f"a {kind}, b {kind}"), "similar-pairs")
 
 
@@ -110,6 +129,7 @@ def _cross_pairs(meetings: DataFrame, percent: int) -> DataFrame:
     """Pairs that meet in an n-gram, lie in different components and pass all filters."""
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups in whole_groups(batches, ["gram"]):
+            left, right = [], []
             for _, g in groups.groupby("gram", sort=False):
                 doc, n, at, part = (g[c].to_numpy() for c in ("doc", "n", "at", "component"))
                 rest = np.frombuffer(b"".join(g["sketch"]), np.uint8).reshape(len(g), SKETCH)
@@ -120,7 +140,10 @@ def _cross_pairs(meetings: DataFrame, percent: int) -> DataFrame:
                     fits &= np.minimum(n - at, n[i] - at[i]) >= need
                     near = np.flatnonzero(fits)
                     near = near[(rest[near] != rest[i]).sum(1) <= (n + n[i] - 2 * need)[near]]
-                    yield pd.DataFrame({"a": np.minimum(doc[near], doc[i]), "b": np.maximum(doc[near], doc[i])})
+                    left.append(np.minimum(doc[near], doc[i]))
+                    right.append(np.maximum(doc[near], doc[i]))
+            if left:
+                yield pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)}).drop_duplicates()
     kind = meetings.schema["doc"].dataType.simpleString()
     return meetings.repartition("gram").sortWithinPartitions("gram").mapInPandas(meet, f"a {kind}, b {kind}")
 
@@ -137,31 +160,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     found = _prefixes(docs, words, percent)
     groups = stored(found.filter("n > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.count("*").alias("copies")), "equal-sets")
+        F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")), "equal-sets")
     gram = Window.partitionBy("gram")
     meetings = groups.filter("doc IS NOT NULL").select("doc", "n", F.posexplode("prefix").alias("at", "gram"))
     # The document that has the n-gram foremost differs least from the others: it is their hub.
     meetings = stored(meetings.withColumn("members", F.count("*").over(gram)).filter("members > 1").withColumn(
         "hub", F.min(F.struct("at", "doc", "n")).over(gram)), "meetings")
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(doc, len(g), g.tobytes(), _sketch(g)) for doc, g in _sets(batch, words)]
-            yield pd.DataFrame(rows, columns=["doc", "n", "grams", "sketch"])
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    met = meetings.select(F.col("doc").alias("doc_id")).distinct()
-    full = stored(docs.select("doc_id", "text").join(met, "doc_id", "left_semi").mapInPandas(
-        sets, f"doc {kind}, n int, grams binary, sketch binary"), "sets")
-
     n, m = F.col("n"), F.col("hub.n")
     spokes = meetings.filter((F.col("doc") != F.col("hub.doc")) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
                              & (F.least(n - F.col("at"), m - F.col("hub.at")) >= _overlap(n, m, percent)))
-    links = _similar(spokes.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")), full, percent)
+    pairs = spokes.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b"))
+    links = _similar(_close(pairs, groups, percent), docs, words, percent)
     joined = components(links).withColumnRenamed("node", "doc")
-    placed = meetings.select("gram", "doc", "n", "at").join(joined, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    # Where only two met, they have been compared.
+    placed = meetings.filter("members > 2").select("gram", "doc", "n", "at").join(joined, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     apart = placed.withColumns({"lowest": F.min("component").over(gram), "highest": F.max("component").over(gram)}).filter("lowest != highest")
-    apart = apart.select("gram", "doc", "n", "at", "component").join(full.select("doc", "sketch"), "doc")
-    more = _similar(_cross_pairs(apart, percent), full, percent)
+    apart = apart.select("gram", "doc", "n", "at", "component").join(groups.select("doc", "sketch"), "doc")
+    more = _similar(_cross_pairs(apart, percent).distinct(), docs, words, percent)
     final = components(joined.select(F.col("doc").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("node", "doc")
 
     named = groups.select("digest", "doc", "copies").join(final, "doc", "left").select(
