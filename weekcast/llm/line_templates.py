@@ -68,7 +68,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     text. Lines end at a newline; blank ones stay. A NULL text stays NULL. Rows are told apart by id and text.
     """
     source = docs.select("doc_id", "text")
-    masked = F.regexp_replace(F.regexp_replace(F.trim("line"), r"\S*[0-9]\S*", FIELD), r"\s+", " ")
+    masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)
     lines = source.select("doc_id", F.xxhash64("text").alias("source"), F.posexplode(F.split(plain_text(), "\n")).alias("at", "line")).select(
         "doc_id", "source", "at", masked.alias("line")).filter("line != ''")
     keyed = lines.select("*", _leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("key"))
