@@ -46,7 +46,6 @@ TREND_BETAS = (0.05, 0.1, 0.2)
 DAMPED_PHIS = (0.8, 0.9, 0.98)
 # Parameter counts used in AICc: SES, Holt, damped trend.
 ETS_K = {"ses": 3, "holt": 5, "damped": 6}
-ETS_MIN_WEEKS = 6
 
 # ADIDA chooses its smoothing constant on the aggregated series from these values.
 ADIDA_ALPHAS = (0.1, 0.2, 0.3)
@@ -196,7 +195,7 @@ def ets_auto(ys: Column, h: int = 12) -> Column:
     Returns struct(model, alpha, beta, phi, sse, aicc, predicted_qty, level,
     trend), where level and trend are the chosen fit's final state (trend 0 for
     SES), enough to forecast again without refitting (``ets_from_state``).
-    Series shorter than six weeks use SES with alpha 0.1. The grid is a literal array,
+    Series too short to score any candidate keep the first, SES with alpha 0.1. The grid is a literal array,
     fitted with ``transform`` inside the row (no join with the grid); the
     best candidate is kept by a fold over the scored candidates.
     """
@@ -222,11 +221,7 @@ def ets_auto(ys: Column, h: int = 12) -> Column:
                      DNULL().alias("predicted_qty"), DNULL().alias("level"), DNULL().alias("trend"))
     best = F.aggregate(scored, empty,
                        lambda b, c: F.when(b["model"].isNull() | (c["aicc"] < b["aicc"]), c).otherwise(b))
-    fallback = _let(ses_state(ys, 0.1), lambda s: F.struct(
-        F.lit("ses").alias("model"), F.lit(0.1).alias("alpha"), DNULL().alias("beta"), DNULL().alias("phi"),
-        s["sse"].alias("sse"), _aicc(n, s["sse"], ETS_K["ses"]).alias("aicc"),
-        (F.lit(float(h)) * s["l"]).alias("predicted_qty"), s["l"].alias("level"), D0().alias("trend")))
-    return F.when(n < ETS_MIN_WEEKS, fallback).otherwise(best)
+    return best
 
 
 def ets_from_state(level: Column, trend: Column, phi: Column, h: int) -> Column:
@@ -292,9 +287,11 @@ def ar1_fit(ys: Column) -> Column:
     slope is NULL when the lagged values are constant; mean is the mean of all n values.
     """
     n = F.size(ys)
+    # Values are summed as distances from the first, so that a constant lag gives exactly 0.
+    first = F.try_element_at(ys, F.lit(1))
 
     def step(s, t):
-        x, y = F.try_element_at(ys, t - 1), F.try_element_at(ys, t)
+        x, y = F.try_element_at(ys, t - 1) - first, F.try_element_at(ys, t) - first
         return F.struct((s["sx"] + x).alias("sx"), (s["sy"] + y).alias("sy"),
                         (s["sxx"] + x * x).alias("sxx"), (s["sxy"] + x * y).alias("sxy"))
 
@@ -302,8 +299,8 @@ def ar1_fit(ys: Column) -> Column:
         m = (n - 1).cast("double")
         den = m * s["sxx"] - s["sx"] * s["sx"]
         slope = F.when((n >= 2) & (den != 0), (m * s["sxy"] - s["sx"] * s["sy"]) / den)
-        intercept = F.try_divide(s["sy"] - slope * s["sx"], m)
-        mean = F.try_divide(F.try_element_at(ys, F.lit(1)) + s["sy"], n.cast("double"))
+        intercept = F.try_divide(s["sy"] - slope * s["sx"], m) + first * (1 - slope)
+        mean = first + F.try_divide(s["sy"], n.cast("double"))
         return F.struct(intercept.alias("intercept"), slope.alias("slope"), mean.alias("mean"))
 
     zero = F.struct(D0().alias("sx"), D0().alias("sy"), D0().alias("sxx"), D0().alias("sxy"))

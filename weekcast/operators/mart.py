@@ -286,8 +286,8 @@ def vpn_info_detail(info: DataFrame, merch_codes: DataFrame) -> DataFrame:
         "style", F.col("item_desc").alias("style_desc"), "lc_color", "color_desc", "phase")
 
 
-def brand_vpn_count(info: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def brand_vpn_count(info: DataFrame, approximate: bool = False) -> DataFrame:
     """Distinct vpns per (brand code, brand name, category); NULLs form their own groups."""
-    count = (F.approx_count_distinct("vpn", rsd) if approximate else F.count_distinct("vpn"))
+    count = (F.hll_sketch_estimate(F.hll_sketch_agg("vpn", F.lit(14))) if approximate else F.count_distinct("vpn"))
     return (info.groupBy("brand_code", "brand_name", "category")
             .agg(count.cast("long").alias("vpn_count")))

@@ -15,11 +15,12 @@ def display_qty(business_list: DataFrame) -> DataFrame:
     """Total minimum display quantity per business-list line: per-store quantity x stores.
 
     Lines without a display quantity are dropped; ``Online`` counts as 0. Both
-    numbers are whole numbers after trimming spaces, else the total is NULL.
+    numbers are whole numbers after trimming spaces, else the total is NULL, as
+    it is where the product exceeds an integer.
     """
     per_store = F.when(F.col("min_display") == ONLINE, F.lit(0)).otherwise(whole_number("min_display"))
     return (business_list.where(F.col("min_display").isNotNull())
-            .select("vpn", (per_store * whole_number("stores")).cast("int").alias("total_display_qty"),
+            .select("vpn", F.try_multiply(per_store, whole_number("stores")).alias("total_display_qty"),
                     "lead_weeks"))
 
 

@@ -36,15 +36,17 @@ def traffic_month_indicators(store_traffic: DataFrame) -> DataFrame:
 
 
 def holiday_weeks(weeks: DataFrame, holidays: DataFrame, week_col: str = "week_start_date") -> DataFrame:
-    """Tag each week (a Monday) with 1 when a holiday falls in it, else 0.
+    """Tag each week (a Monday) with 1 when a holiday falls in it, else 0; NULL in years without listed holidays.
 
     Holidays are reduced to their distinct Mondays first (bounded by the holiday
     list), then left-joined to the weeks.
     """
     tagged = holidays.select(monday("holiday").alias("_week")).distinct().withColumn("_h", F.lit(1))
+    listed = holidays.select(F.year("holiday").alias("_year")).distinct()
     return (weeks.join(tagged, weeks[week_col] == tagged["_week"], "left")
-            .withColumn("holiday", F.coalesce("_h", F.lit(0)))
-            .drop("_week", "_h"))
+            .join(F.broadcast(listed), F.year(weeks[week_col]) == F.col("_year"), "left")
+            .withColumn("holiday", F.coalesce("_h", F.when(F.col("_year").isNotNull(), 0)))
+            .drop("_week", "_h", "_year"))
 
 
 def weekly_prices(product_feed: DataFrame, vpn_map: DataFrame, region: str,

@@ -95,7 +95,7 @@ def build_mart(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, store:
     review = brand_review_list(out["sales"], out["vpn_info"], cutoff)
     if review is not None:
         out["review_list"] = store.write("review_list", review)
-        write_csv_folder(out["review_list"], f"{store.root}/item_list_by_brand_class_{cutoff.isoformat()}")
+        write_csv_folder(out["review_list"], f"{store.root}/brand_review_{cutoff.isoformat()}")
     return out
 
 
@@ -116,7 +116,7 @@ def brand_review(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
         return spark.createDataFrame([], "brand_code string, brand_name string, category string, vpn_count bigint")
     store = _store(spark, out_dir, "review")
     written = store.write("review_list", review)
-    write_csv_folder(written, f"{store.root}/item_list_by_brand_class_{cutoff.isoformat()}")
+    write_csv_folder(written, f"{store.root}/brand_review_{cutoff.isoformat()}")
     return written
 
 

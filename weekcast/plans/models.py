@@ -636,11 +636,7 @@ best AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vpn ORDER BY aicc, ord) AS rn FROM scored) WHERE rn = 1),
 ets_fit AS (
   SELECT b.vpn, b.predicted_qty, b.model, b.alpha, b.beta, b.phi, b.sse, b.aicc, b.level, b.trend, b.n
-  FROM best b WHERE b.n >= {fc.ETS_MIN_WEEKS}
-  UNION ALL
-  SELECT s.vpn, s.predicted_qty, 'ses', 0.1, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), s.sse, s.aicc, s.level,
-         s.trend, s.n
-  FROM scored s WHERE s.ord = 0 AND s.n < {fc.ETS_MIN_WEEKS}),
+  FROM best b),
 ets_choice AS (SELECT vpn, predicted_qty, model, alpha, beta, phi, sse, aicc FROM ets_fit)"""
 
 

@@ -21,6 +21,9 @@ from weekcast.operators.keys import require_valid_keys
 
 MODES = ("train", "predict")
 
+# Keys keep their outer spaces, quotes and backslashes in files.
+CSV_FORMAT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
 
 class TableStore:
     """Tables written by one run under ``root``.
@@ -73,7 +76,7 @@ def write_report(df: DataFrame, root: str, mode: str, cutoff: dt.date, model: st
         raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
     tagged = df.withColumns({"mode": F.lit(mode), "cutoff": F.lit(cutoff.isoformat()), "model": F.lit(model)})
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).partitionBy("mode", "cutoff", "model").csv(root))
+     .options(**CSV_FORMAT).partitionBy("mode", "cutoff", "model").csv(root))
     return f"{root.rstrip('/')}/mode={mode}/cutoff={cutoff.isoformat()}/model={model}"
 
 
@@ -83,10 +86,10 @@ def read_report(spark: SparkSession, root: str, schema: T.StructType, mode: str,
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
     folder = f"{root.rstrip('/')}/mode={mode}/cutoff={cutoff.isoformat()}/model={model}"
-    return spark.read.schema(schema).option("header", True).csv(folder)
+    return spark.read.schema(schema).options(**CSV_FORMAT).csv(folder)
 
 
 def write_csv_folder(df: DataFrame, folder: str) -> str:
     """Write a result as header CSV parts into a new folder (fails if it exists)."""
-    df.write.mode("errorifexists").option("header", True).csv(folder)
+    df.write.mode("errorifexists").options(**CSV_FORMAT).csv(folder)
     return folder

@@ -71,8 +71,10 @@ def current_latest_stock(spark: SparkSession, sink: str) -> DataFrame:
     empty = spark.createDataFrame([], "style string, stock_level bigint")
     try:
         dates = spark.read.parquet(f"{sink}/dates")
-    except AnalysisException:
-        return empty
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty  # nothing has arrived yet
     chosen = dates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     marks = dates.join(chosen, ["batch_id", "attempt"])
     latest = marks.agg(F.max("load_date")).first()[0]
@@ -81,10 +83,7 @@ def current_latest_stock(spark: SparkSession, sink: str) -> DataFrame:
             marks.where(F.col("load_date") == latest).select("batch_id", "attempt").collect()]
     if latest is None or not keep:
         return empty
-    try:
-        rows = spark.read.parquet(f"{sink}/rows")
-    except AnalysisException:
-        return empty
+    rows = spark.read.parquet(f"{sink}/rows")
     attempts = spark.createDataFrame(keep, "batch_id long, attempt string")
     rows = (rows.where(F.col("batch_id").isin([b for b, _ in keep]))
             .join(attempts, ["batch_id", "attempt"], "left_semi"))
