@@ -32,7 +32,7 @@ SKETCH = 256      # parts of the hash range in which the rest of two sets is com
 
 def _sets(batch: pd.DataFrame, words: int) -> Iterator[tuple[object, np.ndarray]]:
     named = iter(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None))
-    for texts in slices(batch["text"]):
+    for texts in slices(batch["text"], chars=1_000_000):  # numpy needs some 50 bytes a character
         for grams in shingle_sets(texts, words):
             yield next(named), grams
 
