@@ -56,8 +56,13 @@ def _templates(lines: DataFrame, *parts: str) -> DataFrame:
 
 
 def _leaf(line: Column) -> Column:
-    words = F.split(line, " ")
-    return F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.xxhash64(spaces, F.substring_index(line, " ", LEADING_WORDS))
+
+
+def _masked(line: Column) -> Column:
+    """The line with a field for each word that has a digit; most lines have none and skip the replacement."""
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(line)
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -68,13 +73,12 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     text. Lines end at a newline; blank ones stay. A NULL text stays NULL. Rows are told apart by id and text.
     """
     source = docs.select("doc_id", "text")
-    masked = F.regexp_replace(F.trim("line"), r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)
-    lines = source.select("doc_id", F.xxhash64("text").alias("source"), F.posexplode(F.split(plain_text(), "\n")).alias("at", "line")).select(
-        "doc_id", "source", "at", masked.alias("line")).filter("line != ''")
+    lines = source.select("doc_id", F.xxhash64("text").alias("source"), F.posexplode(F.split(plain_text(), "\n")).alias("at", "line")).filter(
+        F.trim("line") != "").select("doc_id", "source", "at", _masked(F.trim("line")).alias("line"))
     keyed = lines.select("*", _leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("key"))
     places = stored(keyed.select("doc_id", "source", "at", "leaf", "key"), "line-places")
     busy = stored(places.select("leaf", "source").distinct().groupBy("leaf").count().filter(F.col("count") >= RECURRING).select("leaf"), "busy-leaves")
-    different = keyed.join(busy, "leaf", "left_semi").groupBy("leaf", "key").agg(F.first("line").alias("line"))
+    different = keyed.join(busy, "leaf", "left_semi").select("leaf", "key", "line").distinct()
     part = F.pmod("key", F.lit(SPLITS)).alias("part")
     first = stored(_templates(different.select("leaf", "key", "line", part), "leaf", "part"), "part-templates")
     whole = _templates(first.select("leaf", F.col("template").alias("line")).distinct(), "leaf")
