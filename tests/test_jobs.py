@@ -108,7 +108,7 @@ def test_backtest_summary_equals_brute_force_over_cutoffs(spark, sf001, plan, tm
     cutoffs = [shift_months(DEFAULT_CUTOFF, -k) for k in range(3)]
     assert {c for c, _ in got} == set(cutoffs) and len(got) == 9
     for c in cutoffs:
-        rows = SeriesPlan(plan.weekly, c).best_model_report.collect()
+        rows = jobs.train_job(spark, sf001, cutoff=c, out_dir=str(tmp_path / f"train-{c}")).collect()
         for model, col in (("sales_vel", "vel_mape"), ("ets", "ets_mape"), ("croston", "croston_mape")):
             apes = sorted(r[col] for r in rows if r[col] is not None)
             g = got[(c, model)]

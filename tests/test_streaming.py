@@ -65,6 +65,9 @@ def test_sales_stream_survives_restarts_and_compaction(spark, tmp_path):
             assert upto is not None
             assert _same(sales.current_weekly_sales(spark, sink), batch) is None, i
             assert sales.compact_weekly_sales(spark, sink) == upto
+        later = DEFAULT_CUTOFF + dt.timedelta(days=7)  # a line of the first days of July counts from here on
+        batch = m.style_weekly_sales(spark.createDataFrame(landed, schema), later, with_lines=True)
+        assert _same(sales.current_weekly_sales(spark, sink, later), batch) is None, i
     older = sales._rows_after_snapshot(spark, sink, upto).where(f"batch_id < {upto}")
     assert older.count() == 0
 

@@ -124,6 +124,14 @@ def in_stock_recent_full(product_feed: DataFrame, as_of: dt.date, region: str =
 
 # ---------------------------------------------------------------- sales
 
+def core_sales_lines(sales_detail: DataFrame, stores=CORE_STORES) -> DataFrame:
+    """Till lines of any date that can count: valid date (as ``order_day``), core store, qty > 0."""
+    return (sales_detail
+            .where(F.col("loc_code").isin(*stores) & (F.col("dtl_qty") > 0))
+            .withColumn("order_day", parse_ymd("order_date"))
+            .where(F.col("order_day").isNotNull()))
+
+
 def counted_sales_lines(sales_detail: DataFrame, cutoff: dt.date,
                         stores=CORE_STORES, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Till lines that count: valid date in [cutoff - history_days, cutoff], core store, qty > 0.
@@ -132,12 +140,8 @@ def counted_sales_lines(sales_detail: DataFrame, cutoff: dt.date,
     and pushes down to the Parquet scan; the parsed date then drops bad text.
     """
     start = cutoff - dt.timedelta(days=history_days)
-    day = parse_ymd("order_date")
-    return (sales_detail
-            .where(F.col("order_date").between(ymd_text(start), ymd_text(cutoff))
-                   & F.col("loc_code").isin(*stores) & (F.col("dtl_qty") > 0))
-            .withColumn("order_day", day)
-            .where(F.col("order_day").between(lit_date(start), lit_date(cutoff))))
+    dated = sales_detail.where(F.col("order_date").between(ymd_text(start), ymd_text(cutoff)))
+    return core_sales_lines(dated, stores).where(F.col("order_day").between(lit_date(start), lit_date(cutoff)))
 
 
 def style_weekly_sales(sales_detail: DataFrame, cutoff: dt.date, with_lines: bool = False) -> DataFrame:
@@ -154,6 +158,25 @@ def style_weekly_sales(sales_detail: DataFrame, cutoff: dt.date, with_lines: boo
             .agg(*aggs))
 
 
+def style_weekly_sales_by_cutoff(sales_detail: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
+    """Weekly quantity per style as ``style_weekly_sales`` counts it at each cutoff, from one scan.
+
+    Columns: cutoff, style, order_week, qty. Every cutoff has its own trailing
+    year; the lines are summed once, with one total per cutoff.
+    """
+    last = max(cutoffs)
+    lines = counted_sales_lines(sales_detail, last, history_days=HISTORY_DAYS + (last - min(cutoffs)).days)
+
+    def total(cutoff):
+        counts = F.col("order_day").between(lit_date(cutoff - dt.timedelta(days=HISTORY_DAYS)), lit_date(cutoff))
+        return F.struct(lit_date(cutoff).alias("cutoff"), F.sum(F.when(counts, F.col("dtl_qty"))).alias("qty"))
+
+    return (lines.groupBy("style", monday("order_day").alias("order_week"))
+            .agg(F.array(*[total(c) for c in cutoffs]).alias("totals"))
+            .select("style", "order_week", F.inline("totals"))
+            .where(F.col("qty").isNotNull()))
+
+
 def add_weekly_totals(old: DataFrame, delta: DataFrame, keys=("style", "order_week")) -> DataFrame:
     """Per key of ``delta``: the old table's totals plus the delta's (qty, amt, n_lines).
 

@@ -217,20 +217,25 @@ def backtest_summary(spark, data_dir, cutoff=DEFAULT_CUTOFF, origins: int = 4, o
     """Train-mode scoring repeated at rolling cutoffs, summarised per cutoff and model.
 
     The cutoffs are the given one and 1 .. origins-1 calendar months before it
-    (same day of the month, clamped to the month's length). At each, the series are split, velocity, automatic
-    smoothing and Croston are scored on that cutoff's hold-out and the best is
-    chosen, exactly as the train job does; the per-vpn reports of all cutoffs
-    are written as one table keyed by (cutoff, vpn), and the summary (vpns
-    scored, mean and median error, times chosen) is written and returned. It
-    shows whether a model's lead holds across origins. All cutoffs read the
-    same written mart table; their per-vpn profiles are the same plan, so
-    Spark reuses one shuffle for them.
+    (same day of the month, clamped to the month's length). At each, the series
+    of its own trailing year are split, velocity, automatic smoothing and
+    Croston are scored on that cutoff's hold-out and the best is chosen, exactly
+    as the train job does; the per-vpn reports of all cutoffs are written as one
+    table keyed by (cutoff, vpn), and the summary (vpns scored, mean and median
+    error, times chosen) is written and returned. It shows whether a model's
+    lead holds across origins. One scan of the till lines gives the weekly sales
+    of all cutoffs, written by cutoff, so each report reads only its own.
     """
     cutoff = as_date(cutoff)
     store = _store(spark, out_dir, "backtest")
-    weekly = _mart_sales(spark, data_dir, cutoff, store)
-    reports = [SeriesPlan(weekly, shift_months(cutoff, -k)).best_model_report
-               .withColumn("cutoff", F.lit(shift_months(cutoff, -k))) for k in range(origins)]
+    cutoffs = [shift_months(cutoff, -k) for k in range(origins)]
+    mart = MartPlan(spark, data_dir, cutoff)
+    by_cutoff = m.basic_style_weekly_sales(m.style_weekly_sales_by_cutoff(mart.tables.sales_detail, cutoffs),
+                                           mart.basic_style_keys, mart.in_stock_latest)
+    weekly = store.write("sales_by_cutoff", by_cutoff.join(mart.item_vpn_map.withColumnRenamed("item", "style"), "style")
+                         .groupBy("cutoff", "vpn", "order_week").agg(F.sum("qty").alias("qty")), partition_by=["cutoff"])
+    reports = [SeriesPlan(weekly.where(F.col("cutoff") == F.lit(c)), c).best_model_report.withColumn("cutoff", F.lit(c))
+               for c in cutoffs]
     per_vpn = functools.reduce(DataFrame.unionByName, reports)
     table = store.write("backtest_reports", per_vpn, keys=["cutoff", "vpn"])
     return store.write("backtest_summary", ev.backtest_summary(table), keys=["cutoff", "model"])

@@ -230,6 +230,9 @@ _PO_LO = f"DATE '{(_C - dt.timedelta(days=180)).isoformat()}'"
 _PO_HI = f"DATE '{(_C - dt.timedelta(days=90)).isoformat()}'"
 _RECENT = f"DATE '{(_C - dt.timedelta(days=_C.weekday()) - dt.timedelta(days=90)).isoformat()}'"
 
+# The trailing year of sales days that the mart counts.
+SALES_WINDOW_SQL = f"d BETWEEN {_START_SQL} AND {_C_SQL}"
+
 MART_CTES_SQL = f"""
 brand AS (SELECT DISTINCT code AS brand_code, name AS brand_name FROM merch_codes WHERE code_type = 'BRAND'),
 basic_items AS (
@@ -253,7 +256,7 @@ sales_lines AS (
     AND loc_code IN ('148', '168', '188', '210', '228') AND dtl_qty > 0),
 style_weekly_sales AS (
   SELECT style, CAST(date_trunc('week', d) AS DATE) AS order_week, sum(dtl_qty) AS qty, sum(amt_hkd) AS amt
-  FROM sales_lines WHERE d BETWEEN {_START_SQL} AND {_C_SQL} GROUP BY 1, 2),
+  FROM sales_lines WHERE {SALES_WINDOW_SQL} GROUP BY 1, 2),
 basic_style_weekly_sales AS (
   SELECT * FROM style_weekly_sales
   WHERE style IN (SELECT style FROM basic_styles) AND style IN (SELECT style FROM in_stock_latest)),

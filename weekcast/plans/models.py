@@ -727,12 +727,14 @@ BEST_MODEL_SQL = _with(_TRAIN, _STATS_CTE, _VEL_CTE, _GT_CTE, _ets_choice_cte(),
                        _BEST_REPORT_CTE, "x AS (SELECT 1) SELECT vpn, best_model FROM best_model_report")
 
 def _best_report_at(cutoff) -> str:
-    """Best-model report of one cutoff's split over the default-cutoff mart, with a cutoff column."""
+    """Best-model report of one cutoff over the mart of that cutoff, with a cutoff column."""
+    from weekcast.plans.mart import SALES_WINDOW_SQL
     split = Split.from_cutoff(cutoff)
     t, c = f"DATE '{split.train_end.isoformat()}'", f"DATE '{split.cutoff.isoformat()}'"
     limit = f"DATE '{split.valid_first_week_limit.isoformat()}'"
-    return _with(_series_ctes(t, limit), _STATS_CTE, _VEL_CTE, _gt_cte(t, c), _ets_choice_cte(), _CROSTON_CTE,
-                 _BEST_REPORT_CTE, f"x AS (SELECT 1) SELECT *, {c} AS cutoff FROM best_model_report")
+    report = _with(_series_ctes(t, limit), _STATS_CTE, _VEL_CTE, _gt_cte(t, c), _ets_choice_cte(), _CROSTON_CTE,
+                   _BEST_REPORT_CTE, f"x AS (SELECT 1) SELECT *, {c} AS cutoff FROM best_model_report")
+    return report.replace(SALES_WINDOW_SQL, f"d BETWEEN {c} - 365 AND {c}")
 
 
 # The train scoring at the cutoff and 1..3 months before it, summarised per
