@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import diff_rows, spark_rows
 from weekcast.operators import evaluate as ev
 from weekcast.operators import forecast as fc
+from weekcast.operators.keys import KeyViolation, upsert
 from weekcast.plans import jobs, models
 from weekcast.plans.models import SeriesPlan
 from weekcast.sources.store import TableStore
@@ -58,7 +59,6 @@ def test_table_store_refuses_bad_keys_and_versions(spark, tmp_path):
     assert store.write("t", df, keys=["k"]).count() == 2
     assert store.write("t", df.where("k = 1"), keys=["k"]).count() == 1
     assert store.read("t", 1).count() == 2
-    from weekcast.operators.keys import KeyViolation
     with pytest.raises(KeyViolation):
         store.write("t", df.unionByName(df), keys=["k"])
     assert store.versions["t"] == 2
@@ -149,3 +149,18 @@ def test_velocity_prediction_written_in_two_places(spark, sf001, tmp_path):
     published = spark.read.schema(jobs.PREDICTION_SCHEMA).option("header", True).csv(
         str(out / "published" / "prediction_2025-06-30"))
     assert _same(published, table.select("vpn", "predicted_qty")) is None
+
+
+def test_a_second_store_reads_appends_and_upserts_what_the_first_wrote(spark, tmp_path):
+    root = str(tmp_path / "shared")
+    rows = "vpn string, qty int"
+    TableStore(spark, root).write("sales", spark.createDataFrame([("a", 1), ("b", 2)], rows), keys=["vpn"])
+    second = TableStore(spark, root)
+    second.append("sales", spark.createDataFrame([("c", 3)], rows), keys=["vpn"])
+    with pytest.raises(KeyViolation):
+        second.append("sales", spark.createDataFrame([("c", 4)], rows), keys=["vpn"])
+    third = TableStore(spark, root)
+    assert sorted(map(tuple, third.read("sales").collect())) == [("a", 1), ("b", 2), ("c", 3)]
+    third.write("sales", upsert(third.read("sales"), spark.createDataFrame([("a", 9)], rows), ["vpn"]), keys=["vpn"])
+    assert sorted(map(tuple, TableStore(spark, root).read("sales").collect())) == [("a", 9), ("b", 2), ("c", 3)]
+    assert TableStore(spark, root).read("sales", 1).count() == 2

@@ -12,7 +12,9 @@ replaces only that report's folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,31 +28,44 @@ CSV_FORMAT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrail
 
 
 class TableStore:
-    """Tables written by one run under ``root``.
+    """Versioned tables under ``root``, shared by all runs that open the same folder.
 
-    Every write attempt goes to ``root/<name>/attempt-<n>``; an attempt whose
-    declared keys hold NULLs or repeats raises and is never registered, so no
-    version ever reads it. ``versions[name]`` is the number of registered
-    versions of ``name``.
+    Every write goes to a new folder ``root/<name>/attempt-<id>``. Only when its
+    declared keys are free of NULLs and repeats is it recorded as the next
+    version in ``root/<name>/versions``; a refused or broken write leaves the
+    old version current. One run writes a table at a time; any number may read.
+    ``versions[name]`` is the newest version of a table that this store has used.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.versions: dict[str, int] = {}
-        self._attempts: dict[str, int] = {}
         self._paths: dict[tuple[str, int], str] = {}
 
+    def _open(self, name: str) -> None:
+        """Learn the versions that earlier runs recorded: one short row for each write."""
+        if name in self.versions:
+            return
+        try:
+            marks = self.spark.read.schema("version int, folder string").parquet(f"{self.root}/{name}/versions")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return  # never written
+        self._paths |= {(name, r["version"]): f"{self.root}/{name}/{r['folder']}" for r in marks.collect()}
+        self.versions[name] = max(version for table, version in self._paths if table == name)
+
     def path(self, name: str, version: int | None = None) -> str:
-        v = self.versions[name] if version is None else version
-        return self._paths[(name, v)]
+        self._open(name)
+        return self._paths[(name, self.versions[name] if version is None else version)]
 
     def write(self, name: str, df: DataFrame, keys: list[str] | None = None,
               partition_by: list[str] | None = None) -> DataFrame:
         """Write a new version of ``name``; refuse it when declared keys are NULL or repeated."""
-        attempt = self._attempts.get(name, 0) + 1
-        self._attempts[name] = attempt
-        folder = f"{self.root}/{name}/attempt-{attempt:04d}"
+        self._open(name)
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{name}/{attempt}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -58,10 +73,16 @@ class TableStore:
         if keys:
             require_valid_keys(self.spark.read.parquet(folder), keys, name)
         version = self.versions.get(name, 0) + 1
+        mark = self.spark.range(1, numPartitions=1).select(F.lit(version).alias("version"), F.lit(attempt).alias("folder"))
+        mark.write.mode("append").parquet(f"{self.root}/{name}/versions")
         self._paths[(name, version)] = folder
         self.versions[name] = version
         return self.read(name)
 
+    def append(self, name: str, df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+        """Write the current rows and those of ``df`` as the next version."""
+        return self.write(name, self.read(name).unionByName(df), keys)
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(name, version))
 
