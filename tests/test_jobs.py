@@ -137,3 +137,10 @@ def test_mart_build_tables_equal_the_lazy_mart_queries(spark, sf001, tmp_path):
     assert _same(out["sales"], mart.vpn_weekly_sales(spark, sf001)) is None
     assert _same(out["vpn_style_map"], mart.vpn_style_map(spark, sf001)) is None
     assert _same(out["in_stock_latest"], mart.in_stock_latest(spark, sf001)) is None
+
+
+def test_jobs_start_from_a_stored_mart(spark, sf001, tmp_path):
+    mart_dir, nowhere = str(tmp_path / "stored"), str(tmp_path / "no-tables")
+    jobs.mart_build(spark, sf001, out_dir=mart_dir)
+    for job in (jobs.history_flag_job, jobs.train_job):
+        assert _same(job(spark, nowhere, mart_dir=mart_dir), job(spark, sf001)) is None

@@ -120,26 +120,29 @@ def brand_review(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
     return written
 
 
-def _mart_sales(spark, data_dir, cutoff, store: TableStore) -> DataFrame:
+def _mart_sales(spark, data_dir, cutoff, store: TableStore, mart_dir: str | None = None) -> DataFrame:
+    """The mart's sales: those that ``mart_build`` wrote to ``mart_dir`` for this cutoff, or built anew."""
+    if mart_dir:
+        return TableStore(spark, mart_dir).read("sales")
     return store.write("sales", MartPlan(spark, data_dir, cutoff).vpn_weekly_sales, keys=["vpn", "order_week"])
 
 
 # ---------------------------------------------------------------- classification
 
-def trend_classification_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, train_end=None, out_dir=None):
+def trend_classification_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, train_end=None, out_dir=None, mart_dir=None):
     """Classify every mart vpn by demand pattern and history length; write the table and counts."""
     store = _store(spark, out_dir, "trend")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff, train_end)
+    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store, mart_dir), cutoff, train_end)
     table = store.write("trend_classification", plan.trend_classification, keys=["vpn"])
     counts = store.write("trend_class_counts", cl.class_counts(table))
     log.info("trend classification counts: %s", [r.asDict() for r in counts.collect()])
     return table
 
 
-def history_flag_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, train_end=None, out_dir=None):
+def history_flag_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, train_end=None, out_dir=None, mart_dir=None):
     """Flag every mart vpn by history length up to the training end; write the table and counts."""
     store = _store(spark, out_dir, "history")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff, train_end)
+    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store, mart_dir), cutoff, train_end)
     table = store.write("history_flag", plan.history_flag, keys=["vpn"])
     counts = store.write("history_counts", table.groupBy("history").agg(F.count(F.lit(1)).alias("n")))
     log.info("history flag counts: %s", [r.asDict() for r in counts.collect()])
@@ -148,14 +151,15 @@ def history_flag_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, train_end=None, out
 
 # ---------------------------------------------------------------- train / predict / publish
 
-def train(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = None) -> dict[str, DataFrame]:
+def train(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = None,
+          mart_dir: str | None = None) -> dict[str, DataFrame]:
     """Fit velocity, automatic smoothing and Croston on the training window, score, pick the best.
 
     Writes one report per model under mode 'train' and the best-model report.
     """
     cutoff = as_date(cutoff)
     store = store or _store(spark, None, "train")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
+    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store, mart_dir), cutoff)
     best = store.write("best_model_report", plan.best_model_report, keys=["vpn"])
     vel = best.select("vpn", "gt", "sales_vel_pred", "vel_mape")
     reports = f"{store.root}/reports"
@@ -169,9 +173,9 @@ def train(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = Non
     return {"best_model_report": best, "velocity_report": vel, "sales": plan.weekly}
 
 
-def train_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
+def train_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, mart_dir=None):
     """Train job: returns the best-model report per vpn."""
-    return train(spark, data_dir, cutoff, _store(spark, out_dir, "train"))["best_model_report"]
+    return train(spark, data_dir, cutoff, _store(spark, out_dir, "train"), mart_dir)["best_model_report"]
 
 
 def predict(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = None,
