@@ -28,6 +28,7 @@ from weekcast.llm.tokens import slices
 COUNTERS = 2**22  # n-grams are counted by hash in so many counters, whatever their number
 CHUNKS = 64
 SKETCH = 256      # parts of the hash range in which the rest of two sets is compared
+FINE = 4 * SKETCH  # sets of more n-grams differ in every such part, so they have a second sketch that grows with them
 
 
 def _sets(batch: pd.DataFrame, words: int) -> Iterator[tuple[object, np.ndarray]]:
@@ -70,10 +71,10 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 # Sets too small to differ in one n-gram only match as a whole, by digest.
                 length = n - -(-percent * n // 100) + 1 if 100 * n >= percent * (n + 1) else 0
                 rare = grams[np.lexsort((grams, counts[_counter(grams)]))[:length]]
-                rows.append((doc, n, blake2b(grams.tobytes(), digest_size=16).digest(), rare.view(np.int64), _sketch(grams)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "prefix", "sketch"])
+                rows.append((doc, n, blake2b(grams.tobytes(), digest_size=16).digest(), rare.view(np.int64), _sketch(grams), _fine_sketch(grams)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "prefix", "sketch", "fine"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return stored(docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, n int, digest binary, prefix array<long>, sketch binary"), "prefixes")
+    return stored(docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, n int, digest binary, prefix array<long>, sketch binary, fine binary"), "prefixes")
 
 
 def _overlap(n: Column, m: Column, percent: int) -> Column:
@@ -81,25 +82,44 @@ def _overlap(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / (100 + percent))
 
 
-def _sketch(grams: np.ndarray) -> bytes:
+def _sketch(grams: np.ndarray, parts: int = SKETCH) -> bytes:
     """One byte for each part of the hash range: parts that differ between two sets hold a difference each."""
-    out = np.zeros(SKETCH, np.uint8)
-    np.bitwise_xor.at(out, (grams & np.uint64(SKETCH - 1)).astype(np.int64), (grams >> np.uint64(8)).astype(np.uint8))
+    out = np.zeros(parts, np.uint8)
+    np.bitwise_xor.at(out, (grams & np.uint64(parts - 1)).astype(np.int64), (grams >> np.uint64(56)).astype(np.uint8))
     return out.tobytes()
 
 
+def _fine_sketch(grams: np.ndarray) -> bytes:
+    """A sketch with a quarter as many parts as a large set has n-grams, up to a power of two; empty for other sets."""
+    return _sketch(grams, 1 << (len(grams) // 4).bit_length()) if len(grams) > FINE else b""
+
+
+def _differing(x: bytes, y: bytes) -> int:
+    """Parts that differ between two fine sketches; the longer one is folded to the length of the other."""
+    parts = min(len(x), len(y))
+    if not parts:
+        return 0
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(z, np.uint8).reshape(-1, parts)) for z in (x, y))
+    return np.count_nonzero(a != b)
+
+
 def _close(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (``a``, ``b``) whose sketches differ in no more parts than similar sets may."""
     def side(name: str) -> DataFrame:
-        return groups.select(F.col("doc").alias(name), F.struct("n", "sketch").alias(f"of_{name}"))
+        return groups.select(F.col("doc").alias(name), F.struct("n", "sketch", "fine").alias(f"of_{name}"))
 
     @F.pandas_udf("int")
     def parts(x: pd.Series, y: pd.Series) -> pd.Series:
         both = (np.frombuffer(b"".join(z), np.uint8).reshape(-1, SKETCH) for z in (x, y))
         return pd.Series(np.not_equal(*both).sum(1, dtype=np.int32))
+
+    @F.pandas_udf("int")
+    def fine_parts(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([*map(_differing, x, y)], dtype=np.int32)
     n, m = F.col("of_a.n"), F.col("of_b.n")
+    most = n + m - 2 * _overlap(n, m, percent)
     full = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-    return full.filter(parts("of_a.sketch", "of_b.sketch") <= n + m - 2 * _overlap(n, m, percent)).select("a", "b")
+    return full.filter((parts("of_a.sketch", "of_b.sketch") <= most) & (fine_parts("of_a.fine", "of_b.fine") <= most)).select("a", "b")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -160,7 +180,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     found = _prefixes(docs, words, percent)
     groups = stored(found.filter("n > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")), "equal-sets")
+        F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("n", "prefix", "sketch", "fine")), F.count("*").alias("copies")), "equal-sets")
     gram = Window.partitionBy("gram")
     meetings = groups.filter("doc IS NOT NULL").select("doc", "n", F.posexplode("prefix").alias("at", "gram"))
     # The document that has the n-gram foremost differs least from the others: it is their hub.
@@ -177,7 +197,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = meetings.filter("members > 2").select("gram", "doc", "n", "at").join(joined, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     apart = placed.withColumns({"lowest": F.min("component").over(gram), "highest": F.max("component").over(gram)}).filter("lowest != highest")
     apart = apart.select("gram", "doc", "n", "at", "component").join(groups.select("doc", "sketch"), "doc")
-    more = _similar(_cross_pairs(apart, percent).distinct(), docs, words, percent)
+    more = _similar(_close(_cross_pairs(apart, percent), groups, percent), docs, words, percent)
     final = components(joined.select(F.col("doc").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("node", "doc")
 
     named = groups.select("digest", "doc", "copies").join(final, "doc", "left").select(
