@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -49,13 +50,16 @@ def gram_counts(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for _, grams in _sets(batch, words):
                 np.add.at(total, _counter(grams), 1)
-        yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [c.tobytes() for c in np.split(total, CHUNKS)]})
+        yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [compress(c.tobytes(), 1) for c in np.split(total, CHUNKS)]})
 
-    def add(chunk: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in chunk["counts"]).clip(max=2**31 - 1).astype(np.int32)
-        return pd.DataFrame({"chunk": chunk["chunk"].iloc[:1], "counts": [total.tobytes()]})
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(batch["chunk"], batch["counts"]):
+                totals[chunk] = totals.get(chunk, 0) + np.frombuffer(decompress(counts), np.int32).astype(np.int64)
+        yield pd.DataFrame({"chunk": [*totals], "counts": [t.clip(max=2**31 - 1).astype(np.int32).tobytes() for t in totals.values()]})
     schema = "chunk int, counts binary"
-    sums = docs.select("doc_id", "text").mapInPandas(count, schema).groupBy("chunk").applyInPandas(add, schema).collect()
+    sums = docs.select("doc_id", "text").mapInPandas(count, schema).repartition("chunk").mapInPandas(add, schema).collect()
     return np.concatenate([np.frombuffer(r["counts"], np.int32) for r in sorted(sums)]) if sums else np.zeros(COUNTERS, np.int32)
 
 
