@@ -15,7 +15,7 @@ from weekcast.llm import chat, packing, secrets, shards, token_files
 from weekcast.llm.components import components
 from weekcast.llm.decontaminate import benchmark_hits
 from weekcast.llm.exact import DigestIndex, drop_exact_duplicates, exact_duplicates
-from weekcast.llm.jaccard import near_duplicates
+from weekcast.llm.jaccard import _differing, _fine_sketch, near_duplicates
 from weekcast.llm.line_templates import drop_recurring_lines
 from weekcast.llm.tokens import encoder
 from weekcast.llm.toxicity import Lexicon, fold, learn_lexicon, toxicity
@@ -220,3 +220,13 @@ def test_toxicity_is_learned_and_holds_on_new_texts(spark, docs):
     assert all((scored[i] >= 0.7) == (i % 3 == 0) for i in range(160, 240))
     empty = learn_lexicon(docs(*ODD), labels.limit(0))
     assert all(r[0] < 0.7 for r in docs(*ODD).select(toxicity("text", empty)).collect())
+
+
+@pytest.mark.parametrize("more", [0, 1, 40, 2100, 9000])
+def test_fine_sketches_never_differ_in_more_parts_than_the_sets_differ_in_ngrams(more):
+    grams = np.unique(np.random.default_rng(more).integers(0, 2**64, 2000 + more, np.uint64))
+    a, b = grams[:2000], grams[100:]
+    apart = len(np.setxor1d(a, b))
+    assert 0 < _differing(_fine_sketch(a), _fine_sketch(b)) <= apart
+    assert _differing(_fine_sketch(a), _fine_sketch(a)) == 0
+    assert _differing(_fine_sketch(a), _fine_sketch(b[:500])) == 0  # a small set has no fine sketch and is never ruled out by it
