@@ -211,6 +211,11 @@ def test_folding_and_exceptions():
     assert lexicon.density("on moron island, oxymoron") == lexicon.density(None) == 0
 
 
+def test_letters_with_a_cyrillic_twin_fold_back():
+    assert fold("асԁеԍһіјкӏморԛѕтѵԝху АВСЕԌНІЈКМОРЅТѴХҮ") == "acdeghijklmopqstvwxy abceghijkmopstvxy"
+    assert Lexicon({"crock": 5.0}).density("a сroсk") > 0  # made-up disguise: both c are Cyrillic
+
+
 def test_toxicity_is_learned_and_holds_on_new_texts(spark, docs):
     # Made-up insults.
     texts = [(i, prose(i, 60) + (" zorgface you blekk" if i % 3 == 0 else " fine")) for i in range(240)]

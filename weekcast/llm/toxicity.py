@@ -25,7 +25,7 @@ LEAST_DOCS = 3
 THRESHOLD = 0.7
 
 #: Cyrillic, Greek and other letters that look like Latin ones, and what they look like.
-LOOKALIKES = ("абвгеіјкӏмноорԛѕтухһԁԝαβγεηικνορτυχωıɡℓ", "abbreijklmhoopqstyxhdwabyenikvoptuxwigl")
+LOOKALIKES = ("абвгеіјкӏмносрԛѕтухһԁԝѵүԍαβγεηικνορτυχωıɡℓ", "abbreijklmhocpqstyxhdwvygabyenikvoptuxwigl")
 #: Digits and signs written for letters.
 SUBSTITUTES = ("01345780@$", "oieastboas")
 _FOLD = str.maketrans(dict(zip(*LOOKALIKES)) | dict(zip(*SUBSTITUTES)))
