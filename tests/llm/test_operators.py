@@ -83,6 +83,18 @@ def test_secret_formats_and_allowed_strings():
     assert secrets.secret_spans("123e4567-e89b-12d3-a456-426614174000 some/long-path/to-a_file-without-digits") == []
 
 
+def random_places(text: str) -> set[int]:
+    return {i for kind, start, end in secrets.secret_spans(text) if kind == "entropy" for i in range(start, end)}
+
+
+@pytest.mark.parametrize("name", ["key=", "my_key=", "path/to/", "id-"])
+def test_a_name_in_front_hides_no_random_string(name):
+    made_up = ["".join(random.Random(i).choices("0123456789abcdef", k=24)) for i in range(100)]
+    assert sum(bool(random_places(secret)) for secret in made_up) > 80
+    for secret in made_up:
+        assert {len(name) + i for i in random_places(secret)} <= random_places(name + secret)
+
+
 def test_secret_scan_takes_odd_rows(docs):
     assert secrets.scan_secrets(docs(*ODD)).filter("size(spans) = 0").count() == len(ODD)
 

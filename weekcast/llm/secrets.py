@@ -21,6 +21,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}", re.A)
+#: Between joining signs, as in key=value, a part is judged by its own class; not a digest after its name.
+PART = re.compile(rf"(?<![A-Za-z0-9])(?<!sha1[-_=])(?<!sha256[-_=])[A-Za-z0-9]{{{WINDOW},}}", re.I | re.A)
 #: Character classes, the narrowest first, with the entropy in bits from which a window is random.
 CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.7), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
 #: Strings that look random and are no secrets: UUIDs, paths and hyphenated words, SHA-1 and SHA-256 after their name.
@@ -46,17 +48,36 @@ def random_span(string: str, least: float, window: int = WINDOW) -> tuple[int, i
     return found
 
 
+def _allowed(string: str) -> bool:
+    return any(rule.fullmatch(string) for rule in ALLOWED)
+
+
+def random_spans(candidate: str) -> list[tuple[int, int]]:
+    """Where a candidate is random, as a whole or in a part between joining signs; spans that overlap become one."""
+    if _allowed(candidate):
+        return []
+    parts = [(m.start(), m[0]) for m in PART.finditer(candidate) if m[0] != candidate and not _allowed(m[0])]
+    found: list[tuple[int, int]] = []
+    for at, string in [(0, candidate), *parts]:
+        least = next(bits for kind, bits in CLASSES if kind.fullmatch(string))
+        if span := random_span(string, least):
+            found.append((at + span[0], at + span[1]))
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if merged and start < merged[-1][1]:
+            first, last = merged.pop()
+            start, end = first, max(last, end)
+        merged.append((start, end))
+    return merged
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; leftmost and without overlap within a kind."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8] if ":" in text or "=" in text else []
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        if m[0].isalpha() or any(rule.fullmatch(m[0]) for rule in ALLOWED):
-            continue
-        least = next(bits for kind, bits in CLASSES if kind.fullmatch(m[0]))
-        if span := random_span(m[0], least):
-            found.append(("entropy", m.start() + span[0], m.start() + span[1]))
+        found += [("entropy", m.start() + start, m.start() + end) for start, end in random_spans(m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
