@@ -95,6 +95,15 @@ def test_a_name_in_front_hides_no_random_string(name):
         assert {len(name) + i for i in random_places(secret)} <= random_places(name + secret)
 
 
+@pytest.mark.parametrize("name", ["", "key="])
+def test_random_letters_are_found_and_words_are_not(name):
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    made_up = ["".join(random.Random(i).choices(letters, k=32)) for i in range(200)]
+    assert sum(bool(random_places(name + secret)) for secret in made_up) > 160
+    for words in ("internationalization", "getElementsByClassName", "src/main/java/org/example/service", letters, letters[:26]):
+        assert not random_places(name + words)
+
+
 def test_secret_scan_takes_odd_rows(docs):
     assert secrets.scan_secrets(docs(*ODD)).filter("size(spans) = 0").count() == len(ODD)
 

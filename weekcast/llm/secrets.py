@@ -23,10 +23,13 @@ WINDOW = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}", re.A)
 #: Between joining signs, as in key=value, a part is judged by its own class; not a digest after its name.
 PART = re.compile(rf"(?<![A-Za-z0-9])(?<!sha1[-_=])(?<!sha256[-_=])[A-Za-z0-9]{{{WINDOW},}}", re.I | re.A)
-#: Character classes, the narrowest first, with the entropy in bits from which a window is random.
-CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.7), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
-#: Strings that look random and are no secrets: UUIDs, paths and hyphenated words, SHA-1 and SHA-256 after their name.
-ALLOWED = (re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"), re.compile(r"[A-Za-z]*([-_/=+][A-Za-z]*)*"),
+#: Character classes, the narrowest first, with the entropy in bits from which a window is random. Words and
+#: names come close to random letters, so strings without digits have stricter limits than their likes with digits.
+CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[a-z]+|[A-Z]+"), 3.9), (re.compile(r"[A-Za-z]+"), 4.0),
+           (re.compile(r"[A-Za-z+/_=-]+"), 4.15), (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.7), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
+#: Strings that look random and are no secrets: UUIDs, alphabets, SHA-1 and SHA-256 after their name, numbers.
+ALLOWED = (re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
+           re.compile(r"([a-z]{0,19}[-_+/=])*(abcdefghijklmnopqrstuvwxyz[-_+/=]*)+", re.I),
            re.compile(r"sha(1|256)[-_=].*", re.I), re.compile(r"[-_=+/0-9]+"))
 
 
