@@ -225,6 +225,12 @@ def test_lines_of_recurring_templates_go(docs):
     assert all((found[i]["text"], found[i]["n_dropped"]) == (text, 0) for i, text in ODD[:6])
 
 
+def test_short_lines_that_only_start_alike_stay(docs):
+    texts = [(i, f"The old mill {w}.\n{i} {i + 7} {i * 3}\nThe old mill was {w}.\n2024 11\nPage {i} of 9") for i, w in enumerate(WORDS[:9])]
+    for r in drop_recurring_lines(docs(*texts)).collect():
+        assert r["text"] == "\n".join(texts[r["doc_id"]][1].split("\n")[:3])  # the same numbers again go, and so do page numbers
+
+
 def test_folding_and_exceptions():
     lexicon = Lexicon({"moron": 5.0}, frozenset({"moron island"}), slope=1, intercept=-2)
     assert fold("M0rоn") == "moron"  # a digit and a Cyrillic letter

@@ -1,13 +1,15 @@
 """Boilerplate lines, found as log templates that recur across documents.
 
 A fixed-depth tree sends a line to a leaf by its number of words and its first
-ones. Within a leaf, a line joins the template with which it shares most words,
-and the words that differ become variable fields. Words with digits are
-variable from the start.
+ones. Within a leaf, a line joins the template with which it shares most of the
+other words, and the words that differ become variable fields. Words with
+digits are variable from the start. Where too few words stay constant to tell a
+template from chance, only the same line again counts as recurring.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,29 +20,40 @@ from weekcast.llm.common import plain_text, stored, whole_groups
 
 FIELD = "<*>"
 LEADING_WORDS = 3
-SIMILAR = 0.6      # share of words that a line has to have in common with its template
+SIMILAR = 0.6      # share of the constant words after the leading ones that a line has to have in common with its template
+CONSTANT = 0.5     # share of constant words, two at least, that makes a template
 RECURRING = 3      # different texts from which a template is boilerplate
 SPLITS = 16        # a leaf's lines are first generalised in so many parts, in parallel
 
 
 def generalise(template: list[str], words: list[str]) -> list[str] | None:
-    """The template with differing words as fields, or None if too few agree."""
-    same = sum(a == b for a, b in zip(template, words))
-    return [a if a == b else FIELD for a, b in zip(template, words)] if same >= SIMILAR * len(words) else None
+    """The template with differing words as fields, or None if too few agree. The leading words and common fields don't count."""
+    constant = [a == b for a, b in zip(template[LEADING_WORDS:], words[LEADING_WORDS:]) if not a == b == FIELD]
+    return [a if a == b else FIELD for a, b in zip(template, words)] if sum(constant) >= SIMILAR * len(constant) else None
 
 
 def leaf_templates(lines: list[str]) -> list[str]:
-    """For each line of one leaf, in order, the final template that it joined."""
+    """For each of the different lines of one leaf, in order, the final template that it joined."""
     templates: list[list[str]] = []
+    having: dict[tuple[int, str], set[int]] = defaultdict(set)  # templates by place and constant word
     joined = []
     for line in lines:
         words = line.split(" ")
-        best = max(range(len(templates)), key=lambda i: sum(a == b for a, b in zip(templates[i], words)), default=None)
+        places = [(i, w) for i, w in enumerate(words) if i >= LEADING_WORDS and w != FIELD]
+        shared: Counter[int] = Counter()
+        for place in places:
+            shared.update(having.get(place, ()))
+        best = max(shared, key=lambda i: (shared[i], -i), default=None)
         wider = None if best is None else generalise(templates[best], words)
         if wider is None:
             best = len(templates)
             templates.append(words)
+            for place in places:
+                having[place].add(best)
         else:
+            for i, (old, new) in enumerate(zip(templates[best], wider)):
+                if old != new:
+                    having[i, old].discard(best)
             templates[best] = wider
         joined.append(best)
     return [" ".join(templates[i]) for i in joined]
@@ -65,29 +78,44 @@ def _masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(line)
 
 
+def _shared(lines: DataFrame, key: str, texts: int) -> DataFrame:
+    """The keys whose lines stand in so many different texts or more."""
+    return lines.select(key, "source").distinct().groupBy(key).count().filter(F.col("count") >= texts).select(key)
+
+
+def _telling(template: Column) -> Column:
+    """True if enough words of a template are constant."""
+    words = F.split(template, " ")
+    constant = F.size(F.filter(words, lambda w: w != FIELD))
+    return (constant >= 2) & (constant >= CONSTANT * F.size(words))
+
+
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Every document without the lines whose template recurs in three or more different texts.
 
+    Lines with too few constant words, such as rows of numbers, go only if they
+    recur unchanged.
+
     Returns ``doc_id``, ``text``, ``n_lines``, ``n_dropped``. All occurrences
     go, so near copies should be removed before; exact copies count as one
     text. Lines end at a newline; blank ones stay. A NULL text stays NULL. Rows are told apart by id and text.
     """
     source = docs.select("doc_id", "text")
     lines = source.select("doc_id", F.xxhash64("text").alias("source"), F.posexplode(F.split(plain_text(), "\n")).alias("at", "line")).filter(
-        F.trim("line") != "").select("doc_id", "source", "at", _masked(F.trim("line")).alias("line"))
-    keyed = lines.select("*", _leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("key"))
-    places = stored(keyed.select("doc_id", "source", "at", "leaf", "key"), "line-places")
-    busy = stored(places.select("leaf", "source").distinct().groupBy("leaf").count().filter(F.col("count") >= RECURRING).select("leaf"), "busy-leaves")
+        F.trim("line") != "").withColumn("line", F.trim("line"))
+    masked = lines.select("doc_id", "source", "at", F.xxhash64("line").alias("exact"), _masked(F.col("line")).alias("line"))
+    keyed = masked.select("*", _leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("key"))
+    places = stored(keyed.select("doc_id", "source", "at", "exact", "leaf", "key"), "line-places")
+    busy = stored(_shared(places, "leaf", RECURRING), "busy-leaves")
     different = keyed.join(busy, "leaf", "left_semi").select("leaf", "key", "line").distinct()
     part = F.pmod("key", F.lit(SPLITS)).alias("part")
     first = stored(_templates(different.select("leaf", "key", "line", part), "leaf", "part"), "part-templates")
     whole = _templates(first.select("leaf", F.col("template").alias("line")).distinct(), "leaf")
     template = first.select("leaf", "key", F.col("template").alias("line")).join(whole, ["leaf", "line"]).select(
-        "key", F.xxhash64("leaf", "template").alias("template"))
-    used = stored(places.join(template, "key").select("doc_id", "source", "at", "template"), "line-templates")
-    recurring = used.select("template", "source").distinct().groupBy("template").count().filter(F.col("count") >= RECURRING)
-    drops = used.join(recurring, "template", "left_semi").groupBy(F.col("doc_id").alias("drop_id"), F.col("source").alias("drop_source")).agg(
-        F.collect_set("at").alias("gone"))
+        "key", F.when(_telling(F.col("template")), F.xxhash64("leaf", "template")).alias("template"))
+    used = stored(places.join(template, "key").select("doc_id", "source", "at", F.coalesce("template", "exact").alias("template")), "line-templates")
+    found = used.join(_shared(used, "template", RECURRING), "template", "left_semi")
+    drops = found.groupBy(F.col("doc_id").alias("drop_id"), F.col("source").alias("drop_source")).agg(F.collect_set("at").alias("gone"))
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("gone", at))
     same = F.col("doc_id").eqNullSafe(F.col("drop_id")) & (F.xxhash64("text") == F.col("drop_source"))
     return source.join(drops, same, "left").select(
