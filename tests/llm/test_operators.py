@@ -231,6 +231,12 @@ def test_short_lines_that_only_start_alike_stay(docs):
         assert r["text"] == "\n".join(texts[r["doc_id"]][1].split("\n")[:3])  # the same numbers again go, and so do page numbers
 
 
+def test_long_lines_of_two_texts_go_and_short_ones_stay(docs):
+    texts = [(i, f"{prose(i, 30)}\n{prose(50, 40)}\n{prose(51, 6)}") for i in range(2)]
+    for r in drop_recurring_lines(docs(*texts)).collect():
+        assert r["text"] == f"{prose(r['doc_id'], 30)}\n{prose(51, 6)}"
+
+
 def test_folding_and_exceptions():
     lexicon = Lexicon({"moron": 5.0}, frozenset({"moron island"}), slope=1, intercept=-2)
     assert fold("M0rоn") == "moron"  # a digit and a Cyrillic letter

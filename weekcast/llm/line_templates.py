@@ -23,6 +23,8 @@ LEADING_WORDS = 3
 SIMILAR = 0.6      # share of the constant words after the leading ones that a line has to have in common with its template
 CONSTANT = 0.5     # share of constant words, two at least, that makes a template
 RECURRING = 3      # different texts from which a template is boilerplate
+LONG = 100         # characters from which the same line in two texts is no chance
+LONG_RECURRING = 2
 SPLITS = 16        # a leaf's lines are first generalised in so many parts, in parallel
 
 
@@ -93,8 +95,9 @@ def _telling(template: Column) -> Column:
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Every document without the lines whose template recurs in three or more different texts.
 
-    Lines with too few constant words, such as rows of numbers, go only if they
-    recur unchanged.
+    Lines of 100 characters or more also go if two texts share them, but for
+    words with digits. Lines with too few constant words, such as rows of
+    numbers, go only if they recur unchanged.
 
     Returns ``doc_id``, ``text``, ``n_lines``, ``n_dropped``. All occurrences
     go, so near copies should be removed before; exact copies count as one
@@ -103,9 +106,11 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     source = docs.select("doc_id", "text")
     lines = source.select("doc_id", F.xxhash64("text").alias("source"), F.posexplode(F.split(plain_text(), "\n")).alias("at", "line")).filter(
         F.trim("line") != "").withColumn("line", F.trim("line"))
-    masked = lines.select("doc_id", "source", "at", F.xxhash64("line").alias("exact"), _masked(F.col("line")).alias("line"))
+    masked = lines.select("doc_id", "source", "at", F.xxhash64("line").alias("exact"), (F.length("line") >= LONG).alias("long"),
+                          _masked(F.col("line")).alias("line"))
     keyed = masked.select("*", _leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("key"))
-    places = stored(keyed.select("doc_id", "source", "at", "exact", "leaf", "key"), "line-places")
+    same = F.when(F.contains("line", F.lit(FIELD)) & ~_telling(F.col("line")), F.col("exact")).otherwise(F.col("key"))
+    places = stored(keyed.select("doc_id", "source", "at", "exact", "leaf", "key", F.when(F.col("long"), same).alias("same")), "line-places")
     busy = stored(_shared(places, "leaf", RECURRING), "busy-leaves")
     different = keyed.join(busy, "leaf", "left_semi").select("leaf", "key", "line").distinct()
     part = F.pmod("key", F.lit(SPLITS)).alias("part")
@@ -114,7 +119,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     template = first.select("leaf", "key", F.col("template").alias("line")).join(whole, ["leaf", "line"]).select(
         "key", F.when(_telling(F.col("template")), F.xxhash64("leaf", "template")).alias("template"))
     used = stored(places.join(template, "key").select("doc_id", "source", "at", F.coalesce("template", "exact").alias("template")), "line-templates")
-    found = used.join(_shared(used, "template", RECURRING), "template", "left_semi")
+    long = places.filter("same IS NOT NULL").select("doc_id", "source", "at", "same")
+    found = used.join(_shared(used, "template", RECURRING), "template", "left_semi").select("doc_id", "source", "at").union(
+        long.join(_shared(long, "same", LONG_RECURRING), "same", "left_semi").select("doc_id", "source", "at"))
     drops = found.groupBy(F.col("doc_id").alias("drop_id"), F.col("source").alias("drop_source")).agg(F.collect_set("at").alias("gone"))
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("gone", at))
     same = F.col("doc_id").eqNullSafe(F.col("drop_id")) & (F.xxhash64("text") == F.col("drop_source"))
