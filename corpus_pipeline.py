@@ -6,8 +6,9 @@ stage packs the rest. Between stages the documents are written to shared
 storage, so a failure costs one stage.
 
 Columns other than ``doc_id`` and ``text`` pass through unread. Documents
-without text stay until they turn out to be copies of each other. Documents that
-share a ``doc_id`` stand or fall together, except as exact copies.
+without text stay until they turn out to be copies of each other. Every row
+stands or falls by itself, also if its ``doc_id`` is NULL or repeated: from exact
+copies to decontamination, a further column numbers the rows.
 """
 
 from __future__ import annotations
@@ -25,10 +26,23 @@ from weekcast.llm.toxicity import THRESHOLD, learn_lexicon, toxicity
 from weekcast.session import run_dir
 
 
+ROW = "_row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number that is unique for each row; as they are if an earlier stage gave them one."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Row numbers as ``doc_id``, and texts."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose id is not among those found."""
-    ids = stored(found.select(F.col("doc_id").alias("_dropped_id")).distinct(), "dropped")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_dropped_id")), "left_anti")
+    """The documents whose row number is not among the ``doc_id`` found."""
+    rows = stored(found.select(F.col("doc_id").alias(ROW)).distinct(), "dropped")
+    return docs.join(rows, ROW, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,18 +52,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return drop_exact_duplicates(docs, DigestIndex(spark, run_dir(spark, "digest-index")))
+    """Keep one document of each text, and number the rows that stay."""
+    kept = drop_exact_duplicates(docs, DigestIndex(spark, run_dir(spark, "digest-index")))
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a similarity of 0.8 on five-word n-grams."""
-    return _without(docs, near_duplicates(docs).filter("doc_id != component_id"))
+    """Keep the document with the least id of each group linked by a similarity of 0.8 on five-word n-grams."""
+    docs = _numbered(docs)
+    linked = stored(near_duplicates(_by_row(docs)).filter("doc_id != component_id").select("doc_id", "component_id"), "near-copies")
+    members = linked.union(linked.select(F.col("component_id").alias("doc_id"), "component_id").distinct())
+    named = members.join(docs.select(F.col(ROW).alias("row"), F.col("doc_id").alias("id")), F.col("doc_id") == F.col("row"))
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"))
+    return _without(docs, members.join(first.select(F.col("first.row").alias("doc_id")), "doc_id", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    return _without(docs, benchmark_hits(docs, read(spark, sf_dir, "benchmark")).filter("n_hit > 0"))
+    docs = _numbered(docs)
+    return _without(docs, benchmark_hits(_by_row(docs), read(spark, sf_dir, "benchmark")).filter("n_hit > 0")).drop(ROW)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from weekcast.llm import chat, packing, secrets, shards, token_files
 from weekcast.llm.components import components
 from weekcast.llm.decontaminate import benchmark_hits
@@ -268,3 +269,15 @@ def test_fine_sketches_never_differ_in_more_parts_than_the_sets_differ_in_ngrams
     assert 0 < _differing(_fine_sketch(a), _fine_sketch(b)) <= apart
     assert _differing(_fine_sketch(a), _fine_sketch(a)) == 0
     assert _differing(_fine_sketch(a), _fine_sketch(b[:500])) == 0  # a small set has no fine sketch and is never ruled out by it
+
+
+def test_pipeline_rows_without_a_unique_id_stand_for_themselves(spark, docs, tmp_path):
+    spark.createDataFrame([("x", prose(1, 20))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    leaked, copied = prose(1, 20), prose(2, 300)
+    table = docs((None, leaked), (None, prose(3, 50)), (7, leaked + " end"), (7, prose(4, 50)),
+                 (None, copied), (None, copied + " end"), (9, copied + " fin"), (None, prose(5, 50) + " ba"), (None, prose(5, 50)))
+    clean = corpus_pipeline.drop_contaminated(spark, corpus_pipeline.drop_near_copies(spark, table, str(tmp_path)), str(tmp_path))
+    assert clean.columns == table.columns
+    found = rows(clean, "doc_id", "text")
+    assert len(found) == 4
+    assert {(None, prose(3, 50)), (7, prose(4, 50)), (9, copied + " fin")} <= set(found)
