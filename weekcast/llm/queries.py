@@ -12,6 +12,8 @@ from weekcast.llm.exact import DigestIndex, exact_duplicates
 from weekcast.llm.jaccard import near_duplicates
 from weekcast.llm.line_templates import drop_recurring_lines
 from weekcast.llm.packing import pack_documents
+from weekcast.llm.personal_data import personal_data
+from weekcast.llm.ranked_search import ranked_search
 from weekcast.llm.secrets import scan_secrets
 from weekcast.llm.shards import shard_documents
 from weekcast.llm.token_files import read_tokens, write_tokens
@@ -41,16 +43,28 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
-def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and places of the secrets in every document."""
+def _span_summary(found: DataFrame, formats: tuple[str, ...]) -> DataFrame:
+    """Number of spans of each known format, a digest of their places, and all spans as text."""
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    def number(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    found = scan_secrets(read(spark, data_dir, "documents"))
-    counts = [number(kind) for kind in ("assign", "access", "hex")]
-    formats = F.filter("spans", lambda s: s["kind"] != "entropy")
-    return found.select("doc_id", *counts, F.sha2(listed(formats), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in formats]
+    known = F.filter("spans", lambda s: s["kind"].isin(*formats))
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    return _span_summary(scan_secrets(read(spark, data_dir, "documents")), ("assign", "access", "hex"))
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of personal data in every document."""
+    return _span_summary(personal_data(read(spark, data_dir, "documents")), ("email", "ip", "card", "phone"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
