@@ -47,9 +47,10 @@ def _span_summary(found: DataFrame, formats: tuple[str, ...]) -> DataFrame:
     """Number of spans of each known format, a digest of their places, and all spans as text."""
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in formats]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     known = F.filter("spans", lambda s: s["kind"].isin(*formats))
-    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(number, formats), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
