@@ -39,17 +39,23 @@ def model_report(forecasts: DataFrame, gt: DataFrame) -> DataFrame:
                     ape("predicted", F.coalesce("actual", F.lit(0.0))).alias("ape")))
 
 
-def best_model_column(vel_ape: str, ets_ape: str, croston_ape: str):
-    """Name of the model with the lowest error.
+def lowest_error(models: dict[str, str]):
+    """Name of the model with the lowest error; ``models`` maps each name to its error column.
 
-    An undefined velocity error always gives ``sales_vel`` (it is the fallback);
-    an undefined smoothing or Croston error is skipped; ties go to the earlier
-    model in ``MODEL_ORDER``.
+    The first model is the fallback: where its error is undefined, it is
+    chosen. Undefined errors of the others are skipped; ties go to the earlier
+    model.
     """
     cands = F.array(*[F.struct(F.col(c).alias("ape"), F.lit(i).alias("ord"), F.lit(name).alias("name"))
-                      for i, (name, c) in enumerate(zip(MODEL_ORDER, (vel_ape, ets_ape, croston_ape)))])
+                      for i, (name, c) in enumerate(models.items())])
     defined = F.filter(cands, lambda x: x["ape"].isNotNull())
-    return F.when(F.col(vel_ape).isNull(), F.lit("sales_vel")).otherwise(F.array_min(defined)["name"])
+    fallback, error = next(iter(models.items()))
+    return F.when(F.col(error).isNull(), F.lit(fallback)).otherwise(F.array_min(defined)["name"])
+
+
+def best_model_column(vel_ape: str, ets_ape: str, croston_ape: str):
+    """Name of the built-in model with the lowest error, ``sales_vel`` being the fallback."""
+    return lowest_error(dict(zip(MODEL_ORDER, (vel_ape, ets_ape, croston_ape))))
 
 
 def best_model_report(vel_report: DataFrame, ets_report: DataFrame, croston_report: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ VELOCITY_REPORT_SCHEMA = T.StructType([
     T.StructField("sales_vel_pred", T.DoubleType()), T.StructField("vel_mape", T.DoubleType())])
 
 
-def _store(spark: SparkSession, out_dir: str | None, purpose: str) -> TableStore:
+def open_store(spark: SparkSession, out_dir: str | None, purpose: str) -> TableStore:
+    """The table store of a run's output folder, by default a new one."""
     return TableStore(spark, out_dir or run_dir(spark, purpose))
 
 
@@ -75,7 +76,7 @@ def build_mart(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, store:
     of one dimension table, is cheaper to recompute than to write.
     """
     cutoff = as_date(cutoff)
-    store = store or _store(spark, None, "mart")
+    store = store or open_store(spark, None, "mart")
     plan = MartPlan(spark, data_dir, cutoff, as_of)
     plan.in_stock_latest = store.write("in_stock_latest", plan.in_stock_latest)
     plan.basic_style_keys = store.write("basic_style_keys", plan.basic_style_keys)
@@ -101,7 +102,7 @@ def build_mart(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, store:
 
 def mart_build(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
     """Build the weekly demand mart, write its tables, return the written sales table."""
-    return build_mart(spark, data_dir, cutoff, _store(spark, out_dir, "mart"))["sales"]
+    return build_mart(spark, data_dir, cutoff, open_store(spark, out_dir, "mart"))["sales"]
 
 
 def brand_review(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
@@ -114,13 +115,13 @@ def brand_review(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
     review = brand_review_list(plan.vpn_weekly_sales, plan.vpn_info_detail, cutoff)
     if review is None:
         return spark.createDataFrame([], "brand_code string, brand_name string, category string, vpn_count bigint")
-    store = _store(spark, out_dir, "review")
+    store = open_store(spark, out_dir, "review")
     written = store.write("review_list", review)
     write_csv_folder(written, f"{store.root}/brand_review_{cutoff.isoformat()}")
     return written
 
 
-def _mart_sales(spark, data_dir, cutoff, store: TableStore, mart_dir: str | None = None) -> DataFrame:
+def mart_sales_table(spark, data_dir, cutoff, store: TableStore, mart_dir: str | None = None) -> DataFrame:
     """The mart's sales: those that ``mart_build`` wrote to ``mart_dir`` for this cutoff, or built anew."""
     if mart_dir:
         return TableStore(spark, mart_dir).read("sales")
@@ -131,8 +132,8 @@ def _mart_sales(spark, data_dir, cutoff, store: TableStore, mart_dir: str | None
 
 def trend_classification_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, train_end=None, out_dir=None, mart_dir=None):
     """Classify every mart vpn by demand pattern and history length; write the table and counts."""
-    store = _store(spark, out_dir, "trend")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store, mart_dir), cutoff, train_end)
+    store = open_store(spark, out_dir, "trend")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store, mart_dir), cutoff, train_end)
     table = store.write("trend_classification", plan.trend_classification, keys=["vpn"])
     counts = store.write("trend_class_counts", cl.class_counts(table))
     log.info("trend classification counts: %s", [r.asDict() for r in counts.collect()])
@@ -141,8 +142,8 @@ def trend_classification_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, train_end=N
 
 def history_flag_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, train_end=None, out_dir=None, mart_dir=None):
     """Flag every mart vpn by history length up to the training end; write the table and counts."""
-    store = _store(spark, out_dir, "history")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store, mart_dir), cutoff, train_end)
+    store = open_store(spark, out_dir, "history")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store, mart_dir), cutoff, train_end)
     table = store.write("history_flag", plan.history_flag, keys=["vpn"])
     counts = store.write("history_counts", table.groupBy("history").agg(F.count(F.lit(1)).alias("n")))
     log.info("history flag counts: %s", [r.asDict() for r in counts.collect()])
@@ -158,8 +159,8 @@ def train(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = Non
     Writes one report per model under mode 'train' and the best-model report.
     """
     cutoff = as_date(cutoff)
-    store = store or _store(spark, None, "train")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store, mart_dir), cutoff)
+    store = store or open_store(spark, None, "train")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store, mart_dir), cutoff)
     best = store.write("best_model_report", plan.best_model_report, keys=["vpn"])
     vel = best.select("vpn", "gt", "sales_vel_pred", "vel_mape")
     reports = f"{store.root}/reports"
@@ -175,7 +176,7 @@ def train(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = Non
 
 def train_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, mart_dir=None):
     """Train job: returns the best-model report per vpn."""
-    return train(spark, data_dir, cutoff, _store(spark, out_dir, "train"), mart_dir)["best_model_report"]
+    return train(spark, data_dir, cutoff, open_store(spark, out_dir, "train"), mart_dir)["best_model_report"]
 
 
 def predict(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = None,
@@ -185,10 +186,10 @@ def predict(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = N
     The prediction is written twice: as a table and as a header CSV named by the cutoff.
     """
     cutoff = as_date(cutoff)
-    store = store or _store(spark, None, "predict")
+    store = store or open_store(spark, None, "predict")
     if best is None:
         best = train(spark, data_dir, cutoff, store)["best_model_report"]
-    sales = store.read("sales") if "sales" in store.versions else _mart_sales(spark, data_dir, cutoff, store)
+    sales = store.read("sales") if "sales" in store.versions else mart_sales_table(spark, data_dir, cutoff, store)
     plan = SeriesPlan(sales, cutoff)
     routed = store.write("prediction", plan.routed_prediction(best.select("vpn", "best_model")), keys=["vpn"])
     write_csv_folder(routed.select("vpn", "predicted_qty"),
@@ -198,13 +199,13 @@ def predict(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = N
 
 def predict_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
     """Predict job: train, then the routed, rounded and clamped 12-week prediction per vpn."""
-    return predict(spark, data_dir, cutoff, _store(spark, out_dir, "predict"))
+    return predict(spark, data_dir, cutoff, open_store(spark, out_dir, "predict"))
 
 
 def publish_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
     """Check predictions cover exactly the mart vpns, then add history, display and lead-time quantities."""
     cutoff = as_date(cutoff)
-    store = _store(spark, out_dir, "publish")
+    store = open_store(spark, out_dir, "publish")
     prediction = predict(spark, data_dir, cutoff, store)
     sales = store.read("sales")
     pb.require_same_vpns(prediction_consistency(prediction, sales))
@@ -231,7 +232,7 @@ def backtest_summary(spark, data_dir, cutoff=DEFAULT_CUTOFF, origins: int = 4, o
     of all cutoffs, written by cutoff, so each report reads only its own.
     """
     cutoff = as_date(cutoff)
-    store = _store(spark, out_dir, "backtest")
+    store = open_store(spark, out_dir, "backtest")
     cutoffs = [shift_months(cutoff, -k) for k in range(origins)]
     mart = MartPlan(spark, data_dir, cutoff)
     by_cutoff = m.basic_style_weekly_sales(m.style_weekly_sales_by_cutoff(mart.tables.sales_detail, cutoffs),
@@ -268,8 +269,8 @@ def arima_experiment(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, min_w
     mart vpn: hold-out actual, velocity forecast and error, and the AR forecast
     and error where a model was fitted.
     """
-    store = _store(spark, out_dir, "arima")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
+    store = open_store(spark, out_dir, "arima")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store), cutoff)
     long_series = plan.arrays(plan.split.train_end, valid_only=False).where(F.col("n") > min_weeks)
     fitted = store.write("arima_models", auto_ar_forecast(long_series, plan.h), keys=["vpn"])
     report = (plan.velocity_report
@@ -287,8 +288,8 @@ def croston_model_table(spark, data_dir, cutoff=DEFAULT_CUTOFF, alpha=0.1, out_d
     The forecast is computed from the reloaded table alone (no refit) and
     written next to it; the reloaded model table is returned.
     """
-    store = _store(spark, out_dir, "models")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
+    store = open_store(spark, out_dir, "models")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store), cutoff)
     table = (plan.train_arrays.select("vpn", "n", fc.croston_state(F.col("ys"), alpha).alias("st"))
              .select("vpn", F.lit("croston").alias("model"), F.lit(float(alpha)).alias("alpha"),
                      F.col("st.q").alias("q"), F.col("st.p").alias("p"), F.col("n").cast("long").alias("n"),
@@ -310,8 +311,8 @@ def ets_model_table(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, horizo
     and trend, so the forecast is computed from the reloaded table alone (no
     refit) and written next to it; the reloaded model table is returned.
     """
-    store = _store(spark, out_dir, "models")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
+    store = open_store(spark, out_dir, "models")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store), cutoff)
     table = (plan.train_arrays.select("vpn", "n", fc.ets_auto(F.col("ys"), plan.h).alias("e"))
              .select("vpn", "e.model", "e.alpha", "e.beta", "e.phi", "e.level", "e.trend", "e.aicc",
                      F.col("n").cast("long").alias("n"), F.lit(plan.split.train_end).alias("trained_to")))
@@ -347,7 +348,7 @@ def sales_upsert_merge(spark, data_dir, cutoff=DEFAULT_CUTOFF, split_time="2025-
     unchanged.
     """
     cutoff = as_date(cutoff)
-    store = _store(spark, out_dir, "upsert")
+    store = open_store(spark, out_dir, "upsert")
     sales = Tables(spark, data_dir).sales_detail
     split = F.to_timestamp(F.lit(split_time))
     keys = ["style", "order_week"]
@@ -399,8 +400,8 @@ def velocity_prediction_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None
     """Published velocity prediction, written as a table and as a header CSV named by the cutoff
     in a second folder; returns the written table."""
     cutoff = as_date(cutoff)
-    store = _store(spark, out_dir, "velocity-prediction")
-    plan = SeriesPlan(_mart_sales(spark, data_dir, cutoff, store), cutoff)
+    store = open_store(spark, out_dir, "velocity-prediction")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store), cutoff)
     table = store.write("prediction", plan.velocity_prediction(), keys=["vpn"])
     write_csv_folder(table, f"{store.root}/published/{PUBLISHED_PREFIX}{cutoff.isoformat()}")
     return table
@@ -413,7 +414,7 @@ def checked_write(spark, df: DataFrame, name: str, keys: list[str], out_dir=None
     back, so the check runs once, nothing stays cached, and the result is
     returned (empty when the write went ahead).
     """
-    store = _store(spark, out_dir, "checked")
+    store = open_store(spark, out_dir, "checked")
     bad = store.write(f"{name}_key_violations", ky.key_violations(df, keys))
     if bad.isEmpty():
         store.write(name, df)

@@ -12,6 +12,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekcast.operators import coverage as cov
 from weekcast.operators import mart as m
@@ -168,6 +169,11 @@ def vpn_style_map(spark, data_dir, cutoff=DEFAULT_CUTOFF):
     return MartPlan(spark, data_dir, cutoff).vpn_style_map
 
 
+def vpn_main_style(spark, data_dir, cutoff=DEFAULT_CUTOFF):
+    """The one style that stands for each vpn, the lowest of its styles by character code."""
+    return MartPlan(spark, data_dir, cutoff).vpn_style_map.groupBy("vpn").agg(F.min("style").alias("style"))
+
+
 def vpn_info(spark, data_dir):
     """Attributes per (vpn, brand) from the item master and lookups."""
     return MartPlan(spark, data_dir).vpn_info
@@ -378,6 +384,7 @@ VPN_WEEKLY_SALES_SQL = _from_mart("SELECT * FROM vpn_weekly_sales")
 VPN_STOCK_SQL = _from_mart("SELECT * FROM vpn_stock")
 VPN_STYLE_MAP_SQL = _from_mart("""
 SELECT DISTINCT mp.vpn, s.style FROM basic_style_weekly_sales s JOIN item_vpn_map mp ON s.style = mp.item""")
+VPN_MAIN_STYLE_SQL = f"SELECT vpn, min(style) AS style FROM ({VPN_STYLE_MAP_SQL}) GROUP BY 1"
 VPN_INFO_SQL = _from_mart("SELECT * FROM vpn_info")
 VPN_INFO_DETAIL_SQL = _from_mart("SELECT * FROM vpn_info_detail")
 LATEST_PO_SQL = _from_mart("SELECT * FROM latest_po")
