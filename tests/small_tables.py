@@ -29,7 +29,7 @@ def basic_world(styles: dict[str, str | None], stock: int = 5) -> dict[str, list
 
 def sale(number: int, style: str, day: dt.date | str, qty: float = 1.0, **other) -> dict:
     day = day if isinstance(day, str) else day.strftime("%Y%m%d")
-    return {"dtl_id": number, "style": style, "order_date": day, "dtl_qty": qty, "amt_hkd": 10.0 * qty, "loc_code": "148", "ingested_at": LOADED} | other
+    return {"dtl_id": number, "style": style, "order_date": day, "dtl_qty": float(qty), "amt_hkd": 10.0 * qty, "loc_code": "148", "ingested_at": LOADED} | other
 
 
 def weekly_sales(style: str, first: dt.date, quantities, start: int = 0) -> list[dict]:
