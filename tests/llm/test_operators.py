@@ -238,6 +238,26 @@ def test_long_lines_of_two_texts_go_and_short_ones_stay(docs):
         assert r["text"] == f"{prose(r['doc_id'], 30)}\n{prose(51, 6)}"
 
 
+def test_short_lines_of_code_and_dialogue_stay_and_so_do_blank_lines(docs):
+    # Made-up texts; the last line of each is boilerplate.
+    code = [(i, f"def f{i}(a):\r\n    if a:\r\n\r\n        return None\r\n}}\r\n{prose(i, 12)}\r\nThis file comes with no warranty at all") for i in range(4)]
+    talk = [(10 + i, f'Yes.\n"Thank you."\n{prose(10 + i, 9)}\n\nOf.') for i in range(4)]
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs(*code, *talk)).collect()}
+    assert found == {i: t.rsplit("\n", 1)[0] for i, t in code} | dict(talk)
+
+
+def test_constant_lines_go_as_a_plain_count_says(docs):
+    lines = [prose(seed, n) for seed in range(40) for n in (2, 4, 6, 9, 30)]
+    texts = {i: "\n".join(random.Random(i).choices(lines, k=6)) for i in range(300)}
+    holding = Counter(line for t in set(texts.values()) for line in set(t.split("\n")))
+    def boilerplate(line):
+        if len(line.split()) < 5:
+            return holding[line] >= 150
+        return holding[line] >= max(3, 300 * 2 ** (-len(line) / 2)) or (len(line) >= 100 and holding[line] >= 2)
+    for r in drop_recurring_lines(docs(*texts.items())).collect():
+        assert r["text"] == "\n".join(line for line in texts[r["doc_id"]].split("\n") if not boilerplate(line))
+
+
 def test_folding_and_exceptions():
     lexicon = Lexicon({"moron": 5.0}, frozenset({"moron island"}), slope=1, intercept=-2)
     assert fold("M0rоn") == "moron"  # a digit and a Cyrillic letter

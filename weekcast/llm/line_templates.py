@@ -5,6 +5,10 @@ ones. Within a leaf, a line joins the template with which it shares most of the
 other words, and the words that differ become variable fields. Words with
 digits are variable from the start. Where too few words stay constant to tell a
 template from chance, only the same line again counts as recurring.
+
+Short lines recur in clean texts too, such as a closing bracket or a "Yes.", and
+the more so the larger the corpus. How many texts make a template boilerplate
+therefore depends on its length and on the number of texts.
 """
 
 from __future__ import annotations
@@ -22,7 +26,10 @@ FIELD = "<*>"
 LEADING_WORDS = 3
 SIMILAR = 0.6      # share of the constant words after the leading ones that a line has to have in common with its template
 CONSTANT = 0.5     # share of constant words, two at least, that makes a template
-RECURRING = 3      # different texts from which a template is boilerplate
+RECURRING = 3      # different texts from which a template can be boilerplate
+WORDS = 5          # constant words below which half of all texts, and SHORT_RECURRING at least, have to share it
+SHORT_RECURRING = 8
+BITS = 0.5         # by which each constant character lowers the share of texts that have a line by chance
 LONG = 100         # characters from which the same line in two texts is no chance
 LONG_RECURRING = 2
 SPLITS = 16        # a leaf's lines are first generalised in so many parts, in parallel
@@ -92,35 +99,54 @@ def _telling(template: Column) -> Column:
     return (constant >= 2) & (constant >= CONSTANT * F.size(words))
 
 
+def _texts_needed(words: Column, letters: Column, texts: int) -> Column:
+    """Different texts, out of all, from which a line with so many constant words and characters is boilerplate."""
+    by_chance = F.ceil(texts * F.pow(F.lit(2.0), -BITS * letters))
+    return F.when(words < WORDS, max(SHORT_RECURRING, -(-texts // 2))).otherwise(F.greatest(F.lit(RECURRING), by_chance)).cast("long")
+
+
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """Every document without the lines whose template recurs in three or more different texts.
+    """Every document without the lines whose template recurs in different texts more often than by chance.
 
-    Lines of 100 characters or more also go if two texts share them, but for
-    words with digits. Lines with too few constant words, such as rows of
-    numbers, go only if they recur unchanged.
+    Three texts suffice for a template of 30 characters among 100,000 texts; two
+    more characters for twice as many. Templates of fewer
+    than five constant words go only if half of all texts have them. Lines of
+    100 characters or more also go if two texts share them, but for words with
+    digits. Lines with too few constant words, such as rows of numbers, go only
+    if they recur unchanged.
 
     Returns ``doc_id``, ``text``, ``n_lines``, ``n_dropped``. All occurrences
     go, so near copies should be removed before; exact copies count as one
-    text. Lines end at a newline; blank ones stay. A NULL text stays NULL. Rows are told apart by id and text.
+    text. Lines end at a newline; blank ones stay, also those of texts with
+    carriage returns. A NULL text stays NULL. Rows are told apart by id and text.
     """
     source = docs.select("doc_id", "text")
-    lines = source.select("doc_id", F.xxhash64("text").alias("source"), F.posexplode(F.split(plain_text(), "\n")).alias("at", "line")).filter(
-        F.trim("line") != "").withColumn("line", F.trim("line"))
+    lines = source.select("doc_id", F.xxhash64("text").alias("source"), F.posexplode(F.split(plain_text(), "\n")).alias("at", "line")).withColumn(
+        "line", F.btrim("line", F.lit(" \t\r\f\v"))).filter("line != ''")
     masked = lines.select("doc_id", "source", "at", F.xxhash64("line").alias("exact"), (F.length("line") >= LONG).alias("long"),
+                          F.size(F.split("line", " ")).alias("words"), F.length("line").alias("letters"),
                           _masked(F.col("line")).alias("line"))
     keyed = masked.select("*", _leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("key"))
     same = F.when(F.contains("line", F.lit(FIELD)) & ~_telling(F.col("line")), F.col("exact")).otherwise(F.col("key"))
-    places = stored(keyed.select("doc_id", "source", "at", "exact", "leaf", "key", F.when(F.col("long"), same).alias("same")), "line-places")
+    places = stored(keyed.select("doc_id", "source", "at", "exact", "words", "letters", "leaf", "key", F.when(F.col("long"), same).alias("same")), "line-places")
     busy = stored(_shared(places, "leaf", RECURRING), "busy-leaves")
     different = keyed.join(busy, "leaf", "left_semi").select("leaf", "key", "line").distinct()
     part = F.pmod("key", F.lit(SPLITS)).alias("part")
     first = stored(_templates(different.select("leaf", "key", "line", part), "leaf", "part"), "part-templates")
     whole = _templates(first.select("leaf", F.col("template").alias("line")).distinct(), "leaf")
+    texts = places.select("source").distinct().count()
+    constant = F.filter(F.split("template", " "), lambda w: w != FIELD)
+    telling = _telling(F.col("template"))
     template = first.select("leaf", "key", F.col("template").alias("line")).join(whole, ["leaf", "line"]).select(
-        "key", F.when(_telling(F.col("template")), F.xxhash64("leaf", "template")).alias("template"))
-    used = stored(places.join(template, "key").select("doc_id", "source", "at", F.coalesce("template", "exact").alias("template")), "line-templates")
+        "key", F.when(telling, F.xxhash64("leaf", "template")).alias("template"),
+        F.when(telling, _texts_needed(F.size(constant), F.length(F.array_join(constant, " ")), texts)).alias("needed"))
+    exact = _texts_needed(F.col("words"), F.col("letters"), texts)
+    used = stored(places.join(template, "key").select(
+        "doc_id", "source", "at", F.coalesce("template", "exact").alias("template"), F.coalesce("needed", exact).alias("needed")), "line-templates")
+    recurring = used.select("template", "source", "needed").distinct().groupBy("template").agg(
+        F.count("*").alias("count"), F.max("needed").alias("needed")).filter("count >= needed")
     long = places.filter("same IS NOT NULL").select("doc_id", "source", "at", "same")
-    found = used.join(_shared(used, "template", RECURRING), "template", "left_semi").select("doc_id", "source", "at").union(
+    found = used.join(recurring, "template", "left_semi").select("doc_id", "source", "at").union(
         long.join(_shared(long, "same", LONG_RECURRING), "same", "left_semi").select("doc_id", "source", "at"))
     drops = found.groupBy(F.col("doc_id").alias("drop_id"), F.col("source").alias("drop_source")).agg(F.collect_set("at").alias("gone"))
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("gone", at))
