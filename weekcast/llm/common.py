@@ -35,6 +35,11 @@ def plain_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def ids_as_text(df: DataFrame) -> DataFrame:
+    """The rows with ``doc_id`` as text: beside a NULL, pandas would turn whole numbers into rounded floats."""
+    return df.withColumn("doc_id", F.col("doc_id").cast("string"))
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Regroup batches of rows sorted by ``keys``, so that each holds all rows of every key in it."""
     rest = None

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import stored
+from weekcast.llm.common import ids_as_text, stored
 from weekcast.llm.tokens import encoder, slices
 
 ISLAND = 50_000   # pieces on an island, about
@@ -113,14 +113,15 @@ def cut_pieces(docs: DataFrame, capacity: int, vocabulary: str | None = None) ->
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, named = [], iter(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None))
+            rows, named = [], iter(batch["doc_id"])
             for texts in slices(batch["text"]):
                 for ids in encoder(vocabulary).encode(texts):
                     doc, n = next(named), len(ids) // 4
                     edges = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                     rows += [(doc, k, lo, hi - lo, zlib.crc32(ids[4 * lo:4 * hi])) for k, (lo, hi) in enumerate(zip(edges, edges[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-    return docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    pieces = ids_as_text(docs.select("doc_id", "text")).mapInPandas(cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def _elite(bins: Counter, capacity: int) -> pd.DataFrame:
@@ -137,7 +138,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     islands = -(-pieces.count() // ISLAND) or 1
     home = pieces.withColumn("island", F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32", F.monotonically_increasing_id()), F.lit(islands)).cast("int"))
-    home = stored(home, "islands")
+    home = stored(ids_as_text(home), "islands")
 
     def lengths(island: pd.DataFrame) -> Counter:
         return Counter({int(k): int(n) for k, n in island["length"].value_counts().items()})
@@ -161,7 +162,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         return rows.assign(sequence_id=int(key[0]) * 2**32 + number[slots], offset=offset[slots])
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in home.schema)
     packed = home.groupBy("island").cogroup(elites.groupBy("island")).applyInPandas(place, f"{columns}, sequence_id long, offset long")
-    return packed.drop("island")
+    return packed.drop("island").withColumn("doc_id", F.col("doc_id").cast(pieces.schema["doc_id"].dataType))
 
 
 def pack_documents(docs: DataFrame, capacity: int, vocabulary: str | None = None) -> DataFrame:

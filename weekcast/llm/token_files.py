@@ -16,25 +16,31 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weekcast.llm.common import ids_as_text
 from weekcast.llm.tokens import encoder, slices
 
 BLOCK_TOKENS = 1_000_000
+LARGE_ID = 2**22
 #: Byte counts (1 to 4) of the four numbers that each control byte describes.
 _COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ids to (ranked distinct ids, control bytes, data bytes)."""
-    known, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(known), "<u4")
-    rank[order] = np.arange(len(known))
-    numbers = rank[place]
+    known = None
+    if len(ids) and ids.max() >= LARGE_ID:  # beyond any vocabulary: numbered first, which takes a sort
+        known, ids = np.unique(ids, return_inverse=True)
+    counts = np.bincount(ids)
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), "<u4")
+    rank[order] = np.arange(len(order))
+    numbers = rank[ids]
     extra = (numbers > 0xFF).astype(np.uint8) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
     four = np.zeros((-(-len(ids) // 4), 4), np.uint8)
     four.ravel()[:len(ids)] = extra
     data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return known[order].astype("<u4").tobytes(), (four << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8).tobytes(), data.tobytes()
+    ranked = order if known is None else known[order]
+    return ranked.astype("<u4").tobytes(), (four << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8).tobytes(), data.tobytes()
 
 
 def unpack(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -68,7 +74,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None) -> N
             return pd.DataFrame({"part": [part], "before": [before], "n_tokens": [sum(lengths)], "doc_ids": [names], "lengths": [lengths],
                                  "ranked": [ranked], "control": [control], "data": [data]})
         for batch in batches:
-            named = iter(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None))
+            named = iter(batch["doc_id"])
             for texts in slices(batch["text"]):
                 for found in encoder(vocabulary).encode(texts):
                     ids.append(found)
@@ -79,8 +85,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None) -> N
         if ids:
             yield block()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(encode, f"part int, before long, n_tokens long, doc_ids array<{id_type}>, lengths array<int>, "
-                                "ranked binary, control binary, data binary").write.parquet(path)
+    blocks = ids_as_text(ordered).mapInPandas(encode, "part int, before long, n_tokens long, doc_ids array<string>, lengths array<int>, "
+                                                      "ranked binary, control binary, data binary")
+    blocks.withColumn("doc_ids", F.col("doc_ids").cast(f"array<{id_type}>")).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -100,6 +107,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ids = unpack(b.ranked, b.control, b.data, b.n_tokens)
                 ends = np.cumsum(b.lengths, dtype=np.int64)
                 starts = ends - b.lengths
-                yield pd.DataFrame({"doc_id": pd.Series(list(b.doc_ids), dtype=object), "start": b.first + b.before + starts,
+                yield pd.DataFrame({"doc_id": b.doc_ids, "start": b.first + b.before + starts,
                                     "ids": [ids[lo:hi].tobytes() for lo, hi in zip(starts, ends)]})
-    return blocks.join(F.broadcast(parts), "part").mapInPandas(decode, f"doc_id {id_type}, start long, ids binary")
+    named = blocks.withColumn("doc_ids", F.col("doc_ids").cast("array<string>")).join(F.broadcast(parts), "part")
+    return named.mapInPandas(decode, "doc_id string, start long, ids binary").withColumn("doc_id", F.col("doc_id").cast(id_type))
