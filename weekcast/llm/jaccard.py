@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import join_groups, stored, whole_groups
+from weekcast.llm.common import ids_as_text, join_groups, stored, whole_groups
 from weekcast.llm.components import components
 from weekcast.llm.shingles import shingle_sets
 from weekcast.llm.tokens import slices
@@ -33,7 +33,7 @@ FINE = 4 * SKETCH  # sets of more n-grams differ in every such part, so they hav
 
 
 def _sets(batch: pd.DataFrame, words: int) -> Iterator[tuple[object, np.ndarray]]:
-    named = iter(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None))
+    named = iter(batch["doc_id"])
     for texts in slices(batch["text"], chars=1_000_000):  # numpy needs some 50 bytes a character
         for grams in shingle_sets(texts, words):
             yield next(named), grams
@@ -78,7 +78,8 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 rows.append((doc, n, blake2b(grams.tobytes(), digest_size=16).digest(), rare.view(np.int64), _sketch(grams), _fine_sketch(grams)))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "prefix", "sketch", "fine"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return stored(docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, n int, digest binary, prefix array<long>, sketch binary, fine binary"), "prefixes")
+    found = ids_as_text(docs.select("doc_id", "text")).mapInPandas(cut, "doc_id string, n int, digest binary, prefix array<long>, sketch binary, fine binary")
+    return stored(found.withColumn("doc_id", F.col("doc_id").cast(kind)), "prefixes")
 
 
 def _overlap(n: Column, m: Column, percent: int) -> Column:
@@ -127,9 +128,8 @@ def _close(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the distinct pairs (``a``, ``b``) whose sets are similar enough, each compared once."""
+    """Those of the stored, distinct pairs (``a``, ``b``) whose sets are similar enough, each compared once."""
     kind = pairs.schema["a"].dataType.simpleString()
-    pairs = stored(pairs, "pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,13 +195,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spokes = meetings.filter((F.col("doc") != F.col("hub.doc")) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
                              & (F.least(n - F.col("at"), m - F.col("hub.at")) >= _overlap(n, m, percent)))
     pairs = spokes.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b"))
-    links = _similar(_close(pairs, groups, percent), docs, words, percent)
+    compared = stored(_close(pairs, groups, percent), "pairs")
+    links = _similar(compared, docs, words, percent)
     joined = components(links).withColumnRenamed("node", "doc")
     # Where only two met, they have been compared.
     placed = meetings.filter("members > 2").select("gram", "doc", "n", "at").join(joined, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     apart = placed.withColumns({"lowest": F.min("component").over(gram), "highest": F.max("component").over(gram)}).filter("lowest != highest")
     apart = apart.select("gram", "doc", "n", "at", "component").join(groups.select("doc", "sketch"), "doc")
-    more = _similar(_close(_cross_pairs(apart, percent), groups, percent), docs, words, percent)
+    further = _close(_cross_pairs(apart, percent).join(compared, ["a", "b"], "left_anti"), groups, percent)
+    more = _similar(stored(further, "further-pairs"), docs, words, percent)
     final = components(joined.select(F.col("doc").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("node", "doc")
 
     named = groups.select("digest", "doc", "copies").join(final, "doc", "left").select(
