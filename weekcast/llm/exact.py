@@ -69,6 +69,8 @@ def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     unclear = marked.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").select("doc_id")
     gone = marked.filter("NOT kept").select("doc_id").unionByName(unclear)
     clear = docs.filter("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").select(docs.columns)
+    if unclear.isEmpty():  # else all texts would be shuffled again for them
+        return clear
     named, winners = docs.alias("d"), marked.filter("kept").select("doc_id", "digest").distinct().alias("w")
     same = F.col("d.doc_id").eqNullSafe(F.col("u.doc_id"))
     again = named.join(unclear.alias("u"), same, "left_semi").withColumn(
