@@ -270,6 +270,17 @@ def test_letters_with_a_cyrillic_twin_fold_back():
     assert Lexicon({"crock": 5.0}).density("a сroсk") > 0  # made-up disguise: both c are Cyrillic
 
 
+def test_disguised_words_are_found(docs, spark):
+    lexicon = Lexicon({"kill": 5.0, "bigot": 4.0})  # made-up disguises below
+    for text in ("ki11", "KILL", "ｋｉｌｌ", "k\u200bill", "kíll", "8i9ot", "6igot"):
+        assert lexicon.density(f"x {text}.") > 0, text
+    assert lexicon.density("skill, killer") == 0
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, toxic int")
+    learned = learn_lexicon(docs(*((i, "blekk" if i < 6 else "fine") for i in range(8))), labels)  # copies with both labels
+    again = learn_lexicon(docs(*((i, "blekk" if i < 6 else "fine") for i in reversed(range(8)))), labels)
+    assert learned.weights == again.weights and learned.exceptions == again.exceptions
+
+
 def test_toxicity_is_learned_and_holds_on_new_texts(spark, docs):
     # Made-up insults.
     texts = [(i, prose(i, 60) + (" zorgface you blekk" if i % 3 == 0 else " fine")) for i in range(240)]

@@ -1,7 +1,7 @@
 """Toxicity by a weighted lexicon, learned from labelled documents.
 
-Texts are folded first: case, look-alike letters of other scripts, and digits
-or signs that stand for letters. One Aho-Corasick pass finds all lexicon words
+Texts are folded first: case, accents, full-width letters, look-alike letters of
+other scripts, and digits or signs that stand for letters. One Aho-Corasick pass finds all lexicon words
 and exception phrases of a text, however many there are.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from unicodedata import normalize
 
 import ahocorasick
 import numpy as np
@@ -20,21 +21,23 @@ from pyspark.sql import functions as F
 from weekcast.llm.common import stored
 
 SAMPLE_PER_CLASS = 10_000  # labelled documents learned from: at most so many toxic and so many clean ones
-LEXICON_SIZE = 5_000
 LEAST_DOCS = 3
 THRESHOLD = 0.7
 
 #: Cyrillic, Greek and other letters that look like Latin ones, and what they look like.
 LOOKALIKES = ("абвгеіјкӏмносрԛѕтухһԁԝѵүԍαβγεηικνορτυχωıɡℓ", "abbreijklmhocpqstyxhdwvygabyenikvoptuxwigl")
 #: Digits and signs written for letters.
-SUBSTITUTES = ("01345780@$", "oieastboas")
+SUBSTITUTES = ("0134578@$69", "oieastbasbg")
+#: Characters without width, and accents apart from their letters.
+_UNSEEN = re.compile("[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 _FOLD = str.maketrans(dict(zip(*LOOKALIKES)) | dict(zip(*SUBSTITUTES)))
 _WORD = re.compile(r"\w+")
 
 
 def fold(text: str) -> str:
-    """Lower case, with look-alikes and substitutes replaced one for one."""
-    return text.lower().translate(_FOLD)
+    """Lower case, without accents and characters that nobody sees, look-alikes and substitutes replaced."""
+    text = text.lower()
+    return (text if text.isascii() else _UNSEEN.sub("", normalize("NFKD", text))).translate(_FOLD)
 
 
 @dataclass
@@ -54,13 +57,15 @@ class Lexicon:
         """(start, end, weight) of the whole lexicon words outside exception phrases."""
         if self._found is None:
             self._found = ahocorasick.Automaton()
+            for word in self.weights.keys() | self.exceptions:
+                self._found.add_word(word.replace("l", "i"), word)  # a 1 that stands for l has become i
             for word in self.weights.keys() | self.exceptions:
                 self._found.add_word(word, word)
             self._found.make_automaton()
         if not len(self._found):
             return []
         words, excepted, end = [], [], len(folded)
-        for last, word in self._found.iter(folded):
+        for last, word in self._found.iter(folded):  # each variant is as long as its word
             start, stop = last - len(word) + 1, last + 1
             if (start and folded[start - 1].isalnum()) or (stop < end and folded[stop].isalnum()):
                 continue
@@ -95,7 +100,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str]
     """Weigh the words of labelled documents (``labels``: ``doc_id``, ``toxic``) by their log-odds.
 
     At most 10,000 toxic and 10,000 clean documents are used, chosen by a hash
-    of their id; copies count once. A word enters the lexicon if it marks toxic
+    of their id; copies count once, as toxic if one of them is labelled so. A word enters the lexicon if it marks toxic
     texts beyond chance. Two-word phrases around lexicon words that clean texts
     use become exceptions, beside those given. Without labelled texts the
     lexicon is empty and every score low.
@@ -103,12 +108,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str]
     named = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = [named.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for y in (1, 0)]
     sample = stored(docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-                    .dropDuplicates(["text"]), "labelled-sample")
+                    .groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-sample")
     sizes = dict(sample.groupBy("toxic").count().collect())
     base = np.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
     # 1.64 standard errors below the estimate still speak for toxicity
     sure = F.col("lead") - float(base) - 1.64 * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    top = _document_counts(sample, _WORD.findall).filter(sure > 1).orderBy(F.desc("lead"), "term").limit(LEXICON_SIZE).collect()
+    top = _document_counts(sample, _WORD.findall).filter(sure > 1).collect()  # few of the sample's words
     lexicon = Lexicon({r["term"]: r["lead"] - base for r in top})
 
     def phrases(folded: str) -> Iterator[str]:
@@ -116,7 +121,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str]
             before, after = re.search(r"\w+\W$", folded[max(0, start - 40):start]), re.match(r"\W\w+", folded[end:end + 40])
             yield from (folded[start - len(before[0]):end],) if before else ()
             yield from (folded[start:end + len(after[0])],) if after else ()
-    harmless = _document_counts(sample, phrases).filter(F.col("lead") - float(base) < 0).orderBy("lead", "term").limit(LEXICON_SIZE).collect()
+    harmless = _document_counts(sample, phrases).filter(F.col("lead") - float(base) < 0).collect()
     lexicon = Lexicon(lexicon.weights, frozenset(map(fold, exceptions)) | {r["term"] for r in harmless})
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
