@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from compare import diff_rows, spark_rows
 from small_tables import basic_world, sale, weekly_sales, write_tables
+from weekcast.functions.calendar import HK_GENERAL_HOLIDAYS
+from weekcast.functions.holidays import general_holidays, lunar_months
+from weekcast.operators import arma, newcomers
+from weekcast.operators import forecast as fc
 from weekcast.operators import regression as rg
 from weekcast.operators.publish import CoverageError
 from weekcast.operators.series import series_profile
@@ -84,6 +88,131 @@ def test_regression_job_writes_regressors_and_holdout_errors(spark, sf001, tmp_p
     assert diff_rows(spark_rows(past, past.columns), spark_rows(dense, past.columns)) is None
 
 
+# ---------------------------------------------------------------- moving averages
+
+def generated(seed: int, ar=(), ma=(), n=2000) -> np.ndarray:
+    e = np.random.default_rng(seed).normal(size=n + 50)
+    z = np.zeros(n + 50)
+    for t in range(5, n + 50):
+        z[t] = 5 + e[t] + sum(a * (z[t - i] - 5) for i, a in enumerate(ar, 1)) + sum(m * e[t - j] for j, m in enumerate(ma, 1))
+    return z[50:]
+
+
+def test_generated_series_give_back_their_coefficients():
+    stack = np.stack([generated(s, ma=(0.6,)) for s in range(4)])
+    for intercept, ar, ma, sse, _ in arma.fit_stack(stack, 0, 1):
+        assert len(ar) == 0 and ma[0] == pytest.approx(0.6, abs=0.1) and intercept == pytest.approx(5, abs=0.2)
+        assert sse == pytest.approx(2000, rel=0.1)
+    for _, ar, ma, _, _ in arma.fit_stack(np.stack([generated(9, ar=(0.7,), ma=(0.4,))]), 1, 1):
+        assert (ar[0], ma[0]) == pytest.approx((0.7, 0.4), abs=0.1)
+
+
+def test_models_are_stable_closer_than_the_mean_and_forecast_from_their_rows(spark):
+    pick = np.random.default_rng(3)
+    series = {f"v{i}": np.abs(np.round(generated(i, ar=(0.5,), n=n) * 3 + pick.normal(size=n))) for i, n in enumerate([25, 25, 30, 52, 52, 52])}
+    series |= {"constant": np.full(40, 7.0), "rising": np.arange(50.0), "zero": np.zeros(30), "spike": np.eye(1, 30, 20)[0]}
+    table = spark.createDataFrame([(v, ys.tolist()) for v, ys in series.items()], "vpn string, ys array<double>")
+    fitted = by(arma.fit_models(table), "vpn")
+    assert set(fitted) == set(series)
+    for vpn, r in fitted.items():
+        z = np.diff(series[vpn], n=r["d"])
+        e = [0.0] * len(z)
+        for t in range(len(r["ar"]), len(z)):  # the definition, term by term
+            e[t] = z[t] - r["intercept"] - sum(a * z[t - i] for i, a in enumerate(r["ar"], 1)) - sum(m * e[t - j] for j, m in enumerate(r["ma"], 1) if t >= j)
+        assert r["sse"] == pytest.approx(sum(x * x for x in e), abs=1e-6)
+        kept = z[len(r["ar"]):]
+        assert r["sse"] <= ((kept - kept.mean())**2).sum() + 1e-9
+        for coefficients in (r["ar"], [-m for m in r["ma"]]):
+            assert all(abs(root) < 1 for root in np.roots([1, *(-c for c in coefficients)]))
+    totals = {r["vpn"]: r["predicted_qty"] for r in arma.forecast_models(arma.fit_models(table), 12).collect()}
+    assert totals["constant"] == pytest.approx(84) and totals["zero"] == pytest.approx(0) and totals["rising"] == pytest.approx(sum(range(50, 62)))
+
+
+# ---------------------------------------------------------------- fitted smoothing
+
+def test_fitted_parameters_beat_the_grid_and_reproduce_their_error(spark):
+    pick = np.random.default_rng(8)
+    series = {"one": [4.0], "two": [4.0, 6.0], "flat": [3.0] * 20, "noisy": (20 + pick.normal(0, 4, 45)).tolist(),
+              "growing": (np.arange(40) * 2 + pick.normal(0, 3, 40)).tolist(), "level": np.repeat([5.0, 30.0, 12.0], 12).tolist()}
+    table = spark.createDataFrame([*series.items()], "vpn string, ys array<double>")
+    found = by(table.select("vpn", fc.ets_fitted(F.col("ys")).alias("f")).select("vpn", "f.*"), "vpn")
+    assert all(r["sse"] <= r["grid_sse"] + 1e-9 for r in found.values())
+    assert sum(r["sse"] < 0.999 * r["grid_sse"] for r in found.values()) >= 2
+    for vpn, r in found.items():
+        ys, error = series[vpn], 0.0
+        level, trend, first = (ys[0], 0.0, 1) if r["model"] == "ses" else (ys[0], ys[1] - ys[0], 2)
+        beta, phi = r["beta"] or 0.0, r["phi"] or 1.0
+        for y in ys[first:]:
+            step = phi * trend
+            e = y - level - step
+            level, trend, error = level + step + r["alpha"] * e, step + r["alpha"] * beta * e, error + e * e
+            trend = 0.0 if r["model"] == "ses" else trend
+        assert r["sse"] == pytest.approx(error)
+        assert r["predicted_qty"] == pytest.approx(sum(level + trend * sum(phi**i for i in range(1, j + 1)) for j in range(1, 13)))
+
+
+# ---------------------------------------------------------------- new products
+
+def test_new_products_follow_the_course_of_their_peers(spark):
+    peers = {"fades": [8.0] * 4 + [2.0] * 12, "steady": [5.0] * 20, "other": [3.0] * 9, "bare": [1.0] * 9}
+    new = {"n1": [4.0] * 4, "n2": [40.0] * 4, "n3": [6.0, 0.0], "n4": [2.0] * 30, "n5": [1.0]}
+    groups = [("fades", 1, "a"), ("steady", 2, "b"), ("other", 3, "c"), ("n1", 1, "a"), ("n2", 1, "a"), ("n3", 2, "x"), ("n4", 1, "a"), ("n5", None, "a"), ("bare", None, "a")]
+    def table(series): return spark.createDataFrame([*series.items()], "vpn string, ys array<double>")
+    named = spark.createDataFrame(groups, "vpn string, category int, class string")
+    found = by(newcomers.forecast_newcomers(table(new), table(peers), named, 12), "vpn")
+    # After four weeks at 8, the peer went on at 2: a quarter of the pace.
+    assert {v: (r["peer_level"], r["n_peers"]) for v, r in found.items()} == {
+        "n1": ("class", 1), "n2": ("class", 1), "n3": ("category", 1), "n4": ("class", 1), "n5": ("all", 4)}
+    assert found["n1"]["predicted_qty"] == pytest.approx(12) and found["n2"]["predicted_qty"] == pytest.approx(120)
+    assert found["n3"]["predicted_qty"] == pytest.approx(36) and (found["n3"]["n_weeks"], found["n3"]["weekly_qty"]) == (2, 3)
+    assert found["n4"]["predicted_qty"] == pytest.approx(24)  # no peer has sold for longer
+    alone = by(newcomers.forecast_newcomers(table(new), table(peers).limit(0), named, 12), "vpn")
+    assert {(r["peer_level"], r["n_peers"]) for r in alone.values()} == {("all", 0)} and alone["n1"]["predicted_qty"] == 48
+
+
+def test_new_and_modelled_products_make_up_the_mart(spark, sf001, tmp_path):
+    found = {r["vpn"] for r in forecasts.new_item_forecast(spark, sf001, out_dir=str(tmp_path)).collect()}
+    valid, all_vpns = ({r["vpn"] for r in df.select("vpn").distinct().collect()} for df in (models.valid_series(spark, sf001), mart.vpn_weekly_sales(spark, sf001)))
+    assert found == all_vpns - valid and found
+
+
+# ---------------------------------------------------------------- visitors
+
+def test_holidays_follow_their_rules_in_any_year():
+    assert [d.isoformat() for year in (2023, 2024, 2025) for d in general_holidays(year)] == list(HK_GENERAL_HOLIDAYS)
+    assert [d.strftime("%m%d") for d in general_holidays(2026)] == (
+        "0101 0217 0218 0219 0403 0404 0406 0407 0501 0525 0619 0701 0926 1001 1019 1225 1226".split())
+    assert [d.strftime("%m%d") for d in general_holidays(2022)] == (
+        "0101 0201 0202 0203 0405 0415 0416 0418 0502 0509 0603 0701 0912 1001 1004 1226 1227".split())
+    assert lunar_months(2033)[9].isoformat() == "2033-09-23" and lunar_months(2034)[1].isoformat() == "2034-02-19"  # around a leap month 11
+
+
+def test_visitors_are_forecast_by_weekday_and_holiday(spark, tmp_path):
+    days = [dt.date(2024, 7, 1) + dt.timedelta(days=i) for i in range(365)]
+    def counts(store, number): return [{"counter_id": 1, "loc_code": store, "traffic_date": d, "no_of_traffic": number(d)} for d in days]
+    off = {d for y in (2024, 2025) for d in general_holidays(y)}
+    table = (counts("even", lambda d: 50) + counts("weekend", lambda d: 200 if d.weekday() > 4 else 100) + counts("tripled", lambda d: 600 if d.weekday() > 4 else 300)
+             + counts("closed", lambda d: 0 if d in off else 100) + [{"counter_id": 2, "loc_code": "silent", "traffic_date": days[0]}]
+             + [{"counter_id": 1, "loc_code": "late", "traffic_date": dt.date(2025, 7, 1), "no_of_traffic": 5}])
+    table += [table[0] | {"no_of_traffic": None}, {"counter_id": 1, "loc_code": "even", "traffic_date": dt.date(2025, 7, 2), "no_of_traffic": 9999}]
+    data = write_tables(spark, tmp_path / "in", store_traffic=table)
+    found = forecasts.traffic_forecast(spark, data, out_dir=str(tmp_path / "out"))
+    rows = by(found, "loc_code", "traffic_date")
+    assert len(rows) == 4 * 365 and {r["loc_code"] for r in rows.values()} == {"even", "weekend", "tripled", "closed"}
+    ahead = sorted({day for _, day in rows})
+    assert ahead[0] == dt.date(2025, 7, 1) and rows["even", dt.date(2026, 4, 7)]["holiday"] == 1
+    for day in ahead:
+        assert rows["even", day]["visitors"] == pytest.approx(50)
+        assert rows["tripled", day]["visitors"] == pytest.approx(3 * rows["weekend", day]["visitors"])
+    plain = [d for d in ahead if not rows["even", d]["holiday"]]
+    assert min(rows["weekend", d]["visitors"] for d in plain if d.weekday() > 4) > max(rows["weekend", d]["visitors"] for d in plain if d.weekday() < 5)
+    assert max(rows["closed", d]["visitors"] for d in ahead if d not in plain) < 40
+    weekly = by(TableStore(spark, str(tmp_path / "out")).read("weekly_visitors"), "loc_code", "week")
+    assert weekly["even", dt.date(2025, 6, 30)]["visitors"] == pytest.approx(350) and weekly["even", dt.date(2025, 6, 30)]["forecast_days"] == 6
+    errors = by(TableStore(spark, str(tmp_path / "out")).read("visitors_holdout"), "loc_code")
+    assert errors["even"]["error"] == pytest.approx(0) and errors["weekend"]["n_days"] == 91
+
+
 # ---------------------------------------------------------------- models of the user's own
 
 def test_any_function_can_win_and_then_forecasts(spark, tmp_path):

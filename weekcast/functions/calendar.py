@@ -7,9 +7,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.functions.holidays import general_holidays
+
 # Sale months of the business calendar (June and December).
 SALE_MONTHS = (6, 12)
 
+# Years whose holidays are known by rule, unless a caller has a list.
+HOLIDAY_YEARS = range(2012, 2062)
+
 # Hong Kong general holidays 2023-2025 as gazetted, including substitute days.
 HK_GENERAL_HOLIDAYS = (
     "2023-01-02", "2023-01-23", "2023-01-24", "2023-01-25", "2023-04-05", "2023-04-07",
@@ -41,7 +46,9 @@ def month_one_hot(df: DataFrame, date_col: str, prefix: str = "month_") -> DataF
     return df.select(*kept, *[(month == i).cast("int").alias(n) for i, n in zip(range(1, 13), names)])
 
 
-def holiday_table(spark: SparkSession, dates=HK_GENERAL_HOLIDAYS) -> DataFrame:
-    """A one-column ``holiday DATE`` table from a list of dates (bounded by the list)."""
+def holiday_table(spark: SparkSession, dates=None) -> DataFrame:
+    """A one-column ``holiday DATE`` table from a list of dates, by default the general holidays of half a century."""
+    if dates is None:
+        dates = [day for year in HOLIDAY_YEARS for day in general_holidays(year)]
     rows = [(dt.date.fromisoformat(d) if isinstance(d, str) else d,) for d in dates]
     return spark.createDataFrame(rows, "holiday date")

@@ -224,6 +224,52 @@ def ets_auto(ys: Column, h: int = 12) -> Column:
     return best
 
 
+# The search for better parameters starts this far around the grid's choice, halves its steps when none is better,
+# and stays within these bounds.
+FIT_STEP, FIT_ROUNDS = 0.1, 14
+FIT_BOUNDS = {"alpha": (0.01, 0.99), "beta": (0.0, 0.99), "phi": (0.8, 0.98)}
+_FIT = "struct<alpha:double,beta:double,phi:double,step:double,l:double,b:double,sse:double>"
+
+
+def ets_fitted(ys: Column, h: int = 12) -> Column:
+    """The model that ``ets_auto`` chooses, with its parameters fitted between the values of the grid.
+
+    Each round tries a step up and down in every parameter of the model and
+    takes the best, so the squared error never exceeds that of the grid.
+    Returns struct(model, alpha, beta, phi, sse, grid_sse, predicted_qty).
+    """
+    def search(chosen):
+        ses, damped = chosen["model"] == "ses", chosen["model"] == "damped"
+
+        def fitted(alpha, beta, phi, step):
+            state = F.when(ses, ses_state(ys, alpha)).otherwise(trend_state(ys, alpha, beta, phi))
+            return _let(state, lambda s: F.struct(alpha.alias("alpha"), beta.alias("beta"), phi.alias("phi"), step.alias("step"),
+                                                  s["l"].alias("l"), s["b"].alias("b"), s["sse"].alias("sse")).cast(_FIT))
+
+        def tries(s):
+            """The parameters after one step each way; where a model lacks the parameter, nothing changes."""
+            def moved(name, sign):
+                low, high = FIT_BOUNDS[name]
+                return F.least(F.greatest(s[name] + sign * s["step"], F.lit(low)), F.lit(high))
+            uses = {"alpha": F.lit(True), "beta": ~ses, "phi": damped}
+            return F.array(*(F.struct(*(F.when(uses[name], moved(name, sign)).otherwise(s[name]).alias(name) if name == moving else s[name].alias(name)
+                                        for name in FIT_BOUNDS)) for moving in FIT_BOUNDS for sign in (1, -1)))
+
+        def better(s, _):
+            found = F.transform(tries(s), lambda t: fitted(t["alpha"], t["beta"], t["phi"], s["step"]))
+            best = F.aggregate(found, s, lambda a, c: F.when(c["sse"] < a["sse"], c).otherwise(a))
+            rest = F.struct(*(s[name] for name in ("alpha", "beta", "phi")), (s["step"] / 2).alias("step"), s["l"], s["b"], s["sse"]).cast(_FIT)
+            return _let(best, lambda b: F.when(b["sse"] < s["sse"], b).otherwise(rest))
+        start = F.struct(chosen["alpha"], F.coalesce(chosen["beta"], D0()), F.coalesce(chosen["phi"], F.lit(1.0)), F.lit(FIT_STEP),
+                         chosen["level"], chosen["trend"], chosen["sse"]).cast(_FIT)
+        end = F.aggregate(F.sequence(F.lit(1), F.lit(FIT_ROUNDS)), start, better)
+        return _let(end, lambda s: F.struct(
+            chosen["model"].alias("model"), s["alpha"].alias("alpha"), F.when(~ses, s["beta"]).alias("beta"), F.when(~ses, s["phi"]).alias("phi"),
+            s["sse"].alias("sse"), chosen["sse"].alias("grid_sse"),
+            ets_from_state(s["l"], s["b"], F.when(~ses, s["phi"]), h).alias("predicted_qty")))
+    return _let(ets_auto(ys, h), search)
+
+
 def ets_from_state(level: Column, trend: Column, phi: Column, h: int) -> Column:
     """h-week total from a stored smoothing state: h·level + trend·steps(phi, h).
 

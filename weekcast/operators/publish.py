@@ -24,19 +24,20 @@ def display_qty(business_list: DataFrame) -> DataFrame:
                     "lead_weeks"))
 
 
-def lead_time_adjust(predictions: DataFrame, history: DataFrame, display: DataFrame,
+def lead_time_adjust(predictions: DataFrame, history: DataFrame | None, display: DataFrame,
                      horizon_weeks: int = 12, apply_lead_time: bool = True) -> DataFrame:
     """Predictions with history flag, display quantity and the lead-time adjusted quantity.
 
     adjusted = predicted / horizon x lead weeks when the lead time is known, else
     the prediction itself. A vpn with several display lines gets one row per line.
+    ``history`` may be None where the predictions carry history and train_end themselves.
     ``apply_lead_time=False`` keeps the prediction everywhere, which is what a
     test of the lead time against NaN by inequality does in practice.
     """
-    joined = (predictions.join(history.select("vpn", "history", "train_end"), "vpn", "left")
-              .join(display, "vpn", "left"))
-    known = F.col("lead_weeks").isNotNull() & F.lit(apply_lead_time)
-    adjusted = F.when(known, F.col("predicted_qty") / horizon_weeks * F.col("lead_weeks")).otherwise(
+    known = predictions if history is None else predictions.join(history.select("vpn", "history", "train_end"), "vpn", "left")
+    joined = known.join(display, "vpn", "left")
+    timed = F.col("lead_weeks").isNotNull() & F.lit(apply_lead_time)
+    adjusted = F.when(timed, F.col("predicted_qty") / horizon_weeks * F.col("lead_weeks")).otherwise(
         F.col("predicted_qty"))
     return joined.select("vpn", "predicted_qty", "history", "train_end", "total_display_qty", "lead_weeks",
                          adjusted.alias("adjusted_predicted_qty"))

@@ -10,13 +10,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.functions.dates import lit_date
+from weekcast.functions.dates import lit_date, monday
 from weekcast.functions.metrics import ape, publish_round
+from weekcast.operators import arma as am
 from weekcast.operators import evaluate as ev
+from weekcast.operators import forecast as fc
 from weekcast.operators import mart as m
+from weekcast.operators import newcomers as nc
 from weekcast.operators import regression as rg
 from weekcast.operators import series as se
 from weekcast.operators import traffic as tr
+from weekcast.operators import visitors as vs
 from weekcast.operators.custom import forecast_with
 from weekcast.params import DEFAULT_CUTOFF, HISTORY_DAYS, HOLDOUT_MONTHS, HOME_REGION, as_date, shift_months
 from weekcast.plans.jobs import mart_sales_table, open_store
@@ -64,6 +68,106 @@ def regression_forecast(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, ma
     return store.write("regression_forecast", forecast.drop("qty"), keys=["vpn", "week"])
 
 
+# ---------------------------------------------------------------- moving averages
+
+MIN_WEEKS = 24
+
+
+def arima_model_table(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, mart_dir=None) -> DataFrame:
+    """Autoregressive moving-average models of all vpns with more than 24 training weeks.
+
+    Writes the models (``arima_models``), reloads them, forecasts from the
+    stored rows alone and reports the hold-out error beside that of velocity
+    (``arima_holdout``). Returns models and forecasts.
+    """
+    cutoff = as_date(cutoff)
+    store = open_store(spark, out_dir, "arima-models")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store, mart_dir), cutoff)
+    series = plan.arrays(plan.split.train_end, valid_only=False).where(F.col("n") > MIN_WEEKS)
+    models = store.write("arima_models", am.fit_models(series).withColumn("trained_to", lit_date(plan.split.train_end)), keys=["vpn"])
+    predicted = store.write("arima_predictions", am.forecast_models(models, plan.h), keys=["vpn"])
+    store.write("arima_holdout", predicted.join(plan.velocity_report, "vpn").select(
+        "vpn", F.col("gt").alias("actual"), F.col("predicted_qty").alias("predicted"), ape("predicted_qty", "gt").alias("ape"), "vel_mape"), keys=["vpn"])
+    return models.join(predicted, "vpn").select("vpn", "n", "trained_to", "d", "intercept", "ar", "ma", "sse", "predicted_qty")
+
+
+# ---------------------------------------------------------------- fitted smoothing
+
+def smoothing_fit_report(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, mart_dir=None) -> DataFrame:
+    """What fitting the smoothing parameters of each series brings over choosing them from the grid.
+
+    One row per valid vpn: model and fitted parameters, squared error of both
+    fits on the training weeks, and both hold-out forecasts with their errors.
+    """
+    cutoff = as_date(cutoff)
+    store = open_store(spark, out_dir, "smoothing")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store, mart_dir), cutoff)
+    chosen = plan.ets_choice().select("vpn", F.col("predicted_qty").alias("grid_predicted"))
+    fitted = plan.train_arrays.select("vpn", fc.ets_fitted(F.col("ys"), plan.h).alias("f")).select("vpn", "f.*")
+    report = fitted.join(chosen, "vpn").join(plan.ground_truth, "vpn").withColumnsRenamed({"predicted_qty": "predicted", "gt": "actual"})
+    return store.write("smoothing_fit_report", report.select(
+        "*", ape("predicted", "actual").alias("ape"), ape("grid_predicted", "actual").alias("grid_ape")), keys=["vpn"])
+
+
+# ---------------------------------------------------------------- new products
+
+def _newcomers(plan: SeriesPlan, groups: DataFrame) -> DataFrame:
+    series = plan.arrays(plan.split.cutoff, valid_only=False).join(plan.valid.select("vpn", F.lit(True).alias("valid")), "vpn", "left")
+    return nc.forecast_newcomers(series.where("valid IS NULL").select("vpn", "ys"), series.where("valid").select("vpn", "ys"), groups, plan.h)
+
+
+def new_item_forecast(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, mart_dir=None) -> DataFrame:
+    """Forecast the mart vpns that have too little history for a model from the course of comparable ones.
+
+    Writes the forecast and, for the vpns that were new at the end of the
+    training window, the error of their forecast from then beside that of
+    velocity (``new_item_holdout``).
+    """
+    cutoff = as_date(cutoff)
+    store = open_store(spark, out_dir, "new-items")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store, mart_dir), cutoff)
+    groups = store.write("product_groups", nc.product_group(MartPlan(spark, data_dir, cutoff).vpn_info), keys=["vpn"])
+    end = plan.split.train_end
+    then = _newcomers(SeriesPlan(plan.weekly.where(F.col("order_week") <= lit_date(end)), end), groups)
+    store.write("new_item_holdout", then.join(plan.velocity_report, "vpn").select(
+        "vpn", F.col("gt").alias("actual"), F.col("predicted_qty").alias("predicted"), ape("predicted_qty", "gt").alias("ape"), "vel_mape"), keys=["vpn"])
+    return store.write("new_item_forecast", _newcomers(plan, groups), keys=["vpn"])
+
+
+# ---------------------------------------------------------------- visitors
+
+HELD_OUT_DAYS = 91
+
+
+def traffic_forecast(spark, data_dir, cutoff=DEFAULT_CUTOFF, days: int = 365, out_dir=None) -> DataFrame:
+    """Visitors of each store on each of the days after the cutoff, with the public holidays among them.
+
+    Writes the weekly totals of past and coming weeks (``weekly_visitors``; the
+    week of the cutoff has both), and how far a forecast of the last quarter
+    from the days before it was off, per store (``visitors_holdout``: held-out
+    days, their visitors, the absolute errors' sum and its percentage).
+    """
+    cutoff = as_date(cutoff)
+    store = open_store(spark, out_dir, "visitors")
+    counted = vs.daily_visitors(Tables(spark, data_dir).store_traffic, cutoff)
+    earliest = counted.agg(F.min("traffic_date")).first()[0] or cutoff
+    years = range(earliest.year, (cutoff + dt.timedelta(days=days)).year + 1)
+    known = store.write("daily_visitors", counted.withColumn("holiday", vs.is_holiday(F.col("traffic_date"), years)), keys=["loc_code", "traffic_date"])
+    split = cutoff - dt.timedelta(days=HELD_OUT_DAYS)
+    tried = vs.forecast_visitors(vs.fit_visitors(known.where(F.col("traffic_date") <= lit_date(split))), split + dt.timedelta(days=1), HELD_OUT_DAYS, years)
+    errors = known.select("loc_code", "traffic_date", F.col("visitors").alias("actual")).join(tried, ["loc_code", "traffic_date"])
+    store.write("visitors_holdout", errors.groupBy("loc_code").agg(
+        F.count("*").alias("n_days"), F.sum("actual").alias("actual"), F.sum(F.abs(F.col("visitors") - F.col("actual"))).alias("error"))
+        .withColumn("error_percent", F.try_divide("error", F.nullif("actual", F.lit(0.0))) * 100), keys=["loc_code"])
+    forecast = store.write("traffic_forecast", vs.forecast_visitors(vs.fit_visitors(known), cutoff + dt.timedelta(days=1), days, years),
+                           keys=["loc_code", "traffic_date"])
+    both = known.select("loc_code", "traffic_date", "visitors", F.lit(False).alias("ahead")).union(
+        forecast.select("loc_code", "traffic_date", "visitors", F.lit(True)))
+    store.write("weekly_visitors", both.groupBy("loc_code", monday("traffic_date").alias("week")).agg(
+        F.sum("visitors").alias("visitors"), F.count_if("ahead").alias("forecast_days")), keys=["loc_code", "week"])
+    return forecast
+
+
 # ---------------------------------------------------------------- models of the user's own
 
 Model = Callable[[np.ndarray, int], float]

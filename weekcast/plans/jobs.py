@@ -26,7 +26,7 @@ from weekcast.operators import mart as m
 from weekcast.operators import publish as pb
 from weekcast.operators.arima import auto_ar_forecast
 from weekcast.functions.metrics import ape
-from weekcast.params import DEFAULT_CUTOFF, as_date, shift_months
+from weekcast.params import DEFAULT_CUTOFF, HORIZON_WEEKS, as_date, shift_months
 from weekcast.plans.mart import MartPlan
 from weekcast.plans.models import SeriesPlan, prediction_consistency
 from weekcast.session import run_dir
@@ -89,7 +89,7 @@ def build_mart(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, store:
                                 keys=["vpn", "order_week"])}
     out["vpn_style_map"] = store.write("vpn_style_map", m.vpn_style_map(basic_sales, plan.item_vpn_map),
                                        keys=["vpn", "style"])
-    out["vpn_info"] = store.write("vpn_info", plan.vpn_info_detail)
+    out["vpn_info"] = store.write("vpn_info", plan.vpn_info_detail, keys=["vpn", "brand_code", "brand_name"], nullable=["brand_code", "brand_name"])
     coverage = cov.week_coverage(cov.avg_weekly_sales(out["sales"], plan.as_of), plan.vpn_po, plan.vpn_stock,
                                  out["vpn_info"], plan.latest_po)
     out["week_coverage"] = store.write("week_coverage", coverage, keys=["vpn"])
@@ -105,6 +105,11 @@ def mart_build(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
     return build_mart(spark, data_dir, cutoff, open_store(spark, out_dir, "mart"))["sales"]
 
 
+def week_coverage_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, as_of=None, out_dir=None):
+    """Write the stock coverage report per recently selling vpn and return the written table."""
+    return open_store(spark, out_dir, "coverage").write("week_coverage", MartPlan(spark, data_dir, cutoff, as_of).week_coverage, keys=["vpn"])
+
+
 def brand_review(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
     """Half-yearly brand review list: distinct mart vpns per brand and category.
 
@@ -128,6 +133,16 @@ def mart_sales_table(spark, data_dir, cutoff, store: TableStore, mart_dir: str |
     return store.write("sales", MartPlan(spark, data_dir, cutoff).vpn_weekly_sales, keys=["vpn", "order_week"])
 
 
+def spine_fixed_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, end=None, start=None, out_dir=None, mart_dir=None):
+    """Dense weekly series for every vpn over one shared window; ``end`` defaults to the train end.
+
+    The window's bounds and the series are both read from the stored sales.
+    """
+    store = open_store(spark, out_dir, "spine")
+    plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store, mart_dir), cutoff)
+    return plan.spine_fixed(end or plan.split.train_end, start)
+
+
 # ---------------------------------------------------------------- classification
 
 def trend_classification_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, train_end=None, out_dir=None, mart_dir=None):
@@ -179,41 +194,76 @@ def train_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, mart_dir=Non
     return train(spark, data_dir, cutoff, open_store(spark, out_dir, "train"), mart_dir)["best_model_report"]
 
 
+def publish_csv(table: DataFrame, store: TableStore, cutoff: dt.date, model: str) -> None:
+    """Write a prediction as header CSV in two places, both named by the cutoff: among the reports and as published.
+
+    A repeated run replaces its report; what has been published stays, and the
+    new file gets the next number.
+    """
+    write_report(table, f"{store.root}/reports", "predict", cutoff, model)
+    write_csv_folder(table, f"{store.root}/published/{PUBLISHED_PREFIX}{cutoff.isoformat()}", numbered=True)
+
+
 def predict(spark, data_dir, cutoff=DEFAULT_CUTOFF, store: TableStore | None = None,
-            best: DataFrame | None = None) -> DataFrame:
+            best: DataFrame | None = None, mart_dir: str | None = None) -> DataFrame:
     """Refit each valid vpn's chosen model to the cutoff, forecast, fall back to velocity, round and clamp.
 
-    The prediction is written twice: as a table and as a header CSV named by the cutoff.
+    ``best`` (vpn, best_model) is the choice of an earlier train run; without
+    it that run is made first. ``mart_dir``: see ``mart_sales_table``. The
+    prediction is written as a table and as CSV (``publish_csv``).
     """
     cutoff = as_date(cutoff)
     store = store or open_store(spark, None, "predict")
     if best is None:
-        best = train(spark, data_dir, cutoff, store)["best_model_report"]
-    sales = store.read("sales") if "sales" in store.versions else mart_sales_table(spark, data_dir, cutoff, store)
-    plan = SeriesPlan(sales, cutoff)
+        best = train(spark, data_dir, cutoff, store, mart_dir)["best_model_report"]
+    known = "sales" in store.versions and not mart_dir
+    plan = SeriesPlan(store.read("sales") if known else mart_sales_table(spark, data_dir, cutoff, store, mart_dir), cutoff)
     routed = store.write("prediction", plan.routed_prediction(best.select("vpn", "best_model")), keys=["vpn"])
-    write_csv_folder(routed.select("vpn", "predicted_qty"),
-                     f"{store.root}/published/{PUBLISHED_PREFIX}{cutoff.isoformat()}")
+    publish_csv(routed.select("vpn", "predicted_qty"), store, cutoff, "routed")
     return routed
 
 
-def predict_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
-    """Predict job: train, then the routed, rounded and clamped 12-week prediction per vpn."""
-    return predict(spark, data_dir, cutoff, open_store(spark, out_dir, "predict"))
+def predict_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, train_dir=None, mart_dir=None):
+    """Predict job: the routed, rounded and clamped 12-week prediction per vpn.
+
+    ``train_dir`` and ``mart_dir`` are the output folders of earlier train and
+    ``mart_build`` runs for this cutoff; what is not given is made first.
+    """
+    best = TableStore(spark, train_dir).read("best_model_report") if train_dir else None
+    return predict(spark, data_dir, cutoff, open_store(spark, out_dir, "predict"), best, mart_dir)
 
 
-def publish_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
-    """Check predictions cover exactly the mart vpns, then add history, display and lead-time quantities."""
+def stored_prediction(spark, data_dir, cutoff: dt.date, store: TableStore, predict_dir: str | None = None,
+                      mart_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored prediction (vpn, predicted_qty) and the weekly sales it belongs to.
+
+    ``predict_dir`` is the output folder of an earlier predict run for this
+    cutoff, ``mart_dir`` that of the mart it started from, if it did not build
+    one itself. Without ``predict_dir`` that run is made first, into ``store``.
+    Raises ``CoverageError`` when predictions and sales cover different vpns.
+    """
+    source = TableStore(spark, predict_dir) if predict_dir else store
+    if not predict_dir:
+        predict(spark, data_dir, cutoff, store, mart_dir=mart_dir)
+    prediction = source.read("prediction").select("vpn", "predicted_qty")
+    sales = (TableStore(spark, mart_dir) if mart_dir else source).read("sales")
+    pb.require_same_vpns(prediction_consistency(prediction, sales))
+    return prediction, sales
+
+
+def publish_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, predict_dir=None, mart_dir=None, history_dir=None):
+    """Check predictions cover exactly the mart vpns, then add history, display and lead-time quantities.
+
+    For ``predict_dir`` and ``mart_dir`` see ``stored_prediction``;
+    ``history_dir`` is the output folder of an earlier history flag run.
+    """
     cutoff = as_date(cutoff)
     store = open_store(spark, out_dir, "publish")
-    prediction = predict(spark, data_dir, cutoff, store)
-    sales = store.read("sales")
-    pb.require_same_vpns(prediction_consistency(prediction, sales))
-    plan = SeriesPlan(sales, cutoff)
-    history = store.write("history_flag", plan.history_flag, keys=["vpn"])
+    prediction, sales = stored_prediction(spark, data_dir, cutoff, store, predict_dir, mart_dir)
+    history = (TableStore(spark, history_dir).read("history_flag") if history_dir
+               else store.write("history_flag", SeriesPlan(sales, cutoff).history_flag, keys=["vpn"]))
     display = pb.display_qty(Tables(spark, data_dir).business_list)
-    out = pb.lead_time_adjust(prediction.select("vpn", "predicted_qty"), history, display, plan.h)
-    return store.write("business_output", out)
+    return store.write("business_output", pb.lead_time_adjust(prediction, history, display, HORIZON_WEEKS))
 
 
 # ---------------------------------------------------------------- experiments
@@ -356,7 +406,8 @@ def sales_upsert_merge(spark, data_dir, cutoff=DEFAULT_CUTOFF, split_time="2025-
                       m.style_weekly_sales(sales.where(F.col("ingested_at") < split), cutoff, with_lines=True),
                       keys=keys)
     delta = m.style_weekly_sales(sales.where(F.col("ingested_at") >= split), cutoff, with_lines=True)
-    batch = m.add_weekly_totals(old, delta, keys)
+    # Written once: the key check, the search for replaced rows and the merge then read it.
+    batch = store.write("late_sales", m.add_weekly_totals(old, delta, keys))
     current = old
     for _ in range(max(rounds, 1)):
         current = store.write("style_weekly_sales", ky.upsert(current, batch, keys), keys=keys)
@@ -397,16 +448,31 @@ def ets_report_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
 
 
 def velocity_prediction_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None):
-    """Published velocity prediction, written as a table and as a header CSV named by the cutoff
-    in a second folder; returns the written table."""
+    """Published velocity prediction, written as a table and as CSV (``publish_csv``); returns the written table."""
     cutoff = as_date(cutoff)
     store = open_store(spark, out_dir, "velocity-prediction")
     plan = SeriesPlan(mart_sales_table(spark, data_dir, cutoff, store), cutoff)
     table = store.write("prediction", plan.velocity_prediction(), keys=["vpn"])
-    write_csv_folder(table, f"{store.root}/published/{PUBLISHED_PREFIX}{cutoff.isoformat()}")
+    publish_csv(table, store, cutoff, "sales_vel")
     return table
 
 
+def prediction_consistency_job(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, predict_dir=None):
+    """Compare the vpns of a stored prediction with those of the stored sales; any difference raises ``CoverageError``.
+
+    ``predict_dir`` is the output folder of an earlier predict or velocity
+    prediction run; without it the latter is made first. Returns the
+    differences, so an empty table.
+    """
+    if not predict_dir:
+        predict_dir = out_dir or run_dir(spark, "consistency")
+        velocity_prediction_job(spark, data_dir, cutoff, predict_dir)
+    source = TableStore(spark, predict_dir)
+    mismatch = prediction_consistency(source.read("prediction"), source.read("sales"))
+    pb.require_same_vpns(mismatch)
+    return mismatch
+
+
 def checked_write(spark, df: DataFrame, name: str, keys: list[str], out_dir=None) -> DataFrame:
     """Key violations of ``df``; the table is written only when there are none.
 

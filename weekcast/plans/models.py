@@ -146,6 +146,12 @@ class SeriesPlan:
     def velocity_prediction(self) -> DataFrame:
         return self.profile.select("vpn", publish_round(self.velocity_col(self.split.cutoff)).alias("predicted_qty"))
 
+    def velocity_with_history(self) -> DataFrame:
+        """The velocity prediction with each vpn's history class up to the training end, from one row per vpn."""
+        end = self.split.train_end
+        return self.profile.select("vpn", publish_round(self.velocity_col(self.split.cutoff)).alias("predicted_qty"), se.dense_length(end).alias("n")).select(
+            "vpn", "predicted_qty", cl.history_class("n").alias("history"), F.lit(end).cast("date").alias("train_end"))
+
     # ------------------------------------------------------------ forecasters on training arrays
 
     def _forecast(self, arrays: DataFrame, expr, extra=()) -> DataFrame:

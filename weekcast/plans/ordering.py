@@ -10,26 +10,10 @@ from pyspark.sql import functions as F
 from weekcast.functions.dates import lit_date, monday
 from weekcast.operators import publish as pb
 from weekcast.params import DEFAULT_CUTOFF, HORIZON_WEEKS, as_date
-from weekcast.plans.jobs import open_store, predict
+from weekcast.plans.jobs import open_store, stored_prediction
 from weekcast.plans.mart import VPN_STOCK_SQL, MartPlan
-from weekcast.plans.models import ROUTED_PREDICTION_SQL, prediction_consistency
+from weekcast.plans.models import ROUTED_PREDICTION_SQL
 from weekcast.plans.outside import DISPLAY_QTY_SQL
-from weekcast.sources.store import TableStore
-
-
-def published_prediction(spark, data_dir, cutoff: dt.date, store: TableStore, predict_dir: str | None) -> DataFrame:
-    """The stored prediction of each selling vpn: vpn, predicted_qty.
-
-    ``predict_dir`` is the output folder of an earlier predict run for this
-    cutoff; without one, that run is made first, into ``store``. Raises
-    ``CoverageError`` when predictions and sales cover different vpns.
-    """
-    source = TableStore(spark, predict_dir) if predict_dir else store
-    if not predict_dir:
-        predict(spark, data_dir, cutoff, store)
-    prediction = source.read("prediction").select("vpn", "predicted_qty")
-    pb.require_same_vpns(prediction_consistency(prediction, source.read("sales")))
-    return prediction
 
 
 def open_orders(order_line: DataFrame, vpn_map: DataFrame) -> DataFrame:
@@ -43,17 +27,18 @@ def open_orders(order_line: DataFrame, vpn_map: DataFrame) -> DataFrame:
     return by_item.join(vpn_map.distinct(), "item").groupBy("vpn", "expected").agg(F.sum("qty").alias("on_order_qty"))
 
 
-def reorder_proposal(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, predict_dir=None) -> DataFrame:
+def reorder_proposal(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, predict_dir=None, mart_dir=None) -> DataFrame:
     """Quantity to order per selling vpn.
 
     The predicted demand over the order lead time (over the whole horizon where
     that is unknown) and the shelf displays, less stock and open orders; never
     negative. A vpn with several business-list lines takes the greatest lead
-    time and display quantity. For ``predict_dir`` see ``published_prediction``.
+    time and display quantity. For ``predict_dir`` and ``mart_dir`` see
+    ``jobs.stored_prediction``.
     """
     cutoff = as_date(cutoff)
     store = open_store(spark, out_dir, "reorder")
-    prediction = published_prediction(spark, data_dir, cutoff, store, predict_dir)
+    prediction = stored_prediction(spark, data_dir, cutoff, store, predict_dir, mart_dir)[0]
     mart = MartPlan(spark, data_dir, cutoff)
     display = pb.display_qty(mart.tables.business_list).groupBy("vpn").agg(
         F.max("total_display_qty").alias("total_display_qty"), F.max("lead_weeks").alias("lead_weeks"))
@@ -67,17 +52,17 @@ def reorder_proposal(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, predi
         F.greatest(needed, F.lit(0.0)).alias("order_qty")), keys=["vpn"])
 
 
-def stock_projection(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, predict_dir=None) -> DataFrame:
+def stock_projection(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None, predict_dir=None, mart_dir=None) -> DataFrame:
     """Stock and shortage of each selling vpn at the end of every week of the horizon.
 
     Demand is the predicted quantity in equal weekly parts. Open orders arrive
     in the week of their expected date, overdue ones in the first; orders without
     a date never do. What can't be sold for want of stock is not made up later.
-    For ``predict_dir`` see ``published_prediction``.
+    For ``predict_dir`` and ``mart_dir`` see ``jobs.stored_prediction``.
     """
     cutoff = as_date(cutoff)
     store = open_store(spark, out_dir, "projection")
-    prediction = published_prediction(spark, data_dir, cutoff, store, predict_dir)
+    prediction = stored_prediction(spark, data_dir, cutoff, store, predict_dir, mart_dir)[0]
     mart = MartPlan(spark, data_dir, cutoff)
     first = cutoff + dt.timedelta(days=7 - cutoff.weekday())
     arriving = (open_orders(mart.tables.order_line, mart.item_vpn_map).where(F.col("expected") < lit_date(first + dt.timedelta(weeks=HORIZON_WEEKS)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from itertools import count
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +62,8 @@ class TableStore:
         return self._paths[(name, self.versions[name] if version is None else version)]
 
     def write(self, name: str, df: DataFrame, keys: list[str] | None = None,
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Write a new version of ``name``; refuse it when declared keys are NULL or repeated."""
+              partition_by: list[str] | None = None, nullable: list[str] | None = None) -> DataFrame:
+        """Write a new version of ``name``; refuse it when declared keys are repeated, or NULL but for those in ``nullable``."""
         self._open(name)
         attempt = f"attempt-{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{name}/{attempt}"
@@ -71,7 +72,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
         if keys:
-            require_valid_keys(self.spark.read.parquet(folder), keys, name)
+            require_valid_keys(self.spark.read.parquet(folder), keys, name, nullable or ())
         version = self.versions.get(name, 0) + 1
         mark = self.spark.range(1, numPartitions=1).select(F.lit(version).alias("version"), F.lit(attempt).alias("folder"))
         mark.write.mode("append").parquet(f"{self.root}/{name}/versions")
@@ -110,7 +111,17 @@ def read_report(spark: SparkSession, root: str, schema: T.StructType, mode: str,
     return spark.read.schema(schema).options(**CSV_FORMAT).csv(folder)
 
 
-def write_csv_folder(df: DataFrame, folder: str) -> str:
-    """Write a result as header CSV parts into a new folder (fails if it exists)."""
-    df.write.mode("errorifexists").options(**CSV_FORMAT).csv(folder)
-    return folder
+def write_csv_folder(df: DataFrame, folder: str, numbered: bool = False) -> str:
+    """Write a result as header CSV parts into a new folder, and return it.
+
+    An existing folder is never touched: the write fails, or with ``numbered``
+    goes to ``<folder>.2``, ``<folder>.3`` and so on.
+    """
+    for number in count(1):
+        path = folder if number == 1 else f"{folder}.{number}"
+        try:
+            df.write.mode("errorifexists").options(**CSV_FORMAT).csv(path)
+            return path
+        except AnalysisException as error:
+            if not numbered or error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
