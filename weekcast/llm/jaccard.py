@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = meetings.filter("members > 2").select("gram", "doc", "n", "at").join(joined, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     apart = placed.withColumns({"lowest": F.min("component").over(gram), "highest": F.max("component").over(gram)}).filter("lowest != highest")
     apart = apart.select("gram", "doc", "n", "at", "component").join(groups.select("doc", "sketch"), "doc")
-    further = _close(_cross_pairs(apart, percent).join(compared, ["a", "b"], "left_anti"), groups, percent)
+    further = _close(_cross_pairs(apart, percent), groups, percent).join(compared, ["a", "b"], "left_anti")
     more = _similar(stored(further, "further-pairs"), docs, words, percent)
     final = components(joined.select(F.col("doc").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("node", "doc")
 
