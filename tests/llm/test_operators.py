@@ -258,6 +258,13 @@ def test_constant_lines_go_as_a_plain_count_says(docs):
         assert r["text"] == "\n".join(line for line in texts[r["doc_id"]].split("\n") if not boilerplate(line))
 
 
+def test_only_digests_are_allowed_behind_their_name():
+    # Made-up digests and key.
+    key, digest = "q7Zk2mX9vB4tR8sL1nW6yD3fH5jC0pGa", "0123456789abcdeffedcba98765432100f1e2d3c"
+    assert secrets.secret_spans(f"sha256_hmac_key={key}") and secrets.secret_spans(f"sha1={key}")
+    assert [s for s in secrets.secret_spans(f"sha1={digest}") if s[0] == "entropy"] == []
+
+
 def test_folding_and_exceptions():
     lexicon = Lexicon({"moron": 5.0}, frozenset({"moron island"}), slope=1, intercept=-2)
     assert fold("M0rоn") == "moron"  # a digit and a Cyrillic letter

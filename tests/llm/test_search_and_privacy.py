@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from weekcast.llm import ranked_search as search
 from weekcast.llm.hard_negatives import SLAB, exact_products, hard_negatives, primes_for, residues
+from weekcast.llm.jaccard import near_duplicates
+from weekcast.llm.packing import pack_documents
 from weekcast.llm.personal_data import confident_patterns, personal_data
+from weekcast.llm.secrets import scan_secrets
+from weekcast.llm.token_files import read_tokens, write_tokens
 
 # All names, numbers and addresses in these tests are made up.
 
@@ -129,9 +133,11 @@ def test_ranked_search_equals_a_full_comparison(spark, docs, monkeypatch):
     assert search.ranked_search(docs(), table).count() == 0 and search.ranked_search(docs((1, "a")), table.limit(0)).count() == 0
 
 
-def test_large_ids_stay_exact_beside_missing_ones(docs, spark):
+def test_large_ids_stay_exact_beside_missing_ones(docs, spark, tmp_path):
     large = 2**60 + 1
     table = docs((large, "one a@b.cd"), (None, "one"), (3, "two"))
-    assert {r["doc_id"] for r in personal_data(table).collect()} == {large, None, 3}
+    write_tokens(table, str(tmp_path / "tokens"))
+    for found in (personal_data(table), scan_secrets(table), read_tokens(spark, str(tmp_path / "tokens")), pack_documents(table, 64), near_duplicates(table)):
+        assert {r["doc_id"] for r in found.collect()} == {large, None, 3}
     items = spark.createDataFrame([(1, "one")], "item_id long, text string")
     assert [r["doc_id"] for r in search.ranked_search(table, items).collect()] == [None, large]

@@ -13,6 +13,9 @@ from math import log2
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weekcast.llm.common import ids_as_text
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -22,7 +25,8 @@ WINDOW = 20
 
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}", re.A)
 #: Between joining signs, as in key=value, a part is judged by its own class; not a digest after its name.
-PART = re.compile(rf"(?<![A-Za-z0-9])(?<!sha1[-_=])(?<!sha256[-_=])[A-Za-z0-9]{{{WINDOW},}}", re.I | re.A)
+PART = re.compile(r"(?<![A-Za-z0-9])(?!(?<=sha1[-_=])[0-9a-f]{40}(?![a-z0-9]))(?!(?<=sha256[-_=])[0-9a-f]{64}(?![a-z0-9]))"
+                  rf"[A-Za-z0-9]{{{WINDOW},}}", re.I | re.A)
 #: Character classes, the narrowest first, with the entropy in bits from which a window is random. Words and
 #: names come close to random letters, so strings without digits have stricter limits than their likes with digits.
 CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[a-z]+|[A-Z]+"), 3.9), (re.compile(r"[A-Za-z]+"), 4.0),
@@ -30,7 +34,7 @@ CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[a-z]+|[A-Z]+"), 3.
 #: Strings that look random and are no secrets: UUIDs, alphabets, SHA-1 and SHA-256 after their name, numbers.
 ALLOWED = (re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
            re.compile(r"([a-z]{0,19}[-_+/=])*(abcdefghijklmnopqrstuvwxyz[-_+/=]*)+", re.I),
-           re.compile(r"sha(1|256)[-_=].*", re.I), re.compile(r"[-_=+/0-9]+"))
+           re.compile(r"sha(1[-_=][0-9a-f]{40}|256[-_=][0-9a-f]{64})", re.I), re.compile(r"[-_=+/0-9]+"))
 
 
 def random_span(string: str, least: float, window: int = WINDOW) -> tuple[int, int] | None:
@@ -94,5 +98,5 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": [
                 [{"kind": k, "start": s, "end": e} for k, s, e in secret_spans(t or "")] for t in batch["text"]]})
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {kind}, spans array<struct<kind:string,start:int,end:int>>")
+    found = ids_as_text(docs.select("doc_id", "text")).mapInPandas(scan, "doc_id string, spans array<struct<kind:string,start:int,end:int>>")
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
