@@ -23,7 +23,7 @@ from weekcast.llm.jaccard import near_duplicates
 from weekcast.llm.packing import pack_documents
 from weekcast.llm.queries import SEQUENCE_TOKENS, held_out
 from weekcast.llm.toxicity import THRESHOLD, learn_lexicon, toxicity
-from weekcast.session import run_dir
+from weekcast.session import run_dir, temporary_folders
 
 
 ROW = "_row_number"
@@ -91,5 +91,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a data folder; returns the packed pieces."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"stage-{name}")
+        path = run_dir(spark, f"stage-{name}")
+        with temporary_folders(spark):  # what a stage stores on its way goes once its result is written
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weekcast.functions.calendar import holiday_table
+from weekcast.functions.calendar import HK_GENERAL_HOLIDAYS, holiday_table
 from weekcast.operators import forecast, publish
 from weekcast.operators.mart import brand_vpn_count
 from weekcast.operators.traffic import holiday_weeks
@@ -38,7 +38,7 @@ def test_oversized_display_quantity_is_null(spark):
 
 def test_weeks_outside_the_holiday_list_are_unknown(spark):
     weeks = spark.createDataFrame([(dt.date(2025, 12, 22),), (dt.date(2025, 3, 3),), (dt.date(2027, 1, 4),)], "week_start_date date")
-    found = holiday_weeks(weeks, holiday_table(spark))
+    found = holiday_weeks(weeks, holiday_table(spark, HK_GENERAL_HOLIDAYS))
     assert {r[0].year * 100 + r[0].month: r["holiday"] for r in found.collect()} == {202512: 1, 202503: 0, 202701: None}
 
 

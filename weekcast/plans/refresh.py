@@ -14,7 +14,7 @@ from weekcast.operators import reconcile as rc
 from weekcast.params import DEFAULT_CUTOFF, as_date
 from weekcast.plans.jobs import open_store
 from weekcast.plans.mart import MART_CTES_SQL, SALES_WINDOW_SQL, MartPlan
-from weekcast.session import run_dir
+from weekcast.session import run_dir, temporary_folders
 from weekcast.sources.parts import PartedTable
 
 #: Times (UTC) at which a new load of till lines begins.
@@ -67,7 +67,8 @@ def mart_refresh(spark, data_dir, cutoff=DEFAULT_CUTOFF, loads: Sequence[str] =
     for load in range(sales.version, len(bounds) + 1):
         since = came >= bounds[load - 1] if load else F.lit(True)
         until = came < bounds[load] if load < len(bounds) else F.lit(True)
-        refresh_mart(sales, mart, mart.tables.sales_detail.where(since & until))
+        with temporary_folders(spark):
+            refresh_mart(sales, mart, mart.tables.sales_detail.where(since & until))
         sales.keep_latest(keep)
     kept = []
     for version in sorted(sales.parts)[-keep:]:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -79,7 +81,34 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+_temporary: list[list[str]] = []
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared checkpoint folder for one run's outputs."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+    for folders in _temporary[-1:]:
+        folders.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end, every folder that ``run_dir`` has named inside.
+
+    Results that are still to be read have to be written elsewhere by then.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for folder in _temporary.pop():
+            remove_folder(spark, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made, through its own file system, which may be one that only Spark reaches."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators.keys import require_valid_keys
+from weekcast.session import remove_folder
 
 
 class PartedTable:
@@ -97,14 +98,8 @@ class PartedTable:
         for version in sorted(self.parts)[:-versions]:
             if version not in self._own_versions:
                 continue
-            self._delete(f"{self.root}/versions/version={version}")  # first, so that no record names missing files
+            remove_folder(self.spark, f"{self.root}/versions/version={version}")  # first, so that no record names missing files
             old = self.parts.pop(version).items()
             used = {item for parts in self.parts.values() for item in parts.items()}
             for part, write in self._own_parts & old - used:
-                self._delete(f"{self.root}/data/write={write}/{self.by}={part.isoformat()}")
-
-    def _delete(self, folder: str) -> None:
-        """Through the file system of the path, which may be one that only Spark reaches."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+                remove_folder(self.spark, f"{self.root}/data/write={write}/{self.by}={part.isoformat()}")
