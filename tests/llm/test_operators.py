@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
 from math import log2
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -18,7 +20,7 @@ from weekcast.llm.decontaminate import benchmark_hits
 from weekcast.llm.exact import DigestIndex, drop_exact_duplicates, exact_duplicates
 from weekcast.llm.jaccard import _differing, _fine_sketch, near_duplicates
 from weekcast.llm.line_templates import drop_recurring_lines
-from weekcast.llm.tokens import encoder
+from weekcast.llm.tokens import VOCABULARY, Encoder, encoder
 from weekcast.llm.toxicity import Lexicon, fold, learn_lexicon, toxicity
 
 ODD = [(1, None), (2, ""), (3, "  \n "), (4, "a"), (5, "one two three four five six seven eight nine ten eleven"),
@@ -116,6 +118,23 @@ def test_packed_ids_come_back():
         assert (token_files.unpack(*token_files.pack(ids), len(ids)) == ids).all()
 
 
+def test_ids_equal_those_of_the_library():
+    parts = [*"     abthe.,'s\n\t09\u00e9\u4e2d_", "<|endoftext|>", "\x1c", "\u00a0", "\u200b", "'ll", "the", "  "]
+    texts = [None, "", " ", "a ", *("".join(random.Random(i).choices(parts, k=i % 25)) for i in range(3000))]  # made-up odd texts
+    own = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    expected = [[*own.library.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    for _ in range(2):  # with new words, then with known ones
+        assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts)] == expected
+
+
+def test_a_worker_encodes_each_of_many_words_once():
+    own, given = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), []
+    text = " ".join(map(str, range(600_000)))
+    first, library = own.encode([text]), own.library
+    own.library = SimpleNamespace(encode_batch_fast=lambda texts, **options: given.extend(texts) or library.encode_batch_fast(texts, **options))
+    assert own.encode([text]) == first and given == ["0"]  # no space precedes the first word
+
+
 def test_token_files_hold_every_text_in_order(spark, docs, tmp_path):
     token_files.write_tokens(docs(*ODD), str(tmp_path / "tokens"))
     found = sorted(token_files.read_tokens(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r["start"])

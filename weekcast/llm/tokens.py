@@ -3,7 +3,8 @@
 Byte-level vocabularies start a new token at every space that a printing
 character follows, so a text's ids are the ids of its space-separated words in
 a row. Words repeat; each worker keeps the ids of those it has met, and only
-new ones go through the library.
+new ones go through the library. Words stay in Arrow arrays throughout, as a
+Python object for each would cost more than its ids.
 """
 
 from __future__ import annotations
@@ -13,14 +14,21 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_WORDS = 500_000  # per worker; about 100 MB. Beyond it the memory starts anew.
+KEPT_BYTES = 40_000_000  # per worker; about a million words and their ids. Beyond it the memory starts anew.
 
 _encoders: dict[str, "Encoder"] = {}
-_WORD_START = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, in a row."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Encoder:
@@ -32,47 +40,58 @@ class Encoder:
         vocabulary = self.library.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens with a leading space
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-        self.marks = {mark: self._ids([mark]).tobytes() for mark in ".,;:!?"}
-        self.words: dict[str, bytes | None] = {}  # a word to its ids after a space; None where white space follows it
+        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.ids = np.zeros(0, "<u4")  # of all words in a row, each after a space
+        self.starts = np.zeros(1, np.int64)  # where those of each word start, and the end
 
     def _ids(self, texts: list[str]) -> np.ndarray:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return np.concatenate([np.zeros(0, "<u4"), *(np.array(f.ids, "<u4") for f in found)]).astype("<u4")
 
-    def _looked_up(self, met: set[str]) -> dict[str, bytes | None]:
-        """The entries of ``words`` for the words met, new ones added: a small table is quicker to search."""
-        unmet = [w for w in met if w not in self.words]
-        # A mark after letters is a token of its own, so the letters alone may be known already.
-        marked = [w for w in unmet if w[-1:] in self.marks and w[:-1].isalpha()]
-        new = {w for w in unmet if w and not w[0].isspace()}.difference(marked)
-        new = [*new.union(w[:-1] for w in marked if w[:-1] not in self.words)]
-        ids = self._ids(["".join(" " + w for w in new[lo:lo + 50]) for lo in range(0, len(new), 50)])
-        at = [4 * int(i) for i in np.flatnonzero(self.spaced[ids])] + [4 * len(ids)]
-        packed = ids.tobytes()
-        self.words.update((w, packed[lo:hi]) for w, lo, hi in zip(new, at[:-1], at[1:], strict=True))
-        self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
-        self.words.update((w, None) for w in unmet if w not in self.words)
-        return {w: self.words[w] for w in met}
+    def _learn(self, new: pa.Array) -> None:
+        """Add different words, none of them with a space inside."""
+        lists = pa.ListArray.from_arrays(pa.array([*range(0, len(new), 50), len(new)], pa.int32()), new)
+        ids = self._ids([" " + words for words in pc.binary_join(lists, " ").to_pylist()])
+        at = np.flatnonzero(self.spaced[ids])
+        if len(at) != len(new):
+            raise ValueError("not a byte-level vocabulary: its tokens do not start at spaces")
+        self.words = pa.concat_arrays([self.words, new])
+        self.starts = np.concatenate([self.starts[:-1], len(self.ids) + at, [len(self.ids) + len(ids)]])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _spaced_words(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of texts that a space precedes and whose spaces each precede a word; nothing for None."""
+        words = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        found = pc.index_in(coded.dictionary, self.words)
+        unmet, rows = found.is_null().to_numpy(zero_copy_only=False), found.fill_null(0).to_numpy().copy()
+        rows[unmet] = len(self.words) + np.arange(unmet.sum())
+        self._learn(coded.dictionary.filter(found.is_null()))
+        rows = rows[coded.indices.to_numpy()]
+        sizes = np.diff(self.starts)[rows]
+        ids = self.ids[_places(self.starts[rows], sizes)]
+        words_before = np.cumsum([0, *pc.fill_null(pc.list_value_length(words), 0).to_pylist()])
+        before = np.concatenate([[0], np.cumsum(sizes)])[words_before]
+        return [ids[lo:hi].tobytes() for lo, hi in zip(before[:-1], before[1:])]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, the end id last; NULL counts as empty."""
-        if len(self.words) > KEPT_WORDS:
-            self.words = {}
-        cut = [(t or "").split(" ") for t in texts]
-        firsts = [words[0] for words in cut]
-        for words in cut:
-            words[0] = "a"  # stands in for the first word, which no space precedes
-        known = self._looked_up({"a"}.union(*cut))
+        if self.words.nbytes + self.ids.nbytes + self.starts.nbytes > KEPT_BYTES:
+            self._forget()
+        firsts, rests = [], []  # no space precedes the first word
+        for text in texts:
+            first, space, rest = (text or "").partition(" ")
+            if space and (_OTHER_SPACE.search(text) or any(token in text for token in self.added)):  # words may not stand alone
+                first, space = text, ""
+            firsts.append(first)
+            rests.append(rest if space else None)
         begun = self.library.encode_batch_fast(firsts, add_special_tokens=False)
-        end, get, skip, out = END_ID.to_bytes(4, "little"), known.__getitem__, len(known["a"]), []
-        for text, words, first in zip(texts, cut, begun):
-            try:
-                rest = b"".join(map(get, words))[skip:]
-                out.append(np.array(first.ids, "<u4").tobytes() + rest + end)
-            except TypeError:  # spaces in a row: cut only where a word follows
-                first, *rest = _WORD_START.split(text)
-                out.append(self._ids([first, *(" " + w for w in rest)]).tobytes() + end)
-        return out
+        end = END_ID.to_bytes(4, "little")
+        return [np.array(first.ids, "<u4").tobytes() + rest + end for first, rest in zip(begun, self._spaced_words(rests))]
 
 
 def slices(texts: list[str | None], chars: int = 4_000_000) -> Iterator[list[str | None]]:
