@@ -135,6 +135,15 @@ def test_a_worker_encodes_each_of_many_words_once():
     assert own.encode([text]) == first and given == ["0"]  # no space precedes the first word
 
 
+def test_the_library_gets_little_text_at_a_time():
+    own, given = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), []
+    library = own.library
+    own.library = SimpleNamespace(encode_batch_fast=lambda texts, **options: given.append(sum(map(len, texts))) or library.encode_batch_fast(texts, **options))
+    texts = [" ".join(map(str, range(i, i + 1000))) + end for i in range(0, 200_000, 1000) for end in ("", "  ")]  # new words, and texts that go whole
+    assert [len(ids) for ids in own.encode(texts)] == [len(library.encode(t, add_special_tokens=False).ids) * 4 + 4 for t in texts]
+    assert sum(given) > 2_000_000 and max(given) < 120_000
+
+
 def test_token_files_hold_every_text_in_order(spark, docs, tmp_path):
     token_files.write_tokens(docs(*ODD), str(tmp_path / "tokens"))
     found = sorted(token_files.read_tokens(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r["start"])

@@ -13,9 +13,11 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,18 +112,21 @@ def cut_pieces(docs: DataFrame, capacity: int, vocabulary: str | None = None) ->
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``. NULL counts as empty.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    kinds = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, named = [], iter(batch["doc_id"])
-            for texts in slices(batch["text"]):
+            place = count()
+            for texts in slices(text.as_py() for text in batch["text"]):  # the others stay in Arrow, where they take least memory
+                docs_of, rows = [], []
                 for ids in encoder(vocabulary).encode(texts):
-                    doc, n = next(named), len(ids) // 4
+                    doc, n = next(place), len(ids) // 4
                     edges = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
-                    rows += [(doc, k, lo, hi - lo, zlib.crc32(ids[4 * lo:4 * hi])) for k, (lo, hi) in enumerate(zip(edges, edges[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-    pieces = ids_as_text(docs.select("doc_id", "text")).mapInPandas(cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
-    return pieces.withColumn("doc_id", F.col("doc_id").cast(id_type))
+                    docs_of += [doc] * (len(edges) - 1)
+                    rows += [(k, lo, hi - lo, zlib.crc32(ids[4 * lo:4 * hi])) for k, (lo, hi) in enumerate(zip(edges, edges[1:]))]
+                values = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.values())]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(docs_of)), *values], ["doc_id", *kinds])
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 def _elite(bins: Counter, capacity: int) -> pd.DataFrame:

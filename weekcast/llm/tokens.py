@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +48,14 @@ class Encoder:
         self.ids = np.zeros(0, "<u4")  # of all words in a row, each after a space
         self.starts = np.zeros(1, np.int64)  # where those of each word start, and the end
 
+    def _each(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text by the library, a few texts at a time: what it returns takes a hundred bytes a token."""
+        for part in slices(texts, 100_000):
+            for found in self.library.encode_batch_fast(part, add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
+
     def _ids(self, texts: list[str]) -> np.ndarray:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return np.concatenate([np.zeros(0, "<u4"), *(np.array(f.ids, "<u4") for f in found)]).astype("<u4")
+        return np.frombuffer(b"".join(self._each(texts)), "<u4")
 
     def _learn(self, new: pa.Array) -> None:
         """Add different words, none of them with a space inside."""
@@ -67,10 +72,12 @@ class Encoder:
         """The ids of texts that a space precedes and whose spaces each precede a word; nothing for None."""
         words = pc.split_pattern(pa.array(texts, pa.string()), " ")
         coded = words.flatten().dictionary_encode()
-        found = pc.index_in(coded.dictionary, self.words)
-        unmet, rows = found.is_null().to_numpy(zero_copy_only=False), found.fill_null(0).to_numpy().copy()
+        found = pc.index_in(self.words, coded.dictionary)  # this way round, as the table it makes is of the fewer words
+        rows = np.full(len(coded.dictionary), -1)
+        rows[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        unmet = rows < 0
         rows[unmet] = len(self.words) + np.arange(unmet.sum())
-        self._learn(coded.dictionary.filter(found.is_null()))
+        self._learn(coded.dictionary.filter(pa.array(unmet)))
         rows = rows[coded.indices.to_numpy()]
         sizes = np.diff(self.starts)[rows]
         ids = self.ids[_places(self.starts[rows], sizes)]
@@ -89,12 +96,13 @@ class Encoder:
                 first, space = text, ""
             firsts.append(first)
             rests.append(rest if space else None)
-        begun = self.library.encode_batch_fast(firsts, add_special_tokens=False)
         end = END_ID.to_bytes(4, "little")
-        return [np.array(first.ids, "<u4").tobytes() + rest + end for first, rest in zip(begun, self._spaced_words(rests))]
+        ids = [first + rest + end for first, rest in zip(self._each(firsts), self._spaced_words(rests))]
+        pa.default_memory_pool().release_unused()  # Arrow would keep a hundred megabytes for later
+        return ids
 
 
-def slices(texts: list[str | None], chars: int = 4_000_000) -> Iterator[list[str | None]]:
+def slices(texts: Iterable[str | None], chars: int = 4_000_000) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about ``chars`` characters, so that working memory stays small."""
     part, total = [], 0
     for text in texts:
