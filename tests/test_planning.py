@@ -337,6 +337,37 @@ def test_refreshed_mart_equals_a_full_build_and_shares_untouched_weeks(spark, sf
     assert diff_rows(spark_rows(found, found.columns), spark_rows(again, found.columns)) is None
 
 
+def test_loads_are_summed_in_one_pass_over_the_till_lines(spark, tmp_path, monkeypatch):
+    may, june = dt.date(2025, 5, 5), dt.date(2025, 6, 2)
+    def came(*when): return {"ingested_at": dt.datetime(*when, tzinfo=dt.timezone.utc)}
+    lines = [sale(1, "S1", may, 1, ingested_at=None), sale(2, "S1", may, 2, **came(2025, 3, 31, 23, 59)), sale(3, "S2", june, 4, **came(2025, 4, 1)),
+             sale(3, "S2", june, 4, **came(2025, 4, 1)), sale(4, "S1", june, 0, **came(2025, 5, 2)),  # the third load has no line that counts
+             sale(5, "S1", may, 16, amt_hkd=None, **came(2025, 6, 1)), sale(6, "S3", may, 32, **came(2025, 6, 1)), sale(7, "S9", may, 64, **came(2025, 6, 1))]
+    data = write_tables(spark, tmp_path / "in", sales_detail=lines, **basic_world({"S1": "V1", "S2": "V1", "S3": "V3"}))
+    read, write = [], TableStore.write
+
+    def noted(store, name, rows, *args, **kwargs):
+        read.extend(file for file in rows.inputFiles() if "sales_detail" in file)
+        return write(store, name, rows, *args, **kwargs)
+    monkeypatch.setattr(TableStore, "write", noted)
+
+    def refreshed(loads, folder="mart"):
+        found = refresh.mart_refresh(spark, data, loads=loads, keep=4, mart_dir=str(tmp_path / folder))
+        return sorted((r["version"], r["order_week"], r["n_vpns"], r["qty"], r["rewritten"]) for r in found.collect())
+    expected = [(1, may, 1, 3, 1), (2, may, 1, 3, 0), (2, june, 1, 8, 1), (3, may, 1, 3, 0), (3, june, 1, 8, 0), (4, may, 2, 51, 1), (4, june, 1, 8, 0)]
+    assert refreshed(refresh.LOADS) == expected
+    assert len(read) == 1
+    stored = PartedTable(spark, str(tmp_path / "mart"), "order_week").read()
+    assert {(r["vpn"], r["order_week"]): r["amt"] for r in stored.collect()} == {("V1", may): 30, ("V1", june): 80, ("V3", may): 320}
+    assert refreshed(refresh.LOADS) == expected and len(read) == 1  # nothing new, nothing read
+
+
+def test_refresh_without_any_line_that_counts_still_makes_its_versions(spark, tmp_path):
+    data = write_tables(spark, tmp_path / "in", **basic_world({"S1": "V1"}))
+    assert refresh.mart_refresh(spark, data, mart_dir=str(tmp_path / "mart")).count() == 0
+    assert sorted(PartedTable(spark, str(tmp_path / "mart"), "order_week").parts) == [3, 4]
+
+
 def test_parted_table_keeps_what_kept_versions_need(spark, tmp_path):
     a, b = dt.date(2025, 1, 6), dt.date(2025, 1, 13)
     def rows(*values): return spark.createDataFrame(list(values), "part date, x int")

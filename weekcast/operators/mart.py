mart_refresh sums all missing loads in one pass over the till lines

Symptom: mart_refresh read every till line, the product feed and the item tables once for each load it had to add, four times for a new mart.
Evidence: over 5.6 million till lines it read 27.8 million rows in four scans of the same table; its plans held 42 exchanges and 20 broadcast joins, and it took 187 CPU seconds a GB.
Fix: each line is marked with its load, and one aggregation sums all missing loads by load, vpn and week; each version then adds only its load's totals to the stored weeks it touches.
Effect: at 1 GB of input CPU 376 -> 372 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 0.91 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 991 -> 1165 s, shuffle 2.24 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 21.38 -> 5.48 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 279 -> 381 MB; with hot keys, at 1 GB of input CPU 416 -> 332 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 0.91 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -144,9 +144,11 @@ def counted_sales_lines(sales_detail: DataFrame, cutoff: dt.date,
     return core_sales_lines(dated, stores).where(F.col("order_day").between(lit_date(start), lit_date(cutoff)))
 
 
-def style_weekly_sales(sales_detail: DataFrame, cutoff: dt.date, with_lines: bool = False) -> DataFrame:
+def style_weekly_sales(sales_detail: DataFrame, cutoff: dt.date, with_lines: bool = False, by=()) -> DataFrame:
     """Weekly quantity and amount per style over the trailing year in the core stores.
 
+    Lines that differ in the columns ``by`` are summed apart, and the rows keep these columns.
+
     The aggregation is partial per task before the shuffle, so a style holding a
     large share of all lines still moves only one row per week per task.
     """
@@ -154,7 +156,7 @@ def style_weekly_sales(sales_detail: DataFrame, cutoff: dt.date, with_lines: boo
     if with_lines:
         aggs.append(F.count(F.lit(1)).alias("n_lines"))
     return (counted_sales_lines(sales_detail, cutoff)
-            .groupBy("style", monday("order_day").alias("order_week"))
+            .groupBy(*by, "style", monday("order_day").alias("order_week"))
             .agg(*aggs))
 
 
@@ -220,11 +222,11 @@ def basic_style_stock(in_stock: DataFrame, basic: DataFrame) -> DataFrame:
     return in_stock.join(basic.select("style"), "style", "left_semi").select("style", "stock_level")
 
 
-def vpn_weekly_sales(basic_sales: DataFrame, vpn_map: DataFrame) -> DataFrame:
-    """Style-week sales re-aggregated to vpn-week through the item to vpn map."""
+def vpn_weekly_sales(basic_sales: DataFrame, vpn_map: DataFrame, by=()) -> DataFrame:
+    """Style-week sales re-aggregated to vpn-week through the item to vpn map, apart for each value of the columns ``by``."""
     m = vpn_map.select(F.col("item").alias("style"), "vpn")
     return (basic_sales.join(m, "style")
-            .groupBy("vpn", "order_week")
+            .groupBy(*by, "vpn", "order_week")
             .agg(F.sum("qty").alias("qty"), F.sum("amt").alias("amt")))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,20 +36,24 @@ def mart_reconciliation(spark, data_dir, cutoff=DEFAULT_CUTOFF, out_dir=None) ->
     return store.write("reconciliation", rc.reason_totals(lines), keys=["reason"])
 
 
-def refresh_mart(sales: PartedTable, mart: MartPlan, lines: DataFrame) -> None:
-    """Add newly loaded till lines to the stored weekly sales; only weeks that they count in are rewritten.
+def refresh_mart(sales: PartedTable, mart: MartPlan, lines: DataFrame, loads: Iterable[int], keep: int) -> None:
+    """Add newly loaded till lines to the stored weekly sales, one version for each load; only weeks that it counts in are rewritten.
 
-    Sums over disjoint lines add up, so the new lines and the stored totals of
-    their weeks are all that is read. A change of the item master or of the stock
-    concerns all weeks and needs a new build.
+    The column ``load`` of ``lines`` tells each line's load. One pass over the
+    lines and the other tables sums all loads. Sums over disjoint lines add up,
+    so a load's totals and the stored totals of their weeks make its version. A
+    change of the item master or of the stock concerns all weeks and needs a new build.
     """
-    counted = m.basic_style_weekly_sales(m.style_weekly_sales(lines, mart.cutoff), mart.basic_style_keys, mart.in_stock_latest)
+    counted = m.basic_style_weekly_sales(m.style_weekly_sales(lines, mart.cutoff, by=["load"]), mart.basic_style_keys, mart.in_stock_latest)
     store = open_store(mart.spark, None, "load")
-    new = store.write("new_sales", m.vpn_weekly_sales(counted, mart.item_vpn_map))
-    weeks = [row[0] for row in new.select("order_week").distinct().collect()]  # at most those of a year
-    old = sales.read(parts=weeks)
-    both = new if old is None else new.unionByName(old)
-    sales.write(both.groupBy("vpn", "order_week").agg(F.sum("qty").alias("qty"), F.sum("amt").alias("amt")), keys=["vpn", "order_week"])
+    new = store.write("new_sales", m.vpn_weekly_sales(counted, mart.item_vpn_map, by=["load"]))
+    touched = new.select("load", "order_week").distinct().collect()  # for each load, at most the weeks of a year
+    for load in loads:
+        added = new.where(F.col("load") == load).drop("load")
+        old = sales.read(parts=[row["order_week"] for row in touched if row["load"] == load])
+        both = added if old is None else added.unionByName(old)
+        sales.write(both.groupBy("vpn", "order_week").agg(F.sum("qty").alias("qty"), F.sum("amt").alias("amt")), keys=["vpn", "order_week"])
+        sales.keep_latest(keep)
 
 
 def mart_refresh(spark, data_dir, cutoff=DEFAULT_CUTOFF, loads: Sequence[str] = LOADS, keep: int = 2, mart_dir=None) -> DataFrame:
@@ -64,12 +68,12 @@ def mart_refresh(spark, data_dir, cutoff=DEFAULT_CUTOFF, loads: Sequence[str] =
     sales = PartedTable(spark, mart_dir or run_dir(spark, "mart"), "order_week")
     came = F.coalesce("ingested_at", F.to_timestamp(F.lit("1970-01-01T00:00:00Z")))  # unknown: the first load
     bounds = [F.to_timestamp(F.lit(f"{day}T00:00:00Z")) for day in loads]
-    for load in range(sales.version, len(bounds) + 1):
-        since = came >= bounds[load - 1] if load else F.lit(True)
-        until = came < bounds[load] if load < len(bounds) else F.lit(True)
+    missing = range(sales.version, len(bounds) + 1)
+    if missing:
+        since = came >= bounds[missing[0] - 1] if missing[0] else F.lit(True)
+        load = sum(((came >= bound).cast("int") for bound in bounds), F.lit(0))
         with temporary_folders(spark):
-            refresh_mart(sales, mart, mart.tables.sales_detail.where(since & until))
-        sales.keep_latest(keep)
+            refresh_mart(sales, mart, mart.tables.sales_detail.where(since).withColumn("load", load), missing, keep)
     kept = []
     for version in sorted(sales.parts)[-keep:]:
         rewritten = [lit_date(week) for week in sales.rewritten(version)]
