@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from compare import diff_rows, spark_rows
 from weekcast.operators import mart as m
@@ -72,6 +73,21 @@ def test_sales_stream_survives_restarts_and_compaction(spark, tmp_path):
     assert older.count() == 0
 
 
+def test_weekly_sales_are_summed_straight_from_the_micro_batches(spark, tmp_path):
+    # Made-up totals: the first micro-batch was written twice, some amounts and one style are missing.
+    rows = [("S1", 2, 4.0, 40.0, 2, 0), ("S1", 2, 4.0, 40.0, 2, 0), ("S1", 3, 1.0, None, 1, 0), ("S1", 2, 2.0, None, 1, 1),
+            ("S1", 9, 8.0, None, 1, 1), (None, 3, 5.0, 50.0, 1, 1)]
+    schema = "style string, order_day date, qty double, amt double, n_lines long, batch_id long"
+    for part in (rows[:1], rows[1:]):
+        days = spark.createDataFrame([(style, dt.date(2025, 6, day), *rest) for style, day, *rest in part], schema)
+        days.write.mode("append").partitionBy("batch_id").parquet(f"{tmp_path}/updates")
+    found = sales.current_weekly_sales(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bExchange hashpartitioning", plan)) == 2  # one to count each total once, one to sum the weeks
+    first, second = dt.date(2025, 6, 2), dt.date(2025, 6, 9)
+    assert {tuple(r) for r in found.collect()} == {("S1", first, 7.0, 40.0, 4), ("S1", second, 8.0, None, 1), (None, first, 5.0, 50.0, 1)}
+
+
 def test_feed_stream_keeps_latest_date_set(spark, tmp_path):
     landing, sink, ckpt = (str(tmp_path / p) for p in ("landing", "sink", "ckpt"))
     schema = SCHEMAS["product_feed"]

@@ -67,10 +67,10 @@ def _snapshot_upto(spark: SparkSession, sink: str) -> int | None:
     return marks.agg(F.max("upto")).first()[0]
 
 
-def _day_totals(rows: DataFrame) -> DataFrame:
-    """Totals per style and day over all micro-batches, each counted once however often it was written."""
+def _day_totals(rows: DataFrame, by=KEYS) -> DataFrame:
+    """Day totals of all micro-batches, each counted once however often it was written, summed ``by`` style and day or by wider keys."""
     once = rows.groupBy("batch_id", *KEYS).agg(*[F.max(c).alias(c) for c in MEASURES])
-    return once.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in MEASURES])
+    return once.groupBy(*by).agg(*[F.sum(c).alias(c) for c in MEASURES])
 
 
 def _rows_after_snapshot(spark: SparkSession, sink: str, upto: int | None) -> DataFrame:
@@ -86,8 +86,7 @@ def current_weekly_sales(spark: SparkSession, sink: str, cutoff=DEFAULT_CUTOFF)
     last = as_date(cutoff)
     days = _rows_after_snapshot(spark, sink, _snapshot_upto(spark, sink)).where(
         F.col("order_day").between(lit_date(last - dt.timedelta(days=HISTORY_DAYS)), lit_date(last)))
-    return (_day_totals(days).groupBy("style", monday("order_day").alias("order_week"))
-            .agg(*[F.sum(c).alias(c) for c in MEASURES]))
+    return _day_totals(days, by=["style", monday("order_day").alias("order_week")])
 
 
 def compact_weekly_sales(spark: SparkSession, sink: str) -> int | None:
